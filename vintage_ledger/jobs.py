@@ -10,17 +10,27 @@ filters are pushed by Catalyst into the filings scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .model import (BALANCE_SHEET, CONSOLIDATED_CASH, DEFAULT_AS_OF, DEFAULT_YEAR_END_AS_OF,
                     FLOW_KINDS, FUND_BALANCE, GENERAL_FUND, LINE_CODE, MAIN_FUNDS, REVENUE, SPENDING,
                     TOTAL_DISBURSEMENTS, TOTAL_RECEIPTS, TRAN, as_of as to_as_of)
+from .functions.calendar import with_actual_flags, with_fiscal_calendar, with_month_end
+from .functions.labels import vintage_labels as _vintage_labels, with_currency_labels
 from .operators import estimation as E
 from .operators import vintages as V
+from .plans import analytics as A
 from .plans import fund_balances as FB
 from .plans import general_fund as GF
 from .sources.accruals import accrual_balance_load as _load_accruals
+from .plans.scorecard import scorecard
+from .sources.entities import entity_directory_clean as _entity_directory_clean, entity_types
+from .sources.filings import (chosen_filings, submitted_by,
+                              vintage_filing_choice as _vintage_filing_choice)
+from .sources.history import DEFAULT_KNOWN_AT, ledger_changes as _ledger_changes
 from .sources.ledger import LedgerSource
+from .sources.quarantine import filing_quarantine as _filing_quarantine
+from .sources.store import read_ledger, work_dir, write_ledger
 from .sources.tables import CashTables
 
 TOTAL_LINES = (LINE_CODE[TOTAL_RECEIPTS], LINE_CODE[TOTAL_DISBURSEMENTS])
@@ -243,3 +253,220 @@ def historical_accuracy_of_eoy_projection(spark: SparkSession, data_dir: str,
                      [LINE_CODE[GENERAL_FUND], LINE_CODE[CONSOLIDATED_CASH]])
     accuracy = V.annual_projection_accuracy(ledger, as_of, FUND_BALANCE)
     return FB.historical_accuracy_of_eoy_projection(accuracy)
+
+
+# Loading, scans and history ---------------------------------------------------
+
+def statement_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Build the whole ledger, store it partitioned by vintage and return the stored table.
+
+    ``out`` defaults to a folder under the session's shared checkpoint folder.
+    """
+    path = out or work_dir(spark, data_dir, "ledger")
+    write_ledger(_ledger(spark, data_dir), path)
+    return read_ledger(spark, path)
+
+
+def vintage_filing_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vintage: the filing the ledger uses, the number of filings and arrival times."""
+    return _vintage_filing_choice(CashTables(spark, data_dir).filings)
+
+
+def filing_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Statement and filing rows that cannot enter the ledger as delivered, with the reason.
+
+    The result is also written beside the stored ledger (``out`` or the
+    shared work folder) and returned as read back.
+    """
+    tables = CashTables(spark, data_dir)
+    path = out or work_dir(spark, data_dir, "quarantine")
+    _filing_quarantine(tables.filings, tables.statements()).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def entity_directory_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities with tidy names and types and their filing span."""
+    tables = CashTables(spark, data_dir)
+    return _entity_directory_clean(tables.entities, tables.filings)
+
+
+def report_vintage(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The as-of report's ledger rows for every entity, flagged actual or projected."""
+    v = to_as_of(as_of)
+    rows = _ledger(spark, data_dir).where(V.vintage_is(v))
+    return rows.withColumn("is_actual", F.col("fiscal_month") <= v.last_actual_month)
+
+
+def revenue_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows of kind Revenue, from the receipts statements only."""
+    return _ledger(spark, data_dir, [REVENUE])
+
+
+def spending_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows of kind Spending, from the disbursements statements only."""
+    return _ledger(spark, data_dir, [SPENDING])
+
+
+def balance_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows of kind Balance Sheet, including the signed TRAN flows."""
+    return _ledger(spark, data_dir, [BALANCE_SHEET])
+
+
+def fund_balance_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows of kind Fund Balance: month-end balances, never summed."""
+    return _ledger(spark, data_dir, [FUND_BALANCE])
+
+
+def ledger_as_known_at(spark: SparkSession, data_dir: str,
+                       known_at: str = DEFAULT_KNOWN_AT) -> DataFrame:
+    """The ledger as it stood at ``known_at``, from the filings submitted by then."""
+    src = source(spark, data_dir)
+    return src.ledger(filings=src.tables.filings.where(submitted_by(known_at)))
+
+
+def ledger_changes_since(spark: SparkSession, data_dir: str,
+                         known_at: str = DEFAULT_KNOWN_AT) -> DataFrame:
+    """Ledger rows added, removed or changed since ``known_at``."""
+    src = source(spark, data_dir)
+    return _ledger_changes(src.tables.filings, src.tables.statements(), src.tables.line_catalog,
+                           known_at)
+
+
+# Calendar and label columns ---------------------------------------------------
+
+def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fiscal-calendar attributes of every ledger row."""
+    return with_fiscal_calendar(_ledger(spark, data_dir))
+
+
+def month_end_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end date and short label of every ledger row."""
+    return with_month_end(_ledger(spark, data_dir))
+
+
+def actual_projected_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger row flagged actual or projected, with the drawing segment."""
+    return with_actual_flags(_ledger(spark, data_dir))
+
+
+def vintage_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short tags of every filed report vintage and of its preceding vintage."""
+    return _vintage_labels(CashTables(spark, data_dir).filings)
+
+
+def currency_labels(spark: SparkSession, data_dir: str, decimals: int = 0,
+                    plus_sign: bool = False) -> DataFrame:
+    """Money labels of every ledger amount, in millions and in billions from 1000 up."""
+    return with_currency_labels(_ledger(spark, data_dir), decimals, plus_sign)
+
+
+# Analyses ---------------------------------------------------------------------
+
+def total_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months where a total line disagrees with the sum of its category lines."""
+    return A.total_line_reconciliation(_ledger(spark, data_dir, FLOW_KINDS))
+
+
+def year_to_date_cash(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Year-to-date total receipts and disbursements against last year's final figures."""
+    return A.year_to_date_cash(_ledger(spark, data_dir, FLOW_KINDS, TOTAL_LINES), as_of)
+
+
+def monthly_seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average monthly share of the year's receipts and disbursements, from final reports."""
+    return A.monthly_seasonality_profile(_ledger(spark, data_dir, FLOW_KINDS, TOTAL_LINES))
+
+
+def revision_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of relative quarter-to-quarter revisions of annual totals."""
+    return A.revision_size_quantiles(_ledger(spark, data_dir, FLOW_KINDS, TOTAL_LINES))
+
+
+def revision_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's value of every line through its fiscal year's four reports."""
+    return A.revision_path(_ledger(spark, data_dir))
+
+
+def revision_telescoping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual line totals in a year's four reports and the revision from first to final."""
+    return A.revision_telescoping(_ledger(spark, data_dir, FLOW_KINDS))
+
+
+def quarter_revisions_all_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revisions since the preceding report, for every filed vintage at once."""
+    src = source(spark, data_dir)
+    return A.quarter_revisions_all_vintages(src.ledger(), src.tables.filings)
+
+
+def projection_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of Q1-Q3 projections of year-end receipts, disbursements and General Fund."""
+    ledger = _ledger(spark, data_dir, [REVENUE, SPENDING, FUND_BALANCE],
+                     TOTAL_LINES + (LINE_CODE[GENERAL_FUND],))
+    return A.projection_error_by_horizon(ledger)
+
+
+def largest_revisions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                      top: int = 100) -> DataFrame:
+    """The largest annual revisions of total receipts or disbursements since the last report."""
+    ledger = _ledger(spark, data_dir, FLOW_KINDS, TOTAL_LINES)
+    return A.largest_revisions(GF.revenue_changes_since_last_quarter(ledger, as_of),
+                               GF.spending_changes_since_last_quarter(ledger, as_of), top)
+
+
+def peer_growth_rank(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Projected receipts growth ranked among entities of the same type."""
+    tables = CashTables(spark, data_dir)
+    ledger = _ledger(spark, data_dir, [REVENUE], [LINE_CODE[TOTAL_RECEIPTS]])
+    totals = V.annual_general_fund_totals(ledger, as_of)
+    return A.peer_growth_rank(totals, entity_types(tables.entities), as_of)
+
+
+def group_cash_rollup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """This year's receipts, disbursements and General Fund by type and region, with totals."""
+    v = to_as_of(as_of)
+    tables = CashTables(spark, data_dir)
+    flows = _ledger(spark, data_dir, FLOW_KINDS, TOTAL_LINES)
+    funds = _ledger(spark, data_dir, [FUND_BALANCE], MAIN_FUND_LINES)
+    present = chosen_filings(tables.filings).where(V.vintage_is(v))
+    return A.group_cash_rollup(present, V.annual_general_fund_totals(flows, v),
+                               V.historical_balance_by_quarter(funds, v),
+                               entity_types(tables.entities), v)
+
+
+def tran_unrepaid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entity years whose short-term borrowing was not fully repaid within the year."""
+    return A.tran_unrepaid(_ledger(spark, data_dir, [BALANCE_SHEET], [LINE_CODE[TRAN]]))
+
+
+def cash_low_point(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Lowest monthly General Fund balance of the report, with and without borrowing held."""
+    ledger = _ledger(spark, data_dir, [FUND_BALANCE, BALANCE_SHEET],
+                     [LINE_CODE[GENERAL_FUND], LINE_CODE[TRAN]])
+    return A.cash_low_point(ledger, as_of)
+
+
+def filing_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from quarter end to arrival for every filing, and whether the ledger uses it."""
+    return A.filing_timeliness(CashTables(spark, data_dir).filings)
+
+
+def vintage_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing quarterly reports and statement months per entity and fiscal year."""
+    tables = CashTables(spark, data_dir)
+    return A.vintage_completeness(tables.filings, chosen_filings(tables.filings),
+                                  tables.statements())
+
+
+def entity_quarter_scorecard(spark: SparkSession, data_dir: str,
+                             as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row per entity summarising the quarter."""
+    v = to_as_of(as_of)
+    tables = CashTables(spark, data_dir)
+    present = chosen_filings(tables.filings).where(V.vintage_is(v)).select("entity_id")
+    growth = quarter_totals_vs_last_year(spark, data_dir, v)
+    balances = historical_balance_by_quarter(spark, data_dir, v)
+    revisions = None
+    if v.quarter != 1:
+        revisions = (actual_balance_vs_last_quarters_projection(spark, data_dir, v),
+                     change_in_eoy_balance_projection(spark, data_dir, v))
+    return scorecard(present, growth, balances, revisions, annual_tran(spark, data_dir), v)

@@ -64,23 +64,27 @@ def collapse_statement_rows(rows: DataFrame, table: str, lines: Iterable[str],
 
 
 def statement_ledger(statement: DataFrame, table: str, chosen: DataFrame, catalog: DataFrame,
-                     lines: Iterable[str] | None = None, with_filing_id: bool = False) -> DataFrame:
+                     lines: Iterable[str] | None = None, with_filing_id: bool = False,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Ledger rows of one statement table for the chosen filings.
 
     The vintage columns come from the filing, not from the statement row.
+    ``carry`` names extra columns of ``chosen`` to keep on every output row; a
+    filing listed twice with different ``carry`` values yields its rows twice.
     """
     lines = [c for c in STATEMENT_LINES[table] if lines is None or c in set(lines)]
     if not lines:
         raise ValueError(f"no line of {table} selected")
     vintage = chosen.select("filing_id", F.col("entity_id").alias("v_entity_id"),
                             F.col("fiscal_year").alias("v_fiscal_year"),
-                            F.col("quarter").alias("v_quarter"))
+                            F.col("quarter").alias("v_quarter"), *carry)
     rows = (statement.select("filing_id", "entity_id", "fiscal_year", "quarter", "month", *lines)
             .where(F.col("month").between(1, 12))
             .join(vintage, "filing_id"))
     wide = collapse_statement_rows(rows, table, lines,
-                                   keys=("v_entity_id", "v_fiscal_year", "v_quarter"))
-    long = wide.unpivot(["filing_id", "v_entity_id", "v_fiscal_year", "v_quarter", "month"],
+                                   keys=("v_entity_id", "v_fiscal_year", "v_quarter", *carry))
+    long = wide.unpivot(["filing_id", "v_entity_id", "v_fiscal_year", "v_quarter", "month",
+                         *carry],
                         lines, "line_code", "amount")
     # The catalog has one row per statement column; keeping only this
     # table's columns bounds the broadcast side by the declared schema.
@@ -91,6 +95,7 @@ def statement_ledger(statement: DataFrame, table: str, chosen: DataFrame, catalo
            fiscal_month_of(F.col("month")).alias("fiscal_month"), "amount"]
     if with_filing_id:
         out.append("filing_id")
+    out.extend(carry)
     return long.join(names, "line_code").select(*out)
 
 
@@ -106,14 +111,18 @@ def tables_for(kinds: Iterable[str] | None) -> tuple[str, ...]:
 
 def build_ledger(filings: DataFrame, statements: dict[str, DataFrame], catalog: DataFrame,
                  kinds: Iterable[str] | None = None, lines: Iterable[str] | None = None,
-                 with_filing_id: bool = False) -> DataFrame:
+                 with_filing_id: bool = False, chosen: DataFrame | None = None,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """The ledger over the given filings and statement tables.
 
     ``kinds`` restricts the statement tables read; ``lines`` restricts the line
     columns (statement column names).  Both only prune work: the rows kept are
-    exactly the ledger rows of those kinds and lines.
+    exactly the ledger rows of those kinds and lines.  ``chosen`` replaces the
+    latest-filing choice (filing_id, entity_id, fiscal_year, quarter and the
+    ``carry`` columns).
     """
-    chosen = chosen_filings(filings)
+    if chosen is None:
+        chosen = chosen_filings(filings)
     parts = []
     for table in tables_for(kinds):
         selected = None
@@ -122,7 +131,7 @@ def build_ledger(filings: DataFrame, statements: dict[str, DataFrame], catalog:
             if not selected:
                 continue
         parts.append(statement_ledger(statements[table], table, chosen, catalog,
-                                      selected, with_filing_id))
+                                      selected, with_filing_id, carry))
     if not parts:
         raise ValueError("the selection covers no statement line")
     out = parts[0]
