@@ -20,19 +20,15 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..model import FUND_BALANCE, GENERAL_FUND
 
-FY = F.col("fiscal_year")
-
-
 def year_end_cash(ledger: DataFrame, last_year: int | None = None) -> DataFrame:
     """June General Fund balance of every final (Q4) report: entity_id, fiscal_year, cash_balance."""
     cond = ((F.col("kind") == FUND_BALANCE) & (F.col("name") == GENERAL_FUND)
             & (F.col("quarter") == 4) & (F.col("fiscal_month") == 12))
     if last_year is not None:
-        cond = cond & (FY <= last_year)
+        cond = cond & (F.col("fiscal_year") <= last_year)
     return ledger.where(cond).select("entity_id", "fiscal_year",
                                      F.col("amount").alias("cash_balance"))
 
-
 def _band(cash: Column, n: Column, slope: Column, intercept: Column, mean_x: Column,
           sxx: Column, syy: Column, k: float) -> tuple[Column, Column, Column]:
     fitted = (n >= 2) & (sxx != 0)
@@ -44,7 +40,6 @@ def _band(cash: Column, n: Column, slope: Column, intercept: Column, mean_x: Col
     banded = fitted & (n >= 3)
     return estimate, F.when(banded, estimate - half), F.when(banded, estimate + half)
 
-
 def _fit_terms(x: Column, y: Column, window) -> dict[str, Column]:
     return {
         "n": F.regr_count(y, x).over(window),
@@ -55,7 +50,6 @@ def _fit_terms(x: Column, y: Column, window) -> dict[str, Column]:
         "syy": F.regr_syy(y, x).over(window),
     }
 
-
 def cash_to_accrual_band(ledger: DataFrame, accruals: DataFrame, year: int,
                          k: float = 2.0) -> DataFrame:
     """Rows for every year up to ``year`` with the band fitted on years before ``year``.
@@ -69,8 +63,8 @@ def cash_to_accrual_band(ledger: DataFrame, accruals: DataFrame, year: int,
     pairs = (cash.join(accruals.select("entity_id", "fiscal_year", "accrual_balance"),
                        ["entity_id", "fiscal_year"], "left")
              .withColumn("accrual_balance",
-                         F.when(FY < year, F.col("accrual_balance"))))
-    in_fit = FY < year
+                         F.when(F.col("fiscal_year") < year, F.col("accrual_balance"))))
+    in_fit = F.col("fiscal_year") < year
     x = F.when(in_fit, F.col("cash_balance"))
     y = F.when(in_fit, F.col("accrual_balance"))
     t = _fit_terms(x, y, Window.partitionBy("entity_id"))
@@ -79,7 +73,6 @@ def cash_to_accrual_band(ledger: DataFrame, accruals: DataFrame, year: int,
     return pairs.select("entity_id", "fiscal_year", "cash_balance", "accrual_balance",
                         est.alias("estimate"), lo.alias("lower_bound"), hi.alias("upper_bound"))
 
-
 def cash_to_accrual_band_all_years(ledger: DataFrame, accruals: DataFrame,
                                    k: float = 2.0) -> DataFrame:
     """Backtest: every year's band fitted only on the years before it.
@@ -103,7 +96,6 @@ def cash_to_accrual_band_all_years(ledger: DataFrame, accruals: DataFrame,
                         est.alias("estimate"), lo.alias("lower_bound"), hi.alias("upper_bound"),
                         audited.alias("audited_balance"), inside.alias("inside_band"))
 
-
 def fund_balance_revisions(band: DataFrame, year: int) -> DataFrame:
     """Per entity: this year's cash balance and band, last year's cash and accrual pair,
     and the first and last year with a complete (cash, accrual) pair.
@@ -111,10 +103,10 @@ def fund_balance_revisions(band: DataFrame, year: int) -> DataFrame:
     ``band`` is ``cash_to_accrual_band`` at ``year``.
     """
     complete = F.col("cash_balance").isNotNull() & F.col("accrual_balance").isNotNull()
-    this, last = FY == year, FY == year - 1
+    this, last = F.col("fiscal_year") == year, F.col("fiscal_year") == year - 1
     return (band.groupBy("entity_id")
-            .agg(F.min(F.when(complete, FY)).alias("first_year"),
-                 F.max(F.when(complete, FY)).alias("last_year"),
+            .agg(F.min(F.when(complete, F.col("fiscal_year"))).alias("first_year"),
+                 F.max(F.when(complete, F.col("fiscal_year"))).alias("last_year"),
                  F.max(F.when(this, F.col("cash_balance"))).alias("cash_balance"),
                  F.max(F.when(this, F.col("lower_bound"))).alias("lower_bound"),
                  F.max(F.when(this, F.col("upper_bound"))).alias("upper_bound"),

@@ -21,17 +21,15 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ..model import (BALANCE_SHEET, FLOW_KINDS, FUND_BALANCE, FUND_COLUMNS, STOCK_KINDS, TRAN,
                      AsOf, as_of as to_as_of)
 
-FY, Q, FM = F.col("fiscal_year"), F.col("quarter"), F.col("fiscal_month")
-AMOUNT, KIND, NAME = F.col("amount"), F.col("kind"), F.col("name")
 
 
 def vintage_is(v: AsOf) -> Column:
-    return (FY == v.year) & (Q == v.quarter)
+    return (F.col("fiscal_year") == v.year) & (F.col("quarter") == v.quarter)
 
 
 def not_after(v: AsOf) -> Column:
     """Vintages published no later than ``v``."""
-    return (FY < v.year) | ((FY == v.year) & (Q <= v.quarter))
+    return (F.col("fiscal_year") < v.year) | ((F.col("fiscal_year") == v.year) & (F.col("quarter") <= v.quarter))
 
 
 def sum_or_zero(value: Column) -> Column:
@@ -48,8 +46,8 @@ def compare_vintages(ledger: DataFrame, current: AsOf, prior: AsOf) -> DataFrame
     is_current = vintage_is(current)
     both = ledger.where(is_current | vintage_is(prior))
     return (both.groupBy("entity_id", "kind", "name", "fiscal_month")
-            .agg(F.max(F.when(is_current, AMOUNT)).alias("current_amount"),
-                 F.max(F.when(~is_current, AMOUNT)).alias("prior_amount"))
+            .agg(F.max(F.when(is_current, F.col("amount"))).alias("current_amount"),
+                 F.max(F.when(~is_current, F.col("amount"))).alias("prior_amount"))
             .withColumn("change", F.col("current_amount") - F.col("prior_amount")))
 
 
@@ -67,7 +65,7 @@ def compare_to_last_year(ledger: DataFrame, as_of) -> DataFrame:
 
 def annual_vintages(v: AsOf) -> Column:
     """Final reports of the years before ``v.year`` and the as-of report itself."""
-    return ((FY < v.year) & (Q == 4)) | vintage_is(v)
+    return ((F.col("fiscal_year") < v.year) & (F.col("quarter") == 4)) | vintage_is(v)
 
 
 def annual_general_fund_totals(ledger: DataFrame, as_of) -> DataFrame:
@@ -78,13 +76,13 @@ def annual_general_fund_totals(ledger: DataFrame, as_of) -> DataFrame:
     the others.  Columns: entity_id, fiscal_year, kind, name, total.
     """
     v = to_as_of(as_of)
-    return (ledger.where(KIND.isin(*FLOW_KINDS) & annual_vintages(v))
+    return (ledger.where(F.col("kind").isin(*FLOW_KINDS) & annual_vintages(v))
             .groupBy("entity_id", "fiscal_year", "kind", "name")
-            .agg(sum_or_zero(AMOUNT).alias("total")))
+            .agg(sum_or_zero(F.col("amount")).alias("total")))
 
 
 def _fund_values(month: int) -> list[Column]:
-    return [F.max(F.when((NAME == fund) & (FM == month), AMOUNT)).alias(column)
+    return [F.max(F.when((F.col("name") == fund) & (F.col("fiscal_month") == month), F.col("amount"))).alias(column)
             for fund, column in FUND_COLUMNS.items()]
 
 
@@ -95,7 +93,7 @@ def historical_balance_by_quarter(ledger: DataFrame, as_of) -> DataFrame:
     the year end).  Columns: entity_id, fiscal_year and one per main fund.
     """
     v = to_as_of(as_of)
-    return (ledger.where((KIND == FUND_BALANCE) & (Q == v.quarter) & (FY <= v.year))
+    return (ledger.where((F.col("kind") == FUND_BALANCE) & (F.col("quarter") == v.quarter) & (F.col("fiscal_year") <= v.year))
             .groupBy("entity_id", "fiscal_year")
             .agg(*_fund_values(v.last_actual_month)))
 
@@ -109,13 +107,13 @@ def balances_excluding_tran(ledger: DataFrame, as_of) -> DataFrame:
     """
     v = to_as_of(as_of)
     eoq = v.last_actual_month
-    is_tran = (KIND == BALANCE_SHEET) & (NAME == TRAN)
-    rows = ledger.where((Q == v.quarter) & (FY <= v.year)
-                        & ((KIND == FUND_BALANCE) | (is_tran & (FM <= eoq))))
-    held = sum_or_zero(F.when(is_tran, F.coalesce(AMOUNT, F.lit(0.0))))
+    is_tran = (F.col("kind") == BALANCE_SHEET) & (F.col("name") == TRAN)
+    rows = ledger.where((F.col("quarter") == v.quarter) & (F.col("fiscal_year") <= v.year)
+                        & ((F.col("kind") == FUND_BALANCE) | (is_tran & (F.col("fiscal_month") <= eoq))))
+    held = sum_or_zero(F.when(is_tran, F.coalesce(F.col("amount"), F.lit(0.0))))
     return (rows.groupBy("entity_id", "fiscal_year")
             .agg(*_fund_values(eoq), held.alias("tran_held"),
-                 F.count(F.when(KIND == FUND_BALANCE, 1)).alias("fund_rows"))
+                 F.count(F.when(F.col("kind") == FUND_BALANCE, 1)).alias("fund_rows"))
             .where(F.col("fund_rows") > 0)
             .select("entity_id", "fiscal_year", *FUND_COLUMNS.values(),
                     (F.col("general_fund") - F.col("tran_held")).alias("general_fund_no_tran"),
@@ -130,8 +128,8 @@ def annual_value(kind: str, rows: Column) -> Column:
     the sum of the non-NULL monthly amounts, 0 when all are NULL.
     """
     if kind in STOCK_KINDS:
-        return F.max(F.when(rows & (FM == 12), AMOUNT))
-    return sum_or_zero(F.when(rows, AMOUNT))
+        return F.max(F.when(rows & (F.col("fiscal_month") == 12), F.col("amount")))
+    return sum_or_zero(F.when(rows, F.col("amount")))
 
 
 def annual_projection_accuracy(ledger: DataFrame, as_of, kind: str = FUND_BALANCE) -> DataFrame:
@@ -142,9 +140,9 @@ def annual_projection_accuracy(ledger: DataFrame, as_of, kind: str = FUND_BALANC
     Columns: entity_id, fiscal_year, name, projected, actual, error.
     """
     v = to_as_of(as_of)
-    years = (FY < v.year) | ((FY == v.year) & F.lit(v.quarter == 4))
-    is_q, is_final = Q == v.quarter, Q == 4
-    rows = ledger.where((KIND == kind) & years & Q.isin(v.quarter, 4))
+    years = (F.col("fiscal_year") < v.year) | ((F.col("fiscal_year") == v.year) & F.lit(v.quarter == 4))
+    is_q, is_final = F.col("quarter") == v.quarter, F.col("quarter") == 4
+    rows = ledger.where((F.col("kind") == kind) & years & F.col("quarter").isin(v.quarter, 4))
     return (rows.groupBy("entity_id", "fiscal_year", "name")
             .agg(annual_value(kind, is_q).alias("projected"),
                  annual_value(kind, is_final).alias("actual"),
@@ -168,19 +166,19 @@ def actual_vs_projected_changes(ledger: DataFrame, as_of) -> DataFrame:
     forms all three totals.
     """
     v = to_as_of(as_of)
-    rows = ledger.where(KIND.isin(*FLOW_KINDS) & Q.isin(v.quarter, 4) & (FY <= v.year)
+    rows = ledger.where(F.col("kind").isin(*FLOW_KINDS) & F.col("quarter").isin(v.quarter, 4) & (F.col("fiscal_year") <= v.year)
                         & not_after(v))
     roles = F.array_compact(F.array(
-        F.when(Q == v.quarter, F.struct(FY.alias("year"), F.lit("projected").alias("role"))),
-        F.when(Q == 4, F.struct(FY.alias("year"), F.lit("final").alias("role"))),
-        F.when((Q == 4) & (FY < v.year),
-               F.struct((FY + 1).alias("year"), F.lit("base").alias("role")))))
+        F.when(F.col("quarter") == v.quarter, F.struct(F.col("fiscal_year").alias("year"), F.lit("projected").alias("role"))),
+        F.when(F.col("quarter") == 4, F.struct(F.col("fiscal_year").alias("year"), F.lit("final").alias("role"))),
+        F.when((F.col("quarter") == 4) & (F.col("fiscal_year") < v.year),
+               F.struct((F.col("fiscal_year") + 1).alias("year"), F.lit("base").alias("role")))))
     fanned = rows.select("entity_id", "kind", "name", "amount",
                          F.explode(roles).alias("r"))
     role = F.col("r.role")
 
     def total(name):
-        return sum_or_zero(F.when(role == name, AMOUNT)), F.count(F.when(role == name, 1))
+        return sum_or_zero(F.when(role == name, F.col("amount"))), F.count(F.when(role == name, 1))
 
     (proj, n_proj), (final, n_final), (base, n_base) = map(total, ("projected", "final", "base"))
     return (fanned.groupBy("entity_id", "kind", "name", F.col("r.year").alias("fiscal_year"))

@@ -18,8 +18,6 @@ from ..model import (BALANCE_SHEET, FLOW_KINDS, FUND_BALANCE, GENERAL_FUND, REVE
 from ..operators import vintages as V
 from ..sources.filings import VINTAGE
 
-FY, Q, FM = F.col("fiscal_year"), F.col("quarter"), F.col("fiscal_month")
-AMOUNT, KIND, NAME = F.col("amount"), F.col("kind"), F.col("name")
 TOTAL_NAMES = (TOTAL_RECEIPTS, TOTAL_DISBURSEMENTS)
 
 
@@ -36,11 +34,11 @@ def total_line_reconciliation(ledger: DataFrame, tolerance: float = 0.0005) -> D
     The comparison rounds the difference to 9 decimals so that float noise
     from summation order never decides a borderline month.
     """
-    is_total = NAME == total_name_of(KIND)
-    g = (ledger.where(KIND.isin(*FLOW_KINDS))
+    is_total = F.col("name") == total_name_of(F.col("kind"))
+    g = (ledger.where(F.col("kind").isin(*FLOW_KINDS))
          .groupBy("entity_id", "fiscal_year", "quarter", "kind", "fiscal_month")
-         .agg(F.max(F.when(is_total, AMOUNT)).alias("total"),
-              V.sum_or_zero(F.when(~is_total, AMOUNT)).alias("line_sum")))
+         .agg(F.max(F.when(is_total, F.col("amount"))).alias("total"),
+              V.sum_or_zero(F.when(~is_total, F.col("amount"))).alias("line_sum")))
     diff = F.col("total") - F.col("line_sum")
     return (g.withColumn("difference", diff)
             .where(F.col("difference").isNull()
@@ -54,7 +52,7 @@ def total_line_reconciliation(ledger: DataFrame, tolerance: float = 0.0005) -> D
 def year_to_date_cash(ledger: DataFrame, as_of) -> DataFrame:
     """Year-to-date total receipts and disbursements against last year's final figures."""
     v = to_as_of(as_of)
-    rows = ledger.where(KIND.isin(*FLOW_KINDS) & NAME.isin(*TOTAL_NAMES))
+    rows = ledger.where(F.col("kind").isin(*FLOW_KINDS) & F.col("name").isin(*TOTAL_NAMES))
     cmp = V.compare_to_last_year(rows, v)
     to_date = (Window.partitionBy("entity_id", "name").orderBy("fiscal_month")
                .rangeBetween(Window.unboundedPreceding, 0))
@@ -64,7 +62,7 @@ def year_to_date_cash(ledger: DataFrame, as_of) -> DataFrame:
                        current.alias("ytd_current"), prior.alias("ytd_prior"))
             .select("entity_id", "name", "fiscal_month", "ytd_current", "ytd_prior",
                     (F.col("ytd_current") - F.col("ytd_prior")).alias("ytd_change"),
-                    (FM <= v.last_actual_month).alias("is_actual")))
+                    (F.col("fiscal_month") <= v.last_actual_month).alias("is_actual")))
 
 
 def monthly_seasonality_profile(ledger: DataFrame) -> DataFrame:
@@ -72,15 +70,15 @@ def monthly_seasonality_profile(ledger: DataFrame) -> DataFrame:
 
     A year counts when all twelve months are known and their sum is nonzero.
     """
-    rows = ledger.where((Q == 4) & KIND.isin(*FLOW_KINDS) & NAME.isin(*TOTAL_NAMES))
+    rows = ledger.where((F.col("quarter") == 4) & F.col("kind").isin(*FLOW_KINDS) & F.col("name").isin(*TOTAL_NAMES))
     year = Window.partitionBy("entity_id", "name", "fiscal_year")
     shares = (rows.select("entity_id", "name", "fiscal_year", "fiscal_month", "amount",
-                          F.sum(AMOUNT).over(year).alias("year_total"),
-                          F.count(AMOUNT).over(year).alias("known_months"))
+                          F.sum(F.col("amount")).over(year).alias("year_total"),
+                          F.count(F.col("amount")).over(year).alias("known_months"))
               .where((F.col("known_months") == 12) & (F.col("year_total") != 0)))
     return (shares.groupBy("entity_id", "name", "fiscal_month")
             .agg(F.count(F.lit(1)).alias("years_used"),
-                 F.avg(AMOUNT / F.col("year_total")).alias("avg_share")))
+                 F.avg(F.col("amount") / F.col("year_total")).alias("avg_share")))
 
 
 # Revisions across a year's reports -------------------------------------------
@@ -89,8 +87,8 @@ def _quarter_totals(ledger: DataFrame, keys) -> DataFrame:
     """Twelve-month totals of each of a year's four reports, with presence flags."""
     aggs = []
     for q in (1, 2, 3, 4):
-        aggs.append(V.sum_or_zero(F.when(Q == q, AMOUNT)).alias(f"t{q}"))
-        aggs.append(F.count(F.when(Q == q, 1)).alias(f"n{q}"))
+        aggs.append(V.sum_or_zero(F.when(F.col("quarter") == q, F.col("amount"))).alias(f"t{q}"))
+        aggs.append(F.count(F.when(F.col("quarter") == q, 1)).alias(f"n{q}"))
     return ledger.groupBy(*keys).agg(*aggs)
 
 
@@ -101,7 +99,7 @@ def revision_size_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataFra
     partially on every partition, so the six groups never gather their values
     in one place.  ``accuracy`` 10000 bounds the rank error at 0.01% of the count.
     """
-    rows = ledger.where(KIND.isin(*FLOW_KINDS) & NAME.isin(*TOTAL_NAMES))
+    rows = ledger.where(F.col("kind").isin(*FLOW_KINDS) & F.col("name").isin(*TOTAL_NAMES))
     t = _quarter_totals(rows, ["entity_id", "name", "fiscal_year"])
     steps = F.array(*[
         F.when((F.col(f"n{q}") > 0) & (F.col(f"n{q - 1}") > 0) & (F.col(f"t{q - 1}") != 0),
@@ -120,17 +118,17 @@ def revision_size_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataFra
 def revision_path(ledger: DataFrame) -> DataFrame:
     """How each month's value of every line moved through its fiscal year's four reports."""
     g = (ledger.groupBy("entity_id", "fiscal_year", "kind", "name", "fiscal_month")
-         .agg(*[F.max(F.when(Q == q, AMOUNT)).alias(f"q{q}_amount") for q in (1, 2, 3, 4)]))
+         .agg(*[F.max(F.when(F.col("quarter") == q, F.col("amount"))).alias(f"q{q}_amount") for q in (1, 2, 3, 4)]))
     first = F.coalesce(F.col("q1_amount"), F.col("q2_amount"), F.col("q3_amount"))
     return g.select("entity_id", "fiscal_year", "kind", "name", "fiscal_month",
                     "q1_amount", "q2_amount", "q3_amount", "q4_amount",
-                    F.floor((FM + 2) / 3).cast("int").alias("is_actual_since"),
+                    F.floor((F.col("fiscal_month") + 2) / 3).cast("int").alias("is_actual_since"),
                     (F.col("q4_amount") - first).alias("final_minus_first"))
 
 
 def revision_telescoping(ledger: DataFrame) -> DataFrame:
     """Annual totals of each revenue and spending line in its year's four reports."""
-    t = _quarter_totals(ledger.where(KIND.isin(*FLOW_KINDS)),
+    t = _quarter_totals(ledger.where(F.col("kind").isin(*FLOW_KINDS)),
                         ["entity_id", "fiscal_year", "kind", "name"])
     all_four = (F.col("n1") > 0) & (F.col("n2") > 0) & (F.col("n3") > 0) & (F.col("n4") > 0)
     return t.where(all_four).select(
@@ -149,9 +147,9 @@ def quarter_revisions_all_vintages(ledger: DataFrame, filings: DataFrame) -> Dat
     have at least one filing; their number is bounded by four per fiscal year,
     so that list is broadcast.
     """
-    next_year = F.when(Q == 4, FY + 1).otherwise(FY)
-    next_quarter = F.when(Q == 4, F.lit(1)).otherwise(Q + 1)
-    roles = F.array(F.struct(FY.alias("y"), Q.alias("q"), F.lit(True).alias("cur")),
+    next_year = F.when(F.col("quarter") == 4, F.col("fiscal_year") + 1).otherwise(F.col("fiscal_year"))
+    next_quarter = F.when(F.col("quarter") == 4, F.lit(1)).otherwise(F.col("quarter") + 1)
+    roles = F.array(F.struct(F.col("fiscal_year").alias("y"), F.col("quarter").alias("q"), F.lit(True).alias("cur")),
                     F.struct(next_year.alias("y"), next_quarter.alias("q"),
                              F.lit(False).alias("cur")))
     fanned = ledger.select("entity_id", "kind", "name", "fiscal_month", "amount",
@@ -163,8 +161,8 @@ def quarter_revisions_all_vintages(ledger: DataFrame, filings: DataFrame) -> Dat
                        F.col("r.y").alias("y"), F.col("r.q").alias("q"), cur.alias("cur"))
          .join(reports, ["y", "q"], "left_semi")
          .groupBy("y", "q", "entity_id", "kind", "name", "fiscal_month")
-         .agg(F.max(F.when(F.col("cur"), AMOUNT)).alias("current_amount"),
-              F.max(F.when(~F.col("cur"), AMOUNT)).alias("prior_amount")))
+         .agg(F.max(F.when(F.col("cur"), F.col("amount"))).alias("current_amount"),
+              F.max(F.when(~F.col("cur"), F.col("amount"))).alias("prior_amount")))
     return g.select(F.col("y").alias("fiscal_year"), F.col("q").alias("quarter"),
                     "entity_id", "kind", "name", "fiscal_month", "current_amount",
                     "prior_amount",
@@ -174,13 +172,13 @@ def quarter_revisions_all_vintages(ledger: DataFrame, filings: DataFrame) -> Dat
 def projection_error_by_horizon(ledger: DataFrame) -> DataFrame:
     """Accuracy of each entity's Q1-Q3 projections of year-end receipts, disbursements
     and General Fund balance, over all years with both reports."""
-    rows = ledger.where((KIND.isin(*FLOW_KINDS) & NAME.isin(*TOTAL_NAMES))
-                        | ((KIND == FUND_BALANCE) & (NAME == GENERAL_FUND)))
-    is_stock = NAME == GENERAL_FUND
+    rows = ledger.where((F.col("kind").isin(*FLOW_KINDS) & F.col("name").isin(*TOTAL_NAMES))
+                        | ((F.col("kind") == FUND_BALANCE) & (F.col("name") == GENERAL_FUND)))
+    is_stock = F.col("name") == GENERAL_FUND
 
     def value(q):
-        flow = F.when(F.count(F.when(Q == q, 1)) > 0, V.sum_or_zero(F.when(Q == q, AMOUNT)))
-        stock = F.max(F.when((Q == q) & (FM == 12), AMOUNT))
+        flow = F.when(F.count(F.when(F.col("quarter") == q, 1)) > 0, V.sum_or_zero(F.when(F.col("quarter") == q, F.col("amount"))))
+        stock = F.max(F.when((F.col("quarter") == q) & (F.col("fiscal_month") == 12), F.col("amount")))
         return F.when(F.first(is_stock), stock).otherwise(flow)
 
     per_year = (rows.groupBy("entity_id", "name", "fiscal_year")
@@ -202,9 +200,9 @@ def largest_revisions(revenue_matrix: DataFrame, spending_matrix: DataFrame,
     The ordering with a limit runs as a per-partition top-k merged once, so no
     task sorts all candidates.  Ranks are numbered over the kept rows only.
     """
-    candidates = (revenue_matrix.where(NAME == TOTAL_RECEIPTS)
+    candidates = (revenue_matrix.where(F.col("name") == TOTAL_RECEIPTS)
                   .select("entity_id", F.lit(REVENUE).alias("kind"), "name", "change_annual")
-                  .unionByName(spending_matrix.where(NAME == TOTAL_DISBURSEMENTS)
+                  .unionByName(spending_matrix.where(F.col("name") == TOTAL_DISBURSEMENTS)
                                .select("entity_id", F.lit(SPENDING).alias("kind"), "name",
                                        "change_annual")))
     order = [F.abs(F.col("change_annual")).desc(), F.col("entity_id").asc(), F.col("name").asc()]
@@ -223,10 +221,10 @@ def peer_growth_rank(totals: DataFrame, types: DataFrame, as_of) -> DataFrame:
     type.
     """
     v = to_as_of(as_of)
-    t = totals.where((NAME == TOTAL_RECEIPTS) & FY.isin(v.year, v.year - 1))
+    t = totals.where((F.col("name") == TOTAL_RECEIPTS) & F.col("fiscal_year").isin(v.year, v.year - 1))
     g = (t.groupBy("entity_id")
-         .agg(F.max(F.when(FY == v.year, F.col("total"))).alias("this_year"),
-              F.max(F.when(FY == v.year - 1, F.col("total"))).alias("last_year"))
+         .agg(F.max(F.when(F.col("fiscal_year") == v.year, F.col("total"))).alias("this_year"),
+              F.max(F.when(F.col("fiscal_year") == v.year - 1, F.col("total"))).alias("last_year"))
          .where(F.col("this_year").isNotNull() & F.col("last_year").isNotNull()
                 & (F.col("last_year") != 0))
          .select("entity_id", ((F.col("this_year") - F.col("last_year")) / F.col("last_year")
@@ -247,12 +245,12 @@ def group_cash_rollup(vintage_entities: DataFrame, totals: DataFrame, balances:
     adds the per-type subtotals and the grand total in the same aggregation.
     """
     v = to_as_of(as_of)
-    flows = (totals.where((FY == v.year) & NAME.isin(*TOTAL_NAMES))
+    flows = (totals.where((F.col("fiscal_year") == v.year) & F.col("name").isin(*TOTAL_NAMES))
              .groupBy("entity_id")
-             .agg(F.max(F.when(NAME == TOTAL_RECEIPTS, F.col("total"))).alias("revenue"),
-                  F.max(F.when(NAME == TOTAL_DISBURSEMENTS, F.col("total")))
+             .agg(F.max(F.when(F.col("name") == TOTAL_RECEIPTS, F.col("total"))).alias("revenue"),
+                  F.max(F.when(F.col("name") == TOTAL_DISBURSEMENTS, F.col("total")))
                   .alias("expenditures")))
-    gf = balances.where(FY == v.year).select("entity_id", "general_fund")
+    gf = balances.where(F.col("fiscal_year") == v.year).select("entity_id", "general_fund")
     per_entity = (vintage_entities.select("entity_id").distinct()
                   .join(types, "entity_id")
                   .join(flows, "entity_id", "left").join(gf, "entity_id", "left"))
@@ -276,10 +274,10 @@ def tran_unrepaid(ledger: DataFrame) -> DataFrame:
     Outstanding is compared with 0 after rounding to 6 decimals, so that a
     loan repaid in several parts is not reported because of float noise.
     """
-    rows = ledger.where((Q == 4) & (KIND == BALANCE_SHEET) & (NAME == TRAN))
+    rows = ledger.where((F.col("quarter") == 4) & (F.col("kind") == BALANCE_SHEET) & (F.col("name") == TRAN))
     g = (rows.groupBy("entity_id", "fiscal_year")
-         .agg(V.sum_or_zero(F.when(AMOUNT > 0, AMOUNT)).alias("borrowed"),
-              (-V.sum_or_zero(F.when(AMOUNT < 0, AMOUNT))).alias("repaid")))
+         .agg(V.sum_or_zero(F.when(F.col("amount") > 0, F.col("amount"))).alias("borrowed"),
+              (-V.sum_or_zero(F.when(F.col("amount") < 0, F.col("amount")))).alias("repaid")))
     out = F.col("borrowed") - F.col("repaid")
     return (g.withColumn("outstanding", out)
             .where(F.round(F.col("outstanding"), 6) != 0))
@@ -288,21 +286,21 @@ def tran_unrepaid(ledger: DataFrame) -> DataFrame:
 def cash_low_point(ledger: DataFrame, as_of) -> DataFrame:
     """Each report's lowest monthly General Fund balance, with and without borrowing held."""
     v = to_as_of(as_of)
-    rows = ledger.where(V.vintage_is(v) & (((KIND == FUND_BALANCE) & (NAME == GENERAL_FUND))
-                                           | ((KIND == BALANCE_SHEET) & (NAME == TRAN))))
-    is_gf = NAME == GENERAL_FUND
+    rows = ledger.where(V.vintage_is(v) & (((F.col("kind") == FUND_BALANCE) & (F.col("name") == GENERAL_FUND))
+                                           | ((F.col("kind") == BALANCE_SHEET) & (F.col("name") == TRAN))))
+    is_gf = F.col("name") == GENERAL_FUND
     months = (rows.groupBy("entity_id", "fiscal_month")
-              .agg(F.max(F.when(is_gf, AMOUNT)).alias("gf"),
+              .agg(F.max(F.when(is_gf, F.col("amount"))).alias("gf"),
                    F.count(F.when(is_gf, 1)).alias("gf_rows"),
-                   V.sum_or_zero(F.when(~is_gf, AMOUNT)).alias("tran")))
+                   V.sum_or_zero(F.when(~is_gf, F.col("amount"))).alias("tran")))
     to_date = (Window.partitionBy("entity_id").orderBy("fiscal_month")
                .rangeBetween(Window.unboundedPreceding, 0))
     m = months.select("entity_id", "fiscal_month", "gf", "gf_rows",
                       (F.col("gf") - F.sum("tran").over(to_date)).alias("no_tran"))
-    low_nt = F.min(F.when(F.col("gf").isNotNull(), F.struct(F.col("no_tran"), FM))).alias("low_nt")
+    low_nt = F.min(F.when(F.col("gf").isNotNull(), F.struct(F.col("no_tran"), F.col("fiscal_month")))).alias("low_nt")
     return (m.where(F.col("gf_rows") > 0)
             .groupBy("entity_id")
-            .agg(F.min(F.when(F.col("gf").isNotNull(), F.struct(F.col("gf"), FM))).alias("low"),
+            .agg(F.min(F.when(F.col("gf").isNotNull(), F.struct(F.col("gf"), F.col("fiscal_month")))).alias("low"),
                  low_nt, F.count(F.when(F.col("no_tran") < 0, 1)).alias("neg"))
             .where(F.col("low").isNotNull())
             .select("entity_id", F.col("low.gf").alias("low_balance"),
@@ -347,7 +345,7 @@ def vintage_completeness(filings: DataFrame, chosen: DataFrame,
              .agg(F.min("fiscal_year").alias("lo"), F.max("fiscal_year").alias("hi"))
              .select("entity_id", F.explode(F.sequence("lo", "hi")).alias("fiscal_year")))
     expected = F.array_compact(F.array(*[
-        F.when(F.struct(FY.alias("fiscal_year"), F.lit(q).alias("quarter")) <= latest, F.lit(q))
+        F.when(F.struct(F.col("fiscal_year").alias("fiscal_year"), F.lit(q).alias("quarter")) <= latest, F.lit(q))
         for q in (1, 2, 3, 4)]))
     filed_or_empty = F.coalesce(F.col("filed"), F.array().cast("array<int>"))
     cells = None

@@ -12,7 +12,6 @@ from ..model import (CONSOLIDATED_CASH, FUND_BALANCE, FUND_COLUMNS, GENERAL_FUND
                      as_of as to_as_of)
 from ..operators import vintages as V
 
-FY, FM, NAME, KIND = F.col("fiscal_year"), F.col("fiscal_month"), F.col("name"), F.col("kind")
 TRAN_FREE_SERIES = {
     "General Fund (No TRAN)": "general_fund_no_tran",
     "Consolidated Cash (No TRAN)": "consolidated_cash_no_tran",
@@ -20,7 +19,7 @@ TRAN_FREE_SERIES = {
 
 
 def _fund_order(funds=MAIN_FUNDS) -> Column:
-    return F.array_position(F.array(*[F.lit(f) for f in funds]), NAME).cast("int")
+    return F.array_position(F.array(*[F.lit(f) for f in funds]), F.col("name")).cast("int")
 
 
 def to_long(wide: DataFrame, series: dict[str, str], value: str) -> DataFrame:
@@ -53,7 +52,7 @@ def _quarter_revision(ledger: DataFrame, as_of, month) -> DataFrame:
     if v.quarter == 1:
         raise ValueError("the preceding report of a Q1 belongs to another fiscal year; "
                          "this revision is defined for Q2-Q4 only")
-    rows = ledger.where((KIND == FUND_BALANCE) & NAME.isin(*MAIN_FUNDS) & (FM == month(v)))
+    rows = ledger.where((F.col("kind") == FUND_BALANCE) & F.col("name").isin(*MAIN_FUNDS) & (F.col("fiscal_month") == month(v)))
     return (V.compare_to_last_quarter(rows, v)
             .where(F.col("current_amount").isNotNull() | F.col("prior_amount").isNotNull())
             .select("entity_id", "name", "current_amount", "prior_amount", "change",
@@ -83,12 +82,12 @@ def historical_eoq_balances_without_tran(balances: DataFrame) -> DataFrame:
 def this_year_vs_last_year(ledger: DataFrame, as_of) -> DataFrame:
     """Monthly General Fund and Consolidated Cash balances against last year's final report."""
     v = to_as_of(as_of)
-    rows = ledger.where((KIND == FUND_BALANCE) & NAME.isin(CONSOLIDATED_CASH, GENERAL_FUND))
+    rows = ledger.where((F.col("kind") == FUND_BALANCE) & F.col("name").isin(CONSOLIDATED_CASH, GENERAL_FUND))
     eoq = v.last_actual_month
     return (V.compare_to_last_year(rows, v)
-            .select("entity_id", "name", "fiscal_month", month_name(FM).alias("month_name"),
+            .select("entity_id", "name", "fiscal_month", month_name(F.col("fiscal_month")).alias("month_name"),
                     "current_amount", "prior_amount",
-                    (FM <= eoq).alias("is_actual"), (FM >= eoq).alias("in_projected_segment")))
+                    (F.col("fiscal_month") <= eoq).alias("is_actual"), (F.col("fiscal_month") >= eoq).alias("in_projected_segment")))
 
 
 def historical_accuracy_of_eoy_projection(accuracy: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ def historical_accuracy_of_eoy_projection(accuracy: DataFrame) -> DataFrame:
     missing error counts 0 in both parts while ``error`` stays NULL.
     """
     e = F.col("error")
-    return (accuracy.where(NAME.isin(GENERAL_FUND, CONSOLIDATED_CASH))
+    return (accuracy.where(F.col("name").isin(GENERAL_FUND, CONSOLIDATED_CASH))
             .select("entity_id", "name", "fiscal_year", "error",
                     F.when(e >= 0, e).otherwise(F.lit(0.0)).alias("actual_higher"),
                     F.when(e < 0, e).otherwise(F.lit(0.0)).alias("actual_lower")))

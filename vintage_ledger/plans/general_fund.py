@@ -17,8 +17,6 @@ from ..model import (FLOW_KINDS, FUND_BALANCE, MONTH_SUFFIXES, REVENUE, REVISION
                      as_of as to_as_of)
 from ..operators import vintages as V
 
-FY, Q, FM = F.col("fiscal_year"), F.col("quarter"), F.col("fiscal_month")
-AMOUNT, KIND, NAME = F.col("amount"), F.col("kind"), F.col("name")
 TOTAL_NAMES = (TOTAL_RECEIPTS, TOTAL_DISBURSEMENTS)
 
 
@@ -28,12 +26,12 @@ def historical_monthly_cash_flows(ledger: DataFrame) -> DataFrame:
     A month appears only where both total lines have a ledger row.  Ignores
     any as-of vintage: the whole history is charted.
     """
-    rows = ledger.where((Q == 4) & KIND.isin(*FLOW_KINDS) & NAME.isin(*TOTAL_NAMES))
-    is_rev, is_exp = NAME == TOTAL_RECEIPTS, NAME == TOTAL_DISBURSEMENTS
+    rows = ledger.where((F.col("quarter") == 4) & F.col("kind").isin(*FLOW_KINDS) & F.col("name").isin(*TOTAL_NAMES))
+    is_rev, is_exp = F.col("name") == TOTAL_RECEIPTS, F.col("name") == TOTAL_DISBURSEMENTS
     end = month_end("fiscal_year", "fiscal_month")
     return (rows.groupBy("entity_id", "fiscal_year", "fiscal_month")
-            .agg(F.max(F.when(is_rev, AMOUNT)).alias("revenue"),
-                 F.max(F.when(is_exp, AMOUNT)).alias("expenditures"),
+            .agg(F.max(F.when(is_rev, F.col("amount"))).alias("revenue"),
+                 F.max(F.when(is_exp, F.col("amount"))).alias("expenditures"),
                  F.count(F.when(is_rev, 1)).alias("n_rev"),
                  F.count(F.when(is_exp, 1)).alias("n_exp"))
             .where((F.col("n_rev") > 0) & (F.col("n_exp") > 0))
@@ -50,10 +48,10 @@ def annual_tran(ledger: DataFrame) -> DataFrame:
     rounded to 6 decimals before flooring so that the result does not depend
     on the order in which partitions add up.
     """
-    rows = ledger.where((Q == 4) & (NAME == TRAN))
-    halved = F.floor(F.round(F.sum(F.abs(AMOUNT)), 6) / 2).cast("long")
+    rows = ledger.where((F.col("quarter") == 4) & (F.col("name") == TRAN))
+    halved = F.floor(F.round(F.sum(F.abs(F.col("amount"))), 6) / 2).cast("long")
     return (rows.groupBy("entity_id", "fiscal_year")
-            .agg(F.when(F.count(AMOUNT) == F.count(F.lit(1)), halved).alias("borrowed")))
+            .agg(F.when(F.count(F.col("amount")) == F.count(F.lit(1)), halved).alias("borrowed")))
 
 
 def historical_annual_cash_flows(totals: DataFrame) -> DataFrame:
@@ -61,9 +59,9 @@ def historical_annual_cash_flows(totals: DataFrame) -> DataFrame:
 
     ``totals`` is ``annual_general_fund_totals`` at the as-of vintage.
     """
-    rows = totals.where(NAME.isin(*TOTAL_NAMES))
-    revenue = F.max(F.when(NAME == TOTAL_RECEIPTS, F.col("total"))).alias("revenue")
-    expenditures = F.max(F.when(NAME == TOTAL_DISBURSEMENTS, F.col("total"))).alias("expenditures")
+    rows = totals.where(F.col("name").isin(*TOTAL_NAMES))
+    revenue = F.max(F.when(F.col("name") == TOTAL_RECEIPTS, F.col("total"))).alias("revenue")
+    expenditures = F.max(F.when(F.col("name") == TOTAL_DISBURSEMENTS, F.col("total"))).alias("expenditures")
     r, e = F.col("revenue"), F.col("expenditures")
     direction = (F.when(r > e, "increase").when(r < e, "decrease").when(r == e, "flat"))
     return (rows.groupBy("entity_id", "fiscal_year").agg(revenue, expenditures)
@@ -72,16 +70,16 @@ def historical_annual_cash_flows(totals: DataFrame) -> DataFrame:
 
 
 def quarter_months(v: AsOf) -> Column:
-    return FM.between(3 * v.quarter - 2, 3 * v.quarter)
+    return F.col("fiscal_month").between(3 * v.quarter - 2, 3 * v.quarter)
 
 
 def monthly_actuals_this_quarter(ledger: DataFrame, as_of) -> DataFrame:
     """Total receipts and disbursements in the as-of quarter's months, this year and last."""
     v = to_as_of(as_of)
-    rows = ledger.where(NAME.isin(*TOTAL_NAMES) & KIND.isin(*FLOW_KINDS) & quarter_months(v))
+    rows = ledger.where(F.col("name").isin(*TOTAL_NAMES) & F.col("kind").isin(*FLOW_KINDS) & quarter_months(v))
     return (V.compare_to_last_year(rows, v)
             .select("entity_id", "kind", "name", "fiscal_month",
-                    month_name(FM).alias("month_name"), "current_amount", "prior_amount"))
+                    month_name(F.col("fiscal_month")).alias("month_name"), "current_amount", "prior_amount"))
 
 
 def quarter_totals_vs_last_year(monthly: DataFrame) -> DataFrame:
@@ -110,7 +108,7 @@ def projection_accuracy_of(changes: DataFrame, name: str, as_of,
     vintages (entity_id, fiscal_year, quarter) whose projection is left out.
     """
     v = to_as_of(as_of)
-    rows = changes.where(NAME == name)
+    rows = changes.where(F.col("name") == name)
     if excluded is not None:
         drop = (excluded.where(F.col("quarter") == v.quarter)
                 .select("entity_id", "fiscal_year").distinct())
@@ -128,13 +126,13 @@ def annual_changes(totals: DataFrame, kind: str, as_of) -> DataFrame:
     fiscal year.
     """
     v = to_as_of(as_of)
-    rows = totals.where(KIND == kind)
+    rows = totals.where(F.col("kind") == kind)
     by_line = Window.partitionBy("entity_id", "name")
     previous = by_line.orderBy("fiscal_year").rangeBetween(-1, -1)
     with_change = rows.select(
         "entity_id", "name", "fiscal_year",
         (F.col("total") - F.max("total").over(previous)).alias("change"),
-        F.max(F.when(FY == v.year, F.col("total"))).over(by_line).alias("total_this_year"))
+        F.max(F.when(F.col("fiscal_year") == v.year, F.col("total"))).over(by_line).alias("total_this_year"))
     kept = (with_change
             .withColumn("changes_in_year",
                         F.count("change").over(Window.partitionBy("entity_id", "fiscal_year")))
@@ -148,8 +146,8 @@ def annual_changes(totals: DataFrame, kind: str, as_of) -> DataFrame:
 def _month_pairs(is_current: Column) -> list[Column]:
     cols = []
     for m, suffix in enumerate(MONTH_SUFFIXES, start=1):
-        cols.append(F.max(F.when(is_current & (FM == m), AMOUNT)).alias(f"cur_{suffix}"))
-        cols.append(F.max(F.when(~is_current & (FM == m), AMOUNT)).alias(f"pri_{suffix}"))
+        cols.append(F.max(F.when(is_current & (F.col("fiscal_month") == m), F.col("amount"))).alias(f"cur_{suffix}"))
+        cols.append(F.max(F.when(~is_current & (F.col("fiscal_month") == m), F.col("amount"))).alias(f"pri_{suffix}"))
     return cols
 
 
@@ -167,10 +165,10 @@ def changes_since_last_quarter(ledger: DataFrame, kind: str, as_of) -> DataFrame
     """
     v = to_as_of(as_of)
     is_current = V.vintage_is(v)
-    rows = ledger.where((KIND == kind) & (is_current | V.vintage_is(v.prior)))
+    rows = ledger.where((F.col("kind") == kind) & (is_current | V.vintage_is(v.prior)))
     matrix = (rows.groupBy("entity_id", "name")
               .agg(*_month_pairs(is_current),
-                   V.sum_or_zero(F.when(is_current, AMOUNT)).alias("current_total"))
+                   V.sum_or_zero(F.when(is_current, F.col("amount"))).alias("current_total"))
               .select("entity_id", "name", "current_total", *_month_changes()))
     annual = sum(F.coalesce(F.col(f"change_{s}"), F.lit(0.0)) for s in MONTH_SUFFIXES)
     order = Window.partitionBy("entity_id").orderBy("current_total", "name")
@@ -194,10 +192,10 @@ def balance_changes_since_last_quarter(ledger: DataFrame, as_of) -> DataFrame:
     """
     v = to_as_of(as_of)
     is_current = V.vintage_is(v)
-    rows = ledger.where((KIND == FUND_BALANCE) & NAME.isin(*REVISION_MATRIX_FUNDS)
+    rows = ledger.where((F.col("kind") == FUND_BALANCE) & F.col("name").isin(*REVISION_MATRIX_FUNDS)
                         & (is_current | V.vintage_is(v.prior)))
-    order = F.array_position(F.array(*[F.lit(f) for f in REVISION_MATRIX_FUNDS]), NAME)
+    order = F.array_position(F.array(*[F.lit(f) for f in REVISION_MATRIX_FUNDS]), F.col("name"))
     return (rows.groupBy("entity_id", "name")
-            .agg(*_month_pairs(is_current), F.count(AMOUNT).alias("values"))
+            .agg(*_month_pairs(is_current), F.count(F.col("amount")).alias("values"))
             .where(F.col("values") > 0)
             .select("entity_id", "name", *_month_changes(), order.cast("int").alias("sort_order")))

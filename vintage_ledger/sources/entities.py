@@ -5,13 +5,13 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 # Unicode white space (Java's \s with the Unicode character class flag).
 _SPACE = r"(?U)\s+"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(names: pd.Series) -> pd.Series:
     """Unicode NFC normalisation, which Spark SQL has no built-in for."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))

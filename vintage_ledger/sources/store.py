@@ -42,12 +42,13 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces exactly the vintage partitions the
     ledger holds and leaves others alone, so a rerun replaces whole vintages.
-    Range partitioning on (fiscal_year, quarter, entity_id) gives each task a
-    contiguous, evenly sized slice, so a task writes into one or two
-    partition folders and no task holds a whole quarter of a year.
+    The rebalance hint clusters rows by vintage partition so each task writes
+    few files, and lets adaptive execution split a partition that is larger
+    than the advisory size across several tasks, so no task holds a whole
+    quarter of a year and no sampling pass over the input is needed.
     """
     (ledger.select(*LEDGER_COLUMNS)
-     .repartitionByRange("fiscal_year", "quarter", "entity_id")
+     .hint("rebalance", "fiscal_year", "quarter")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("fiscal_year", "quarter")
