@@ -20,6 +20,8 @@ from .functions.labels import vintage_labels as _vintage_labels, with_currency_l
 from .operators import estimation as E
 from .operators import vintages as V
 from .plans import analytics as A
+from .plans.amendments import amendment_deltas as _amendment_deltas
+from .plans.bundle import report_bundle as _report_bundle
 from .plans import fund_balances as FB
 from .plans import general_fund as GF
 from .sources.accruals import accrual_balance_load as _load_accruals
@@ -470,3 +472,28 @@ def entity_quarter_scorecard(spark: SparkSession, data_dir: str,
         revisions = (actual_balance_vs_last_quarters_projection(spark, data_dir, v),
                      change_in_eoy_balance_projection(spark, data_dir, v))
     return scorecard(present, growth, balances, revisions, annual_tran(spark, data_dir), v)
+
+
+def amendment_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each amended or resubmitted filing changed against the previous filing."""
+    tables = CashTables(spark, data_dir)
+    return _amendment_deltas(tables.filings, tables.statements())
+
+
+# Report bundles -----------------------------------------------------------------
+
+_WITHOUT_AS_OF = frozenset({"historical_monthly_cash_flows", "annual_tran"})
+
+
+def report_frame(spark: SparkSession, data_dir: str, report: str, as_of) -> DataFrame:
+    """The DataFrame of one bundle report at ``as_of``."""
+    job = globals()[report]
+    return job(spark, data_dir) if report in _WITHOUT_AS_OF else job(spark, data_dir, as_of)
+
+
+def report_bundle(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                  out: str | None = None) -> DataFrame:
+    """Write every report valid at ``as_of`` as a table and return the manifest."""
+    root = out or work_dir(spark, data_dir, "reports")
+    return _report_bundle(spark, lambda report, v: report_frame(spark, data_dir, report, v),
+                          as_of, root)
