@@ -4,6 +4,7 @@ Runs on the smallest scale and on the deliberately dirty copy of the tables
 (nulls, repeated rows, repeated keys) when it is present.
 """
 
+import inspect
 import os
 
 import pytest
@@ -31,7 +32,8 @@ def _pairs():
             if not const.endswith("_SQL") or not isinstance(sql, str):
                 continue
             name = const[:-4].lower()
-            if hasattr(jobs, name):
+            job = getattr(jobs, name, None)
+            if callable(job) and next(iter(inspect.signature(job).parameters)) == "spark":
                 out.append((name, sql))
     return sorted(set(out))
 
