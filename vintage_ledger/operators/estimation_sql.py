@@ -53,3 +53,34 @@ HAVING count(*) FILTER (WHERE fiscal_year = {year}) > 0"""
 
 CASH_TO_ACCRUAL_BAND_SQL = with_ledger(f", r AS ({band_select(2026)}) SELECT * FROM r")
 FUND_BALANCE_REVISIONS_SQL = with_ledger(f", r AS ({revisions_select(2026)}) SELECT * FROM r")
+
+
+BACKTEST_SELECT = f"""
+WITH acc AS ({ACCRUAL_LOAD_SELECT}),
+cash AS (SELECT entity_id, fiscal_year, amount AS cash_balance FROM ledger
+         WHERE kind = 'Fund Balance' AND name = 'General Fund' AND quarter = 4
+           AND fiscal_month = 12),
+pairs AS (SELECT c.*, a.accrual_balance FROM cash c LEFT JOIN acc a USING (entity_id, fiscal_year)),
+fit AS (SELECT *,
+          CAST(coalesce(regr_count(accrual_balance, cash_balance) OVER w, 0) AS BIGINT) AS n,
+          regr_slope(accrual_balance, cash_balance) OVER w AS b,
+          regr_intercept(accrual_balance, cash_balance) OVER w AS a,
+          regr_avgx(accrual_balance, cash_balance) OVER w AS m,
+          regr_sxx(accrual_balance, cash_balance) OVER w AS sxx,
+          regr_syy(accrual_balance, cash_balance) OVER w AS syy
+        FROM pairs
+        WINDOW w AS (PARTITION BY entity_id ORDER BY fiscal_year
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+est AS (SELECT *,
+          CASE WHEN n >= 2 AND sxx <> 0 THEN a + b * cash_balance END AS estimate,
+          CASE WHEN n >= 3 AND sxx <> 0 THEN
+            2.0 * sqrt(greatest(syy - b * b * sxx, 0) / (n - 2))
+            * sqrt(1 + 1.0 / n + (cash_balance - m) * (cash_balance - m) / sxx) END AS half
+        FROM fit)
+SELECT entity_id, fiscal_year, cash_balance, estimate, estimate - half AS lower_bound,
+       estimate + half AS upper_bound, accrual_balance AS audited_balance,
+       CASE WHEN estimate - half IS NULL OR accrual_balance IS NULL THEN NULL
+            ELSE accrual_balance BETWEEN estimate - half AND estimate + half END AS inside_band
+FROM est"""
+
+CASH_TO_ACCRUAL_BAND_ALL_YEARS_SQL = with_ledger(f", r AS ({BACKTEST_SELECT}) SELECT * FROM r")
