@@ -10,6 +10,9 @@ filters are pushed by Catalyst into the filings scan.
 
 from __future__ import annotations
 
+import uuid
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .model import (BALANCE_SHEET, CONSOLIDATED_CASH, DEFAULT_AS_OF, DEFAULT_YEAR_END_AS_OF,
@@ -22,6 +25,7 @@ from .operators import vintages as V
 from .plans import analytics as A
 from .plans.amendments import amendment_deltas as _amendment_deltas
 from .plans.bundle import report_bundle as _report_bundle
+from .plans.bundle import report_bundle_backfill as _report_bundle_backfill
 from .plans import fund_balances as FB
 from .plans import general_fund as GF
 from .sources.accruals import accrual_balance_load as _load_accruals
@@ -30,7 +34,7 @@ from .sources.entities import entity_directory_clean as _entity_directory_clean,
 from .sources.filings import (chosen_filings, submitted_by,
                               vintage_filing_choice as _vintage_filing_choice)
 from .sources.history import DEFAULT_KNOWN_AT, ledger_changes as _ledger_changes
-from .sources.ledger import LedgerSource
+from .sources.ledger import LedgerSource, StoredLedgerSource
 from .sources.quarantine import filing_quarantine as _filing_quarantine
 from .sources.store import read_ledger, work_dir, write_ledger
 from .sources.tables import CashTables
@@ -41,8 +45,29 @@ TOTAL_LINES = (LINE_CODE[TOTAL_RECEIPTS], LINE_CODE[TOTAL_DISBURSEMENTS])
 MAIN_FUND_LINES = tuple(LINE_CODE[n] for n in MAIN_FUNDS)
 
 
-def source(spark: SparkSession, data_dir: str) -> LedgerSource:
-    return LedgerSource(CashTables(spark, data_dir))
+STORED_LEDGER_SETTING = "spark.vintage_ledger.stored_ledger"
+
+
+def _stored_ledger_key(spark: SparkSession, data_dir: str) -> str:
+    return STORED_LEDGER_SETTING + "." + work_dir(spark, data_dir).rsplit("/", 1)[-1]
+
+
+@contextmanager
+def stored_ledger(spark: SparkSession, data_dir: str, path: str):
+    """Within the block, jobs on ``data_dir`` read the ledger stored at ``path``."""
+    key = _stored_ledger_key(spark, data_dir)
+    spark.conf.set(key, path)
+    try:
+        yield path
+    finally:
+        spark.conf.unset(key)
+
+
+def source(spark: SparkSession, data_dir: str):
+    """The ledger of ``data_dir``: built from its statements, or a stored one if set."""
+    tables = CashTables(spark, data_dir)
+    path = spark.conf.get(_stored_ledger_key(spark, data_dir), None)
+    return StoredLedgerSource(tables, path) if path else LedgerSource(tables)
 
 
 def _ledger(spark, data_dir, kinds=None, lines=None) -> DataFrame:
@@ -265,7 +290,7 @@ def statement_ingest(spark: SparkSession, data_dir: str, out: str | None = None)
     ``out`` defaults to a folder under the session's shared checkpoint folder.
     """
     path = out or work_dir(spark, data_dir, "ledger")
-    write_ledger(_ledger(spark, data_dir), path)
+    write_ledger(LedgerSource(CashTables(spark, data_dir)).ledger(), path)
     return read_ledger(spark, path)
 
 
@@ -497,3 +522,21 @@ def report_bundle(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     root = out or work_dir(spark, data_dir, "reports")
     return _report_bundle(spark, lambda report, v: report_frame(spark, data_dir, report, v),
                           as_of, root)
+
+
+def report_bundle_backfill(spark: SparkSession, data_dir: str,
+                           out: str | None = None) -> DataFrame:
+    """Rebuild the report bundle of every filed vintage at once and return all manifests.
+
+    The whole ledger is built and stored once; every report then reads the
+    stored ledger, whose vintage partitions prune, instead of rebuilding it
+    from the statements for each vintage.
+    """
+    root = out or work_dir(spark, data_dir, "reports")
+    ledger_path = work_dir(spark, data_dir, "backfill_ledger", uuid.uuid4().hex)
+    write_ledger(LedgerSource(CashTables(spark, data_dir)).ledger(), ledger_path)
+    filed = CashTables(spark, data_dir).filings.select("fiscal_year", "quarter").distinct()
+    as_ofs = [(r.fiscal_year, r.quarter) for r in filed.collect()]
+    with stored_ledger(spark, data_dir, ledger_path):
+        return _report_bundle_backfill(
+            spark, lambda report, v: report_frame(spark, data_dir, report, v), as_ofs, root)

@@ -103,3 +103,55 @@ def report_bundle(spark: SparkSession, build: Callable[[str, AsOf], DataFrame],
         counts = part if counts is None else counts.unionByName(part)
     counts.coalesce(1).write.mode("overwrite").parquet(manifest_path(out, v))
     return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(out, v))
+
+
+def report_bundle_backfill(spark: SparkSession, build: Callable[[str, AsOf], DataFrame],
+                           as_ofs, out: str) -> DataFrame:
+    """Write the bundle of every as-of vintage in ``as_ofs`` and return all manifests.
+
+    Each report is one job: the report's plans for all the vintages it is
+    valid in are unioned, tagged with their vintage, and written once,
+    partitioned by (as_of_year, as_of_quarter), into the same folders a
+    per-vintage bundle writes.  Dynamic partition overwrite replaces exactly
+    those vintages.  ``as_ofs`` is the list of filed (fiscal_year, quarter)
+    pairs, at most four per fiscal year.
+    """
+    vintages = sorted({to_as_of(v) for v in as_ofs})
+    wanted: dict[tuple[str, str], list[AsOf]] = {}
+    for v in vintages:
+        for item in reports_for(v.quarter):
+            wanted.setdefault(item, []).append(v)
+
+    def write(item):
+        group, report = item
+        union = None
+        for v in wanted[item]:
+            frame = build(report, v).select(F.lit(v.year).alias("as_of_year"),
+                                            F.lit(v.quarter).alias("as_of_quarter"), "*")
+            union = frame if union is None else union.union(frame)
+        (union.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("as_of_year", "as_of_quarter").parquet(os.path.join(out, group, report)))
+
+    for item in wanted:
+        write(item)
+    expected = spark.createDataFrame(
+        [(v.year, v.quarter, g, r) for (g, r), vs in wanted.items() for v in vs],
+        "as_of_year int, as_of_quarter int, report_group string, report string")
+    counts = None
+    for group, report in wanted:
+        part = (spark.read.parquet(os.path.join(out, group, report))
+                .groupBy("as_of_year", "as_of_quarter").agg(F.count(F.lit(1)).alias("row_count"))
+                .select(F.col("as_of_year").cast("int"), F.col("as_of_quarter").cast("int"),
+                        F.lit(group).alias("report_group"), F.lit(report).alias("report"),
+                        "row_count"))
+        counts = part if counts is None else counts.unionByName(part)
+    manifest = (expected.join(counts, ["as_of_year", "as_of_quarter", "report_group", "report"],
+                              "left")
+                .select("as_of_year", "as_of_quarter", "report_group", "report",
+                        F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count")))
+    (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("as_of_year", "as_of_quarter").parquet(os.path.join(out, "_manifest")))
+    return (spark.read.parquet(os.path.join(out, "_manifest"))
+            .select(F.col("as_of_year").cast("int").alias("fiscal_year"),
+                    F.col("as_of_quarter").cast("int").alias("quarter"),
+                    "report_group", "report", "row_count"))

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, functions as F
 from ..functions.calendar import fiscal_month_of
 from ..model import KIND_OF_TABLE, STATEMENT_LINES, STATEMENT_TABLES
 from .filings import chosen_filings
+from .store import read_ledger
 from .tables import CashTables
 
 _CONFLICT_MESSAGE = "two different {table} rows for one filing and month"
@@ -157,3 +158,39 @@ class LedgerSource:
         return build_ledger(self.tables.filings if filings is None else filings,
                             {t: self.tables.statement(t) for t in tables},
                             self.tables.line_catalog, kinds, lines, with_filing_id)
+
+
+class StoredLedgerSource:
+    """A ledger already stored by ``write_ledger``, serving the same reads.
+
+    Kind filters become row-group filters and vintage filters prune the
+    (fiscal_year, quarter) partitions.  ``lines`` only narrows work when the
+    ledger is built from statements, so it is ignored here: every job picks
+    its lines by name.
+    """
+
+    _frames: dict[tuple[int, str], DataFrame] = {}
+
+    def __init__(self, tables: CashTables, path: str):
+        self.tables = tables
+        self.path = path
+
+    def _stored(self) -> DataFrame:
+        """One DataFrame per session and path, so its file listing is done once."""
+        key = (id(self.spark), self.path)
+        if key not in self._frames:
+            self._frames[key] = read_ledger(self.spark, self.path)
+        return self._frames[key]
+
+    @property
+    def spark(self):
+        return self.tables.spark
+
+    def ledger(self, kinds: Iterable[str] | None = None, lines: Iterable[str] | None = None,
+               filings: DataFrame | None = None, with_filing_id: bool = False) -> DataFrame:
+        if filings is not None or with_filing_id:
+            return LedgerSource(self.tables).ledger(kinds, lines, filings, with_filing_id)
+        stored = self._stored()
+        if kinds is not None:
+            stored = stored.where(F.col("kind").isin(*kinds))
+        return stored
