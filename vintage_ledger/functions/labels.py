@@ -63,7 +63,8 @@ def money_label_billions(amount, decimals: int = 0, plus_sign: bool = False) ->
         money_label(x / 1000, 1, plus_sign, "B"))
 
 
-def with_currency_labels(ledger: DataFrame, decimals: int = 0, plus_sign: bool = False) -> DataFrame:
+def with_currency_labels(ledger: DataFrame, decimals: int = 0,
+                         plus_sign: bool = False) -> DataFrame:
     """Ledger key plus the money label and the billions form of every amount."""
     return ledger.select(
         "entity_id", "fiscal_year", "quarter", "kind", "name", "fiscal_month",

@@ -16,7 +16,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .model import (BALANCE_SHEET, CONSOLIDATED_CASH, DEFAULT_AS_OF, DEFAULT_YEAR_END_AS_OF,
-                    FLOW_KINDS, FUND_BALANCE, GENERAL_FUND, LINE_CODE, MAIN_FUNDS, REVENUE, SPENDING,
+                    FLOW_KINDS, FUND_BALANCE, GENERAL_FUND, LINE_CODE, MAIN_FUNDS, REVENUE,
+                    SPENDING,
                     TOTAL_DISBURSEMENTS, TOTAL_RECEIPTS, TRAN, as_of as to_as_of)
 from .functions.calendar import with_actual_flags, with_fiscal_calendar, with_month_end
 from .functions.labels import vintage_labels as _vintage_labels, with_currency_labels

@@ -18,16 +18,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..functions.columns import C
 from ..model import FUND_BALANCE, GENERAL_FUND
 
 def year_end_cash(ledger: DataFrame, last_year: int | None = None) -> DataFrame:
-    """June General Fund balance of every final (Q4) report: entity_id, fiscal_year, cash_balance."""
-    cond = ((F.col("kind") == FUND_BALANCE) & (F.col("name") == GENERAL_FUND)
-            & (F.col("quarter") == 4) & (F.col("fiscal_month") == 12))
+    """June General Fund balance of every final (Q4) report.
+
+    Columns: entity_id, fiscal_year, cash_balance.
+    """
+    cond = ((C.kind == FUND_BALANCE) & (C.name == GENERAL_FUND)
+            & (C.quarter == 4) & (C.fiscal_month == 12))
     if last_year is not None:
-        cond = cond & (F.col("fiscal_year") <= last_year)
+        cond = cond & (C.fiscal_year <= last_year)
     return ledger.where(cond).select("entity_id", "fiscal_year",
-                                     F.col("amount").alias("cash_balance"))
+                                     C.amount.alias("cash_balance"))
 
 def _band(cash: Column, n: Column, slope: Column, intercept: Column, mean_x: Column,
           sxx: Column, syy: Column, k: float) -> tuple[Column, Column, Column]:
@@ -63,12 +67,12 @@ def cash_to_accrual_band(ledger: DataFrame, accruals: DataFrame, year: int,
     pairs = (cash.join(accruals.select("entity_id", "fiscal_year", "accrual_balance"),
                        ["entity_id", "fiscal_year"], "left")
              .withColumn("accrual_balance",
-                         F.when(F.col("fiscal_year") < year, F.col("accrual_balance"))))
-    in_fit = F.col("fiscal_year") < year
-    x = F.when(in_fit, F.col("cash_balance"))
-    y = F.when(in_fit, F.col("accrual_balance"))
+                         F.when(C.fiscal_year < year, C.accrual_balance)))
+    in_fit = C.fiscal_year < year
+    x = F.when(in_fit, C.cash_balance)
+    y = F.when(in_fit, C.accrual_balance)
     t = _fit_terms(x, y, Window.partitionBy("entity_id"))
-    est, lo, hi = _band(F.col("cash_balance"), t["n"], t["slope"], t["intercept"],
+    est, lo, hi = _band(C.cash_balance, t["n"], t["slope"], t["intercept"],
                         t["mean_x"], t["sxx"], t["syy"], k)
     return pairs.select("entity_id", "fiscal_year", "cash_balance", "accrual_balance",
                         est.alias("estimate"), lo.alias("lower_bound"), hi.alias("upper_bound"))
@@ -86,10 +90,10 @@ def cash_to_accrual_band_all_years(ledger: DataFrame, accruals: DataFrame,
                       ["entity_id", "fiscal_year"], "left")
     earlier = (Window.partitionBy("entity_id").orderBy("fiscal_year")
                .rangeBetween(Window.unboundedPreceding, -1))
-    t = _fit_terms(F.col("cash_balance"), F.col("accrual_balance"), earlier)
-    est, lo, hi = _band(F.col("cash_balance"), F.coalesce(t["n"], F.lit(0)), t["slope"],
+    t = _fit_terms(C.cash_balance, C.accrual_balance, earlier)
+    est, lo, hi = _band(C.cash_balance, F.coalesce(t["n"], F.lit(0)), t["slope"],
                         t["intercept"], t["mean_x"], t["sxx"], t["syy"], k)
-    audited = F.col("accrual_balance")
+    audited = C.accrual_balance
     inside = F.when(lo.isNotNull() & hi.isNotNull() & audited.isNotNull(),
                     (lo <= audited) & (audited <= hi))
     return pairs.select("entity_id", "fiscal_year", "cash_balance",
@@ -102,16 +106,16 @@ def fund_balance_revisions(band: DataFrame, year: int) -> DataFrame:
 
     ``band`` is ``cash_to_accrual_band`` at ``year``.
     """
-    complete = F.col("cash_balance").isNotNull() & F.col("accrual_balance").isNotNull()
-    this, last = F.col("fiscal_year") == year, F.col("fiscal_year") == year - 1
+    complete = C.cash_balance.isNotNull() & C.accrual_balance.isNotNull()
+    this, last = C.fiscal_year == year, C.fiscal_year == year - 1
     return (band.groupBy("entity_id")
-            .agg(F.min(F.when(complete, F.col("fiscal_year"))).alias("first_year"),
-                 F.max(F.when(complete, F.col("fiscal_year"))).alias("last_year"),
-                 F.max(F.when(this, F.col("cash_balance"))).alias("cash_balance"),
-                 F.max(F.when(this, F.col("lower_bound"))).alias("lower_bound"),
-                 F.max(F.when(this, F.col("upper_bound"))).alias("upper_bound"),
-                 F.max(F.when(last, F.col("cash_balance"))).alias("prior_cash_balance"),
-                 F.max(F.when(last, F.col("accrual_balance"))).alias("prior_accrual_balance"),
+            .agg(F.min(F.when(complete, C.fiscal_year)).alias("first_year"),
+                 F.max(F.when(complete, C.fiscal_year)).alias("last_year"),
+                 F.max(F.when(this, C.cash_balance)).alias("cash_balance"),
+                 F.max(F.when(this, C.lower_bound)).alias("lower_bound"),
+                 F.max(F.when(this, C.upper_bound)).alias("upper_bound"),
+                 F.max(F.when(last, C.cash_balance)).alias("prior_cash_balance"),
+                 F.max(F.when(last, C.accrual_balance)).alias("prior_accrual_balance"),
                  F.count(F.when(this, 1)).alias("this_year_rows"))
-            .where(F.col("this_year_rows") > 0)
+            .where(C.this_year_rows > 0)
             .drop("this_year_rows"))

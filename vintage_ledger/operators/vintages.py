@@ -18,18 +18,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ..functions.columns import C
 from ..model import (BALANCE_SHEET, FLOW_KINDS, FUND_BALANCE, FUND_COLUMNS, STOCK_KINDS, TRAN,
                      AsOf, as_of as to_as_of)
 
 
 
 def vintage_is(v: AsOf) -> Column:
-    return (F.col("fiscal_year") == v.year) & (F.col("quarter") == v.quarter)
+    return (C.fiscal_year == v.year) & (C.quarter == v.quarter)
 
 
 def not_after(v: AsOf) -> Column:
     """Vintages published no later than ``v``."""
-    return (F.col("fiscal_year") < v.year) | ((F.col("fiscal_year") == v.year) & (F.col("quarter") <= v.quarter))
+    return (C.fiscal_year < v.year) | ((C.fiscal_year == v.year) & (C.quarter <= v.quarter))
 
 
 def sum_or_zero(value: Column) -> Column:
@@ -46,9 +47,9 @@ def compare_vintages(ledger: DataFrame, current: AsOf, prior: AsOf) -> DataFrame
     is_current = vintage_is(current)
     both = ledger.where(is_current | vintage_is(prior))
     return (both.groupBy("entity_id", "kind", "name", "fiscal_month")
-            .agg(F.max(F.when(is_current, F.col("amount"))).alias("current_amount"),
-                 F.max(F.when(~is_current, F.col("amount"))).alias("prior_amount"))
-            .withColumn("change", F.col("current_amount") - F.col("prior_amount")))
+            .agg(F.max(F.when(is_current, C.amount)).alias("current_amount"),
+                 F.max(F.when(~is_current, C.amount)).alias("prior_amount"))
+            .withColumn("change", C.current_amount - C.prior_amount))
 
 
 def compare_to_last_quarter(ledger: DataFrame, as_of) -> DataFrame:
@@ -65,7 +66,7 @@ def compare_to_last_year(ledger: DataFrame, as_of) -> DataFrame:
 
 def annual_vintages(v: AsOf) -> Column:
     """Final reports of the years before ``v.year`` and the as-of report itself."""
-    return ((F.col("fiscal_year") < v.year) & (F.col("quarter") == 4)) | vintage_is(v)
+    return ((C.fiscal_year < v.year) & (C.quarter == 4)) | vintage_is(v)
 
 
 def annual_general_fund_totals(ledger: DataFrame, as_of) -> DataFrame:
@@ -76,13 +77,13 @@ def annual_general_fund_totals(ledger: DataFrame, as_of) -> DataFrame:
     the others.  Columns: entity_id, fiscal_year, kind, name, total.
     """
     v = to_as_of(as_of)
-    return (ledger.where(F.col("kind").isin(*FLOW_KINDS) & annual_vintages(v))
+    return (ledger.where(C.kind.isin(*FLOW_KINDS) & annual_vintages(v))
             .groupBy("entity_id", "fiscal_year", "kind", "name")
-            .agg(sum_or_zero(F.col("amount")).alias("total")))
+            .agg(sum_or_zero(C.amount).alias("total")))
 
 
 def _fund_values(month: int) -> list[Column]:
-    return [F.max(F.when((F.col("name") == fund) & (F.col("fiscal_month") == month), F.col("amount"))).alias(column)
+    return [F.max(F.when((C.name == fund) & (C.fiscal_month == month), C.amount)).alias(column)
             for fund, column in FUND_COLUMNS.items()]
 
 
@@ -93,7 +94,8 @@ def historical_balance_by_quarter(ledger: DataFrame, as_of) -> DataFrame:
     the year end).  Columns: entity_id, fiscal_year and one per main fund.
     """
     v = to_as_of(as_of)
-    return (ledger.where((F.col("kind") == FUND_BALANCE) & (F.col("quarter") == v.quarter) & (F.col("fiscal_year") <= v.year))
+    rows = C.kind == FUND_BALANCE
+    return (ledger.where(rows & (C.quarter == v.quarter) & (C.fiscal_year <= v.year))
             .groupBy("entity_id", "fiscal_year")
             .agg(*_fund_values(v.last_actual_month)))
 
@@ -107,17 +109,17 @@ def balances_excluding_tran(ledger: DataFrame, as_of) -> DataFrame:
     """
     v = to_as_of(as_of)
     eoq = v.last_actual_month
-    is_tran = (F.col("kind") == BALANCE_SHEET) & (F.col("name") == TRAN)
-    rows = ledger.where((F.col("quarter") == v.quarter) & (F.col("fiscal_year") <= v.year)
-                        & ((F.col("kind") == FUND_BALANCE) | (is_tran & (F.col("fiscal_month") <= eoq))))
-    held = sum_or_zero(F.when(is_tran, F.coalesce(F.col("amount"), F.lit(0.0))))
+    is_tran = (C.kind == BALANCE_SHEET) & (C.name == TRAN)
+    rows = ledger.where((C.quarter == v.quarter) & (C.fiscal_year <= v.year)
+                        & ((C.kind == FUND_BALANCE) | (is_tran & (C.fiscal_month <= eoq))))
+    held = sum_or_zero(F.when(is_tran, F.coalesce(C.amount, F.lit(0.0))))
     return (rows.groupBy("entity_id", "fiscal_year")
             .agg(*_fund_values(eoq), held.alias("tran_held"),
-                 F.count(F.when(F.col("kind") == FUND_BALANCE, 1)).alias("fund_rows"))
-            .where(F.col("fund_rows") > 0)
+                 F.count(F.when(C.kind == FUND_BALANCE, 1)).alias("fund_rows"))
+            .where(C.fund_rows > 0)
             .select("entity_id", "fiscal_year", *FUND_COLUMNS.values(),
-                    (F.col("general_fund") - F.col("tran_held")).alias("general_fund_no_tran"),
-                    (F.col("consolidated_cash") - F.col("tran_held"))
+                    (C.general_fund - C.tran_held).alias("general_fund_no_tran"),
+                    (C.consolidated_cash - C.tran_held)
                     .alias("consolidated_cash_no_tran")))
 
 
@@ -128,8 +130,8 @@ def annual_value(kind: str, rows: Column) -> Column:
     the sum of the non-NULL monthly amounts, 0 when all are NULL.
     """
     if kind in STOCK_KINDS:
-        return F.max(F.when(rows & (F.col("fiscal_month") == 12), F.col("amount")))
-    return sum_or_zero(F.when(rows, F.col("amount")))
+        return F.max(F.when(rows & (C.fiscal_month == 12), C.amount))
+    return sum_or_zero(F.when(rows, C.amount))
 
 
 def annual_projection_accuracy(ledger: DataFrame, as_of, kind: str = FUND_BALANCE) -> DataFrame:
@@ -140,17 +142,17 @@ def annual_projection_accuracy(ledger: DataFrame, as_of, kind: str = FUND_BALANC
     Columns: entity_id, fiscal_year, name, projected, actual, error.
     """
     v = to_as_of(as_of)
-    years = (F.col("fiscal_year") < v.year) | ((F.col("fiscal_year") == v.year) & F.lit(v.quarter == 4))
-    is_q, is_final = F.col("quarter") == v.quarter, F.col("quarter") == 4
-    rows = ledger.where((F.col("kind") == kind) & years & F.col("quarter").isin(v.quarter, 4))
+    years = (C.fiscal_year < v.year) | ((C.fiscal_year == v.year) & F.lit(v.quarter == 4))
+    is_q, is_final = C.quarter == v.quarter, C.quarter == 4
+    rows = ledger.where((C.kind == kind) & years & C.quarter.isin(v.quarter, 4))
     return (rows.groupBy("entity_id", "fiscal_year", "name")
             .agg(annual_value(kind, is_q).alias("projected"),
                  annual_value(kind, is_final).alias("actual"),
                  F.count(F.when(is_q, 1)).alias("q_rows"),
                  F.count(F.when(is_final, 1)).alias("final_rows"))
-            .where((F.col("q_rows") > 0) & (F.col("final_rows") > 0))
+            .where((C.q_rows > 0) & (C.final_rows > 0))
             .select("entity_id", "fiscal_year", "name", "projected", "actual",
-                    (F.col("actual") - F.col("projected")).alias("error")))
+                    (C.actual - C.projected).alias("error")))
 
 
 def actual_vs_projected_changes(ledger: DataFrame, as_of) -> DataFrame:
@@ -166,27 +168,29 @@ def actual_vs_projected_changes(ledger: DataFrame, as_of) -> DataFrame:
     forms all three totals.
     """
     v = to_as_of(as_of)
-    rows = ledger.where(F.col("kind").isin(*FLOW_KINDS) & F.col("quarter").isin(v.quarter, 4) & (F.col("fiscal_year") <= v.year)
+    rows = ledger.where(C.kind.isin(*FLOW_KINDS) & C.quarter.isin(v.quarter, 4)
+                        & (C.fiscal_year <= v.year)
                         & not_after(v))
     roles = F.array_compact(F.array(
-        F.when(F.col("quarter") == v.quarter, F.struct(F.col("fiscal_year").alias("year"), F.lit("projected").alias("role"))),
-        F.when(F.col("quarter") == 4, F.struct(F.col("fiscal_year").alias("year"), F.lit("final").alias("role"))),
-        F.when((F.col("quarter") == 4) & (F.col("fiscal_year") < v.year),
-               F.struct((F.col("fiscal_year") + 1).alias("year"), F.lit("base").alias("role")))))
+        F.when(C.quarter == v.quarter,
+               F.struct(C.fiscal_year.alias("year"), F.lit("projected").alias("role"))),
+        F.when(C.quarter == 4, F.struct(C.fiscal_year.alias("year"), F.lit("final").alias("role"))),
+        F.when((C.quarter == 4) & (C.fiscal_year < v.year),
+               F.struct((C.fiscal_year + 1).alias("year"), F.lit("base").alias("role")))))
     fanned = rows.select("entity_id", "kind", "name", "amount",
                          F.explode(roles).alias("r"))
     role = F.col("r.role")
 
     def total(name):
-        return sum_or_zero(F.when(role == name, F.col("amount"))), F.count(F.when(role == name, 1))
+        return sum_or_zero(F.when(role == name, C.amount)), F.count(F.when(role == name, 1))
 
     (proj, n_proj), (final, n_final), (base, n_base) = map(total, ("projected", "final", "base"))
     return (fanned.groupBy("entity_id", "kind", "name", F.col("r.year").alias("fiscal_year"))
             .agg(proj.alias("t_projected"), n_proj.alias("n_projected"),
                  final.alias("t_final"), n_final.alias("n_final"),
                  base.alias("t_base"), n_base.alias("n_base"))
-            .where((F.col("n_projected") > 0) & (F.col("n_base") > 0))
+            .where((C.n_projected > 0) & (C.n_base > 0))
             .select("entity_id", "fiscal_year", "kind", "name",
-                    (F.col("t_projected") - F.col("t_base")).alias("projected_change"),
-                    F.when(F.col("n_final") > 0, F.col("t_final") - F.col("t_base"))
+                    (C.t_projected - C.t_base).alias("projected_change"),
+                    F.when(C.n_final > 0, C.t_final - C.t_base)
                     .alias("actual_change")))

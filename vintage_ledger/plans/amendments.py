@@ -29,7 +29,8 @@ def previous_filings(filings: DataFrame) -> DataFrame:
     """
     order = Window.partitionBy(*VINTAGE).orderBy("submitted_at", "filing_id")
     return (filing_keys(filings)
-            .select("filing_id", *VINTAGE, F.lag("filing_id").over(order).alias("previous_filing_id"))
+            .select("filing_id", *VINTAGE,
+                    F.lag("filing_id").over(order).alias("previous_filing_id"))
             .where(F.col("previous_filing_id").isNotNull()))
 
 

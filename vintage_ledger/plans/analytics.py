@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.calendar import month_end
+from ..functions.columns import C
 from ..model import (BALANCE_SHEET, FLOW_KINDS, FUND_BALANCE, GENERAL_FUND, REVENUE, SPENDING,
                      TOTAL_DISBURSEMENTS, TOTAL_RECEIPTS, TRAN, as_of as to_as_of)
 from ..operators import vintages as V
@@ -34,15 +35,15 @@ def total_line_reconciliation(ledger: DataFrame, tolerance: float = 0.0005) -> D
     The comparison rounds the difference to 9 decimals so that float noise
     from summation order never decides a borderline month.
     """
-    is_total = F.col("name") == total_name_of(F.col("kind"))
-    g = (ledger.where(F.col("kind").isin(*FLOW_KINDS))
+    is_total = C.name == total_name_of(C.kind)
+    g = (ledger.where(C.kind.isin(*FLOW_KINDS))
          .groupBy("entity_id", "fiscal_year", "quarter", "kind", "fiscal_month")
-         .agg(F.max(F.when(is_total, F.col("amount"))).alias("total"),
-              V.sum_or_zero(F.when(~is_total, F.col("amount"))).alias("line_sum")))
-    diff = F.col("total") - F.col("line_sum")
+         .agg(F.max(F.when(is_total, C.amount)).alias("total"),
+              V.sum_or_zero(F.when(~is_total, C.amount)).alias("line_sum")))
+    diff = C.total - C.line_sum
     return (g.withColumn("difference", diff)
-            .where(F.col("difference").isNull()
-                   | (F.abs(F.round(F.col("difference"), 9)) > tolerance))
+            .where(C.difference.isNull()
+                   | (F.abs(F.round(C.difference, 9)) > tolerance))
             .select("entity_id", "fiscal_year", "quarter", "kind", "fiscal_month",
                     "total", "line_sum", "difference"))
 
@@ -52,7 +53,7 @@ def total_line_reconciliation(ledger: DataFrame, tolerance: float = 0.0005) -> D
 def year_to_date_cash(ledger: DataFrame, as_of) -> DataFrame:
     """Year-to-date total receipts and disbursements against last year's final figures."""
     v = to_as_of(as_of)
-    rows = ledger.where(F.col("kind").isin(*FLOW_KINDS) & F.col("name").isin(*TOTAL_NAMES))
+    rows = ledger.where(C.kind.isin(*FLOW_KINDS) & C.name.isin(*TOTAL_NAMES))
     cmp = V.compare_to_last_year(rows, v)
     to_date = (Window.partitionBy("entity_id", "name").orderBy("fiscal_month")
                .rangeBetween(Window.unboundedPreceding, 0))
@@ -61,8 +62,8 @@ def year_to_date_cash(ledger: DataFrame, as_of) -> DataFrame:
     return (cmp.select("entity_id", "name", "fiscal_month",
                        current.alias("ytd_current"), prior.alias("ytd_prior"))
             .select("entity_id", "name", "fiscal_month", "ytd_current", "ytd_prior",
-                    (F.col("ytd_current") - F.col("ytd_prior")).alias("ytd_change"),
-                    (F.col("fiscal_month") <= v.last_actual_month).alias("is_actual")))
+                    (C.ytd_current - C.ytd_prior).alias("ytd_change"),
+                    (C.fiscal_month <= v.last_actual_month).alias("is_actual")))
 
 
 def monthly_seasonality_profile(ledger: DataFrame) -> DataFrame:
@@ -70,15 +71,15 @@ def monthly_seasonality_profile(ledger: DataFrame) -> DataFrame:
 
     A year counts when all twelve months are known and their sum is nonzero.
     """
-    rows = ledger.where((F.col("quarter") == 4) & F.col("kind").isin(*FLOW_KINDS) & F.col("name").isin(*TOTAL_NAMES))
+    rows = ledger.where((C.quarter == 4) & C.kind.isin(*FLOW_KINDS) & C.name.isin(*TOTAL_NAMES))
     year = Window.partitionBy("entity_id", "name", "fiscal_year")
     shares = (rows.select("entity_id", "name", "fiscal_year", "fiscal_month", "amount",
-                          F.sum(F.col("amount")).over(year).alias("year_total"),
-                          F.count(F.col("amount")).over(year).alias("known_months"))
-              .where((F.col("known_months") == 12) & (F.col("year_total") != 0)))
+                          F.sum(C.amount).over(year).alias("year_total"),
+                          F.count(C.amount).over(year).alias("known_months"))
+              .where((C.known_months == 12) & (C.year_total != 0)))
     return (shares.groupBy("entity_id", "name", "fiscal_month")
             .agg(F.count(F.lit(1)).alias("years_used"),
-                 F.avg(F.col("amount") / F.col("year_total")).alias("avg_share")))
+                 F.avg(C.amount / C.year_total).alias("avg_share")))
 
 
 # Revisions across a year's reports -------------------------------------------
@@ -87,8 +88,8 @@ def _quarter_totals(ledger: DataFrame, keys) -> DataFrame:
     """Twelve-month totals of each of a year's four reports, with presence flags."""
     aggs = []
     for q in (1, 2, 3, 4):
-        aggs.append(V.sum_or_zero(F.when(F.col("quarter") == q, F.col("amount"))).alias(f"t{q}"))
-        aggs.append(F.count(F.when(F.col("quarter") == q, 1)).alias(f"n{q}"))
+        aggs.append(V.sum_or_zero(F.when(C.quarter == q, C.amount)).alias(f"t{q}"))
+        aggs.append(F.count(F.when(C.quarter == q, 1)).alias(f"n{q}"))
     return ledger.groupBy(*keys).agg(*aggs)
 
 
@@ -99,7 +100,7 @@ def revision_size_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataFra
     partially on every partition, so the six groups never gather their values
     in one place.  ``accuracy`` 10000 bounds the rank error at 0.01% of the count.
     """
-    rows = ledger.where(F.col("kind").isin(*FLOW_KINDS) & F.col("name").isin(*TOTAL_NAMES))
+    rows = ledger.where(C.kind.isin(*FLOW_KINDS) & C.name.isin(*TOTAL_NAMES))
     t = _quarter_totals(rows, ["entity_id", "name", "fiscal_year"])
     steps = F.array(*[
         F.when((F.col(f"n{q}") > 0) & (F.col(f"n{q - 1}") > 0) & (F.col(f"t{q - 1}") != 0),
@@ -111,31 +112,32 @@ def revision_size_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataFra
     pct = F.percentile_approx("s.value", [0.1, 0.5, 0.9], accuracy)
     return (values.groupBy("name", F.col("s.quarter").alias("quarter"))
             .agg(F.count(F.lit(1)).alias("value_count"), pct.alias("p"))
-            .select("name", "quarter", "value_count", F.col("p")[0].alias("p10"),
-                    F.col("p")[1].alias("p50"), F.col("p")[2].alias("p90")))
+            .select("name", "quarter", "value_count", C.p[0].alias("p10"),
+                    C.p[1].alias("p50"), C.p[2].alias("p90")))
 
 
 def revision_path(ledger: DataFrame) -> DataFrame:
     """How each month's value of every line moved through its fiscal year's four reports."""
     g = (ledger.groupBy("entity_id", "fiscal_year", "kind", "name", "fiscal_month")
-         .agg(*[F.max(F.when(F.col("quarter") == q, F.col("amount"))).alias(f"q{q}_amount") for q in (1, 2, 3, 4)]))
-    first = F.coalesce(F.col("q1_amount"), F.col("q2_amount"), F.col("q3_amount"))
+         .agg(*[F.max(F.when(C.quarter == q, C.amount)).alias(f"q{q}_amount")
+                for q in (1, 2, 3, 4)]))
+    first = F.coalesce(C.q1_amount, C.q2_amount, C.q3_amount)
     return g.select("entity_id", "fiscal_year", "kind", "name", "fiscal_month",
                     "q1_amount", "q2_amount", "q3_amount", "q4_amount",
-                    F.floor((F.col("fiscal_month") + 2) / 3).cast("int").alias("is_actual_since"),
-                    (F.col("q4_amount") - first).alias("final_minus_first"))
+                    F.floor((C.fiscal_month + 2) / 3).cast("int").alias("is_actual_since"),
+                    (C.q4_amount - first).alias("final_minus_first"))
 
 
 def revision_telescoping(ledger: DataFrame) -> DataFrame:
     """Annual totals of each revenue and spending line in its year's four reports."""
-    t = _quarter_totals(ledger.where(F.col("kind").isin(*FLOW_KINDS)),
+    t = _quarter_totals(ledger.where(C.kind.isin(*FLOW_KINDS)),
                         ["entity_id", "fiscal_year", "kind", "name"])
-    all_four = (F.col("n1") > 0) & (F.col("n2") > 0) & (F.col("n3") > 0) & (F.col("n4") > 0)
+    all_four = (C.n1 > 0) & (C.n2 > 0) & (C.n3 > 0) & (C.n4 > 0)
     return t.where(all_four).select(
         "entity_id", "fiscal_year", "kind", "name",
-        F.col("t1").alias("q1_total"), F.col("t2").alias("q2_total"),
-        F.col("t3").alias("q3_total"), F.col("t4").alias("q4_total"),
-        (F.col("t4") - F.col("t1")).alias("total_revision"))
+        C.t1.alias("q1_total"), C.t2.alias("q2_total"),
+        C.t3.alias("q3_total"), C.t4.alias("q4_total"),
+        (C.t4 - C.t1).alias("total_revision"))
 
 
 def quarter_revisions_all_vintages(ledger: DataFrame, filings: DataFrame) -> DataFrame:
@@ -147,47 +149,49 @@ def quarter_revisions_all_vintages(ledger: DataFrame, filings: DataFrame) -> Dat
     have at least one filing; their number is bounded by four per fiscal year,
     so that list is broadcast.
     """
-    next_year = F.when(F.col("quarter") == 4, F.col("fiscal_year") + 1).otherwise(F.col("fiscal_year"))
-    next_quarter = F.when(F.col("quarter") == 4, F.lit(1)).otherwise(F.col("quarter") + 1)
-    roles = F.array(F.struct(F.col("fiscal_year").alias("y"), F.col("quarter").alias("q"), F.lit(True).alias("cur")),
+    next_year = F.when(C.quarter == 4, C.fiscal_year + 1).otherwise(C.fiscal_year)
+    next_quarter = F.when(C.quarter == 4, F.lit(1)).otherwise(C.quarter + 1)
+    roles = F.array(F.struct(C.fiscal_year.alias("y"), C.quarter.alias("q"),
+                             F.lit(True).alias("cur")),
                     F.struct(next_year.alias("y"), next_quarter.alias("q"),
                              F.lit(False).alias("cur")))
     fanned = ledger.select("entity_id", "kind", "name", "fiscal_month", "amount",
                            F.explode(roles).alias("r"))
-    reports = F.broadcast(filings.select(F.col("fiscal_year").alias("y"),
-                                         F.col("quarter").alias("q")).distinct())
+    reports = F.broadcast(filings.select(C.fiscal_year.alias("y"),
+                                         C.quarter.alias("q")).distinct())
     cur = F.col("r.cur")
     g = (fanned.select("entity_id", "kind", "name", "fiscal_month", "amount",
                        F.col("r.y").alias("y"), F.col("r.q").alias("q"), cur.alias("cur"))
          .join(reports, ["y", "q"], "left_semi")
          .groupBy("y", "q", "entity_id", "kind", "name", "fiscal_month")
-         .agg(F.max(F.when(F.col("cur"), F.col("amount"))).alias("current_amount"),
-              F.max(F.when(~F.col("cur"), F.col("amount"))).alias("prior_amount")))
-    return g.select(F.col("y").alias("fiscal_year"), F.col("q").alias("quarter"),
+         .agg(F.max(F.when(C.cur, C.amount)).alias("current_amount"),
+              F.max(F.when(~C.cur, C.amount)).alias("prior_amount")))
+    return g.select(C.y.alias("fiscal_year"), C.q.alias("quarter"),
                     "entity_id", "kind", "name", "fiscal_month", "current_amount",
                     "prior_amount",
-                    (F.col("current_amount") - F.col("prior_amount")).alias("change"))
+                    (C.current_amount - C.prior_amount).alias("change"))
 
 
 def projection_error_by_horizon(ledger: DataFrame) -> DataFrame:
     """Accuracy of each entity's Q1-Q3 projections of year-end receipts, disbursements
     and General Fund balance, over all years with both reports."""
-    rows = ledger.where((F.col("kind").isin(*FLOW_KINDS) & F.col("name").isin(*TOTAL_NAMES))
-                        | ((F.col("kind") == FUND_BALANCE) & (F.col("name") == GENERAL_FUND)))
-    is_stock = F.col("name") == GENERAL_FUND
+    rows = ledger.where((C.kind.isin(*FLOW_KINDS) & C.name.isin(*TOTAL_NAMES))
+                        | ((C.kind == FUND_BALANCE) & (C.name == GENERAL_FUND)))
+    is_stock = C.name == GENERAL_FUND
 
     def value(q):
-        flow = F.when(F.count(F.when(F.col("quarter") == q, 1)) > 0, V.sum_or_zero(F.when(F.col("quarter") == q, F.col("amount"))))
-        stock = F.max(F.when((F.col("quarter") == q) & (F.col("fiscal_month") == 12), F.col("amount")))
+        in_q = C.quarter == q
+        flow = F.when(F.count(F.when(in_q, 1)) > 0, V.sum_or_zero(F.when(in_q, C.amount)))
+        stock = F.max(F.when((C.quarter == q) & (C.fiscal_month == 12), C.amount))
         return F.when(F.first(is_stock), stock).otherwise(flow)
 
     per_year = (rows.groupBy("entity_id", "name", "fiscal_year")
                 .agg(*[value(q).alias(f"v{q}") for q in (1, 2, 3, 4)]))
-    errors = F.array(*[F.struct(F.lit(q).alias("h"), (F.col("v4") - F.col(f"v{q}")).alias("e"))
+    errors = F.array(*[F.struct(F.lit(q).alias("h"), (C.v4 - F.col(f"v{q}")).alias("e"))
                        for q in (1, 2, 3)])
     e = per_year.select("entity_id", "name", "v4", F.explode(errors).alias("x")).where(
         F.col("x.e").isNotNull())
-    pct = F.when(F.col("v4") != 0, F.abs(F.col("x.e")) / F.abs(F.col("v4")) * 100)
+    pct = F.when(C.v4 != 0, F.abs(F.col("x.e")) / F.abs(C.v4) * 100)
     return (e.groupBy("entity_id", "name", F.col("x.h").alias("horizon_quarter"))
             .agg(F.count(F.lit(1)).alias("years"), F.avg("x.e").alias("mean_error"),
                  F.avg(pct).alias("mean_abs_pct_error")))
@@ -200,12 +204,12 @@ def largest_revisions(revenue_matrix: DataFrame, spending_matrix: DataFrame,
     The ordering with a limit runs as a per-partition top-k merged once, so no
     task sorts all candidates.  Ranks are numbered over the kept rows only.
     """
-    candidates = (revenue_matrix.where(F.col("name") == TOTAL_RECEIPTS)
+    candidates = (revenue_matrix.where(C.name == TOTAL_RECEIPTS)
                   .select("entity_id", F.lit(REVENUE).alias("kind"), "name", "change_annual")
-                  .unionByName(spending_matrix.where(F.col("name") == TOTAL_DISBURSEMENTS)
+                  .unionByName(spending_matrix.where(C.name == TOTAL_DISBURSEMENTS)
                                .select("entity_id", F.lit(SPENDING).alias("kind"), "name",
                                        "change_annual")))
-    order = [F.abs(F.col("change_annual")).desc(), F.col("entity_id").asc(), F.col("name").asc()]
+    order = [F.abs(C.change_annual).desc(), C.entity_id.asc(), C.name.asc()]
     kept = candidates.orderBy(*order).limit(top)
     return kept.select(F.row_number().over(Window.orderBy(*order)).alias("revision_rank"),
                        "entity_id", "kind", "name", "change_annual")
@@ -221,19 +225,19 @@ def peer_growth_rank(totals: DataFrame, types: DataFrame, as_of) -> DataFrame:
     type.
     """
     v = to_as_of(as_of)
-    t = totals.where((F.col("name") == TOTAL_RECEIPTS) & F.col("fiscal_year").isin(v.year, v.year - 1))
+    t = totals.where((C.name == TOTAL_RECEIPTS) & C.fiscal_year.isin(v.year, v.year - 1))
     g = (t.groupBy("entity_id")
-         .agg(F.max(F.when(F.col("fiscal_year") == v.year, F.col("total"))).alias("this_year"),
-              F.max(F.when(F.col("fiscal_year") == v.year - 1, F.col("total"))).alias("last_year"))
-         .where(F.col("this_year").isNotNull() & F.col("last_year").isNotNull()
-                & (F.col("last_year") != 0))
-         .select("entity_id", ((F.col("this_year") - F.col("last_year")) / F.col("last_year")
+         .agg(F.max(F.when(C.fiscal_year == v.year, C.total)).alias("this_year"),
+              F.max(F.when(C.fiscal_year == v.year - 1, C.total)).alias("last_year"))
+         .where(C.this_year.isNotNull() & C.last_year.isNotNull()
+                & (C.last_year != 0))
+         .select("entity_id", ((C.this_year - C.last_year) / C.last_year
                                * 100).alias("growth_pct")))
     peers = Window.partitionBy("entity_type")
     return (g.join(types.select("entity_id", "entity_type"), "entity_id")
             .select("entity_id", "entity_type", "growth_pct",
                     F.count(F.lit(1)).over(peers).alias("peer_count"),
-                    F.rank().over(peers.orderBy(F.col("growth_pct").desc())).alias("growth_rank"),
+                    F.rank().over(peers.orderBy(C.growth_pct.desc())).alias("growth_rank"),
                     F.percent_rank().over(peers.orderBy("growth_pct")).alias("pct_rank")))
 
 
@@ -245,12 +249,12 @@ def group_cash_rollup(vintage_entities: DataFrame, totals: DataFrame, balances:
     adds the per-type subtotals and the grand total in the same aggregation.
     """
     v = to_as_of(as_of)
-    flows = (totals.where((F.col("fiscal_year") == v.year) & F.col("name").isin(*TOTAL_NAMES))
+    flows = (totals.where((C.fiscal_year == v.year) & C.name.isin(*TOTAL_NAMES))
              .groupBy("entity_id")
-             .agg(F.max(F.when(F.col("name") == TOTAL_RECEIPTS, F.col("total"))).alias("revenue"),
-                  F.max(F.when(F.col("name") == TOTAL_DISBURSEMENTS, F.col("total")))
+             .agg(F.max(F.when(C.name == TOTAL_RECEIPTS, C.total)).alias("revenue"),
+                  F.max(F.when(C.name == TOTAL_DISBURSEMENTS, C.total))
                   .alias("expenditures")))
-    gf = balances.where(F.col("fiscal_year") == v.year).select("entity_id", "general_fund")
+    gf = balances.where(C.fiscal_year == v.year).select("entity_id", "general_fund")
     per_entity = (vintage_entities.select("entity_id").distinct()
                   .join(types, "entity_id")
                   .join(flows, "entity_id", "left").join(gf, "entity_id", "left"))
@@ -261,8 +265,8 @@ def group_cash_rollup(vintage_entities: DataFrame, totals: DataFrame, balances:
                  F.grouping("entity_type").alias("g_type"),
                  F.grouping("region_code").alias("g_region"))
             .select("entity_type", "region_code",
-                    ((F.col("g_type") == 0) & (F.col("g_region") == 1)).alias("is_subtotal"),
-                    (F.col("g_type") == 1).alias("is_total"),
+                    ((C.g_type == 0) & (C.g_region == 1)).alias("is_subtotal"),
+                    (C.g_type == 1).alias("is_total"),
                     "entity_count", "revenue", "expenditures", "general_fund"))
 
 
@@ -274,40 +278,40 @@ def tran_unrepaid(ledger: DataFrame) -> DataFrame:
     Outstanding is compared with 0 after rounding to 6 decimals, so that a
     loan repaid in several parts is not reported because of float noise.
     """
-    rows = ledger.where((F.col("quarter") == 4) & (F.col("kind") == BALANCE_SHEET) & (F.col("name") == TRAN))
+    rows = ledger.where((C.quarter == 4) & (C.kind == BALANCE_SHEET) & (C.name == TRAN))
     g = (rows.groupBy("entity_id", "fiscal_year")
-         .agg(V.sum_or_zero(F.when(F.col("amount") > 0, F.col("amount"))).alias("borrowed"),
-              (-V.sum_or_zero(F.when(F.col("amount") < 0, F.col("amount")))).alias("repaid")))
-    out = F.col("borrowed") - F.col("repaid")
+         .agg(V.sum_or_zero(F.when(C.amount > 0, C.amount)).alias("borrowed"),
+              (-V.sum_or_zero(F.when(C.amount < 0, C.amount))).alias("repaid")))
+    out = C.borrowed - C.repaid
     return (g.withColumn("outstanding", out)
-            .where(F.round(F.col("outstanding"), 6) != 0))
+            .where(F.round(C.outstanding, 6) != 0))
 
 
 def cash_low_point(ledger: DataFrame, as_of) -> DataFrame:
     """Each report's lowest monthly General Fund balance, with and without borrowing held."""
     v = to_as_of(as_of)
-    rows = ledger.where(V.vintage_is(v) & (((F.col("kind") == FUND_BALANCE) & (F.col("name") == GENERAL_FUND))
-                                           | ((F.col("kind") == BALANCE_SHEET) & (F.col("name") == TRAN))))
-    is_gf = F.col("name") == GENERAL_FUND
+    rows = ledger.where(V.vintage_is(v) & (((C.kind == FUND_BALANCE) & (C.name == GENERAL_FUND))
+                                           | ((C.kind == BALANCE_SHEET) & (C.name == TRAN))))
+    is_gf = C.name == GENERAL_FUND
     months = (rows.groupBy("entity_id", "fiscal_month")
-              .agg(F.max(F.when(is_gf, F.col("amount"))).alias("gf"),
+              .agg(F.max(F.when(is_gf, C.amount)).alias("gf"),
                    F.count(F.when(is_gf, 1)).alias("gf_rows"),
-                   V.sum_or_zero(F.when(~is_gf, F.col("amount"))).alias("tran")))
+                   V.sum_or_zero(F.when(~is_gf, C.amount)).alias("tran")))
     to_date = (Window.partitionBy("entity_id").orderBy("fiscal_month")
                .rangeBetween(Window.unboundedPreceding, 0))
     m = months.select("entity_id", "fiscal_month", "gf", "gf_rows",
-                      (F.col("gf") - F.sum("tran").over(to_date)).alias("no_tran"))
-    low_nt = F.min(F.when(F.col("gf").isNotNull(), F.struct(F.col("no_tran"), F.col("fiscal_month")))).alias("low_nt")
-    return (m.where(F.col("gf_rows") > 0)
+                      (C.gf - F.sum("tran").over(to_date)).alias("no_tran"))
+    low_nt = F.min(F.when(C.gf.isNotNull(), F.struct(C.no_tran, C.fiscal_month))).alias("low_nt")
+    return (m.where(C.gf_rows > 0)
             .groupBy("entity_id")
-            .agg(F.min(F.when(F.col("gf").isNotNull(), F.struct(F.col("gf"), F.col("fiscal_month")))).alias("low"),
-                 low_nt, F.count(F.when(F.col("no_tran") < 0, 1)).alias("neg"))
-            .where(F.col("low").isNotNull())
+            .agg(F.min(F.when(C.gf.isNotNull(), F.struct(C.gf, C.fiscal_month))).alias("low"),
+                 low_nt, F.count(F.when(C.no_tran < 0, 1)).alias("neg"))
+            .where(C.low.isNotNull())
             .select("entity_id", F.col("low.gf").alias("low_balance"),
                     F.col("low.fiscal_month").alias("low_month"),
                     F.col("low_nt.no_tran").alias("low_balance_no_tran"),
                     F.col("low_nt.fiscal_month").alias("low_month_no_tran"),
-                    F.col("neg").alias("months_negative_no_tran")))
+                    C.neg.alias("months_negative_no_tran")))
 
 
 # Filings ------------------------------------------------------------------------
@@ -321,11 +325,11 @@ def filing_timeliness(filings: DataFrame) -> DataFrame:
     f = filings.select("filing_id", *VINTAGE, "submitted_at").dropDuplicates()
     vintage = Window.partitionBy(*VINTAGE)
     order = vintage.orderBy("submitted_at", "filing_id")
-    qend = month_end("fiscal_year", F.col("quarter") * 3)
+    qend = month_end("fiscal_year", C.quarter * 3)
     latest = F.max(F.struct("submitted_at", "filing_id")).over(vintage)
     return f.select("filing_id", *VINTAGE, qend.alias("quarter_end"),
                     F.datediff(F.to_date("submitted_at"), qend).alias("days_late"),
-                    (latest.getField("filing_id") == F.col("filing_id")).alias("is_chosen"),
+                    (latest.getField("filing_id") == C.filing_id).alias("is_chosen"),
                     F.row_number().over(order).alias("filing_rank"))
 
 
@@ -345,19 +349,20 @@ def vintage_completeness(filings: DataFrame, chosen: DataFrame,
              .agg(F.min("fiscal_year").alias("lo"), F.max("fiscal_year").alias("hi"))
              .select("entity_id", F.explode(F.sequence("lo", "hi")).alias("fiscal_year")))
     expected = F.array_compact(F.array(*[
-        F.when(F.struct(F.col("fiscal_year").alias("fiscal_year"), F.lit(q).alias("quarter")) <= latest, F.lit(q))
+        F.when(F.struct(C.fiscal_year.alias("fiscal_year"), F.lit(q).alias("quarter")) <= latest,
+               F.lit(q))
         for q in (1, 2, 3, 4)]))
-    filed_or_empty = F.coalesce(F.col("filed"), F.array().cast("array<int>"))
+    filed_or_empty = F.coalesce(C.filed, F.array().cast("array<int>"))
     cells = None
     for table, df in statements.items():
-        part = (df.where(F.col("month").between(1, 12))
+        part = (df.where(C.month.between(1, 12))
                 .select("filing_id", F.lit(table).alias("t"), "month"))
         cells = part if cells is None else cells.unionByName(part)
     present = cells.groupBy("filing_id").agg(F.count_distinct("t", "month").alias("present"))
     n_tables = len(statements)
     missing = (chosen.join(present, "filing_id", "left")
                .groupBy("entity_id", "fiscal_year")
-               .agg(F.sum(12 * n_tables - F.coalesce(F.col("present"), F.lit(0)))
+               .agg(F.sum(12 * n_tables - F.coalesce(C.present, F.lit(0)))
                     .alias("missing_months")))
     base = years.join(filed, ["entity_id", "fiscal_year"], "left").withColumn("exp", expected)
     return (base.join(missing, ["entity_id", "fiscal_year"], "left")
@@ -365,5 +370,5 @@ def vintage_completeness(filings: DataFrame, chosen: DataFrame,
                     F.size(F.array_intersect("exp", filed_or_empty)).cast("int")
                     .alias("quarters_filed"),
                     F.array_sort(F.array_except("exp", filed_or_empty)).alias("missing_quarters"),
-                    F.coalesce(F.col("missing_months"), F.lit(0)).cast("long")
+                    F.coalesce(C.missing_months, F.lit(0)).cast("long")
                     .alias("missing_months")))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.calendar import month_name
+from ..functions.columns import C
 from ..model import (CONSOLIDATED_CASH, FUND_BALANCE, FUND_COLUMNS, GENERAL_FUND, MAIN_FUNDS,
                      as_of as to_as_of)
 from ..operators import vintages as V
@@ -19,7 +20,7 @@ TRAN_FREE_SERIES = {
 
 
 def _fund_order(funds=MAIN_FUNDS) -> Column:
-    return F.array_position(F.array(*[F.lit(f) for f in funds]), F.col("name")).cast("int")
+    return F.array_position(F.array(*[F.lit(f) for f in funds]), C.name).cast("int")
 
 
 def to_long(wide: DataFrame, series: dict[str, str], value: str) -> DataFrame:
@@ -27,7 +28,7 @@ def to_long(wide: DataFrame, series: dict[str, str], value: str) -> DataFrame:
     long = wide.unpivot(["entity_id", "fiscal_year"], list(series.values()), "column", value)
     names = F.create_map(*[x for n, c in series.items() for x in (F.lit(c), F.lit(n))])
     return (long.where(F.col(value).isNotNull())
-            .select("entity_id", names[F.col("column")].alias("name"), "fiscal_year", value))
+            .select("entity_id", names[C.column].alias("name"), "fiscal_year", value))
 
 
 def historical_annual_balance_changes(balances: DataFrame) -> DataFrame:
@@ -41,10 +42,10 @@ def historical_annual_balance_changes(balances: DataFrame) -> DataFrame:
     names = F.create_map(*[x for n, c in FUND_COLUMNS.items() for x in (F.lit(c), F.lit(n))])
     previous = (Window.partitionBy("entity_id", "column").orderBy("fiscal_year")
                 .rangeBetween(-1, -1))
-    change = F.col("balance") - F.max("balance").over(previous)
-    return (long.select("entity_id", names[F.col("column")].alias("name"), "fiscal_year",
+    change = C.balance - F.max("balance").over(previous)
+    return (long.select("entity_id", names[C.column].alias("name"), "fiscal_year",
                         change.alias("change"))
-            .where(F.col("change").isNotNull()))
+            .where(C.change.isNotNull()))
 
 
 def _quarter_revision(ledger: DataFrame, as_of, month) -> DataFrame:
@@ -52,9 +53,10 @@ def _quarter_revision(ledger: DataFrame, as_of, month) -> DataFrame:
     if v.quarter == 1:
         raise ValueError("the preceding report of a Q1 belongs to another fiscal year; "
                          "this revision is defined for Q2-Q4 only")
-    rows = ledger.where((F.col("kind") == FUND_BALANCE) & F.col("name").isin(*MAIN_FUNDS) & (F.col("fiscal_month") == month(v)))
+    rows = ledger.where((C.kind == FUND_BALANCE) & C.name.isin(*MAIN_FUNDS)
+                        & (C.fiscal_month == month(v)))
     return (V.compare_to_last_quarter(rows, v)
-            .where(F.col("current_amount").isNotNull() | F.col("prior_amount").isNotNull())
+            .where(C.current_amount.isNotNull() | C.prior_amount.isNotNull())
             .select("entity_id", "name", "current_amount", "prior_amount", "change",
                     _fund_order().alias("sort_order")))
 
@@ -82,12 +84,14 @@ def historical_eoq_balances_without_tran(balances: DataFrame) -> DataFrame:
 def this_year_vs_last_year(ledger: DataFrame, as_of) -> DataFrame:
     """Monthly General Fund and Consolidated Cash balances against last year's final report."""
     v = to_as_of(as_of)
-    rows = ledger.where((F.col("kind") == FUND_BALANCE) & F.col("name").isin(CONSOLIDATED_CASH, GENERAL_FUND))
+    rows = ledger.where((C.kind == FUND_BALANCE) & C.name.isin(CONSOLIDATED_CASH, GENERAL_FUND))
     eoq = v.last_actual_month
     return (V.compare_to_last_year(rows, v)
-            .select("entity_id", "name", "fiscal_month", month_name(F.col("fiscal_month")).alias("month_name"),
+            .select("entity_id", "name", "fiscal_month",
+                    month_name(C.fiscal_month).alias("month_name"),
                     "current_amount", "prior_amount",
-                    (F.col("fiscal_month") <= eoq).alias("is_actual"), (F.col("fiscal_month") >= eoq).alias("in_projected_segment")))
+                    (C.fiscal_month <= eoq).alias("is_actual"),
+                    (C.fiscal_month >= eoq).alias("in_projected_segment")))
 
 
 def historical_accuracy_of_eoy_projection(accuracy: DataFrame) -> DataFrame:
@@ -96,8 +100,8 @@ def historical_accuracy_of_eoy_projection(accuracy: DataFrame) -> DataFrame:
     ``accuracy`` is ``annual_projection_accuracy`` of kind Fund Balance.  A
     missing error counts 0 in both parts while ``error`` stays NULL.
     """
-    e = F.col("error")
-    return (accuracy.where(F.col("name").isin(GENERAL_FUND, CONSOLIDATED_CASH))
+    e = C.error
+    return (accuracy.where(C.name.isin(GENERAL_FUND, CONSOLIDATED_CASH))
             .select("entity_id", "name", "fiscal_year", "error",
                     F.when(e >= 0, e).otherwise(F.lit(0.0)).alias("actual_higher"),
                     F.when(e < 0, e).otherwise(F.lit(0.0)).alias("actual_lower")))

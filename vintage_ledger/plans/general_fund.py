@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.calendar import month_end, month_label, month_name
+from ..functions.columns import C
 from ..model import (FLOW_KINDS, FUND_BALANCE, MONTH_SUFFIXES, REVENUE, REVISION_MATRIX_FUNDS,
                      SPENDING, TOTAL_DISBURSEMENTS, TOTAL_RECEIPTS, TRAN, AsOf,
                      as_of as to_as_of)
@@ -26,15 +27,15 @@ def historical_monthly_cash_flows(ledger: DataFrame) -> DataFrame:
     A month appears only where both total lines have a ledger row.  Ignores
     any as-of vintage: the whole history is charted.
     """
-    rows = ledger.where((F.col("quarter") == 4) & F.col("kind").isin(*FLOW_KINDS) & F.col("name").isin(*TOTAL_NAMES))
-    is_rev, is_exp = F.col("name") == TOTAL_RECEIPTS, F.col("name") == TOTAL_DISBURSEMENTS
+    rows = ledger.where((C.quarter == 4) & C.kind.isin(*FLOW_KINDS) & C.name.isin(*TOTAL_NAMES))
+    is_rev, is_exp = C.name == TOTAL_RECEIPTS, C.name == TOTAL_DISBURSEMENTS
     end = month_end("fiscal_year", "fiscal_month")
     return (rows.groupBy("entity_id", "fiscal_year", "fiscal_month")
-            .agg(F.max(F.when(is_rev, F.col("amount"))).alias("revenue"),
-                 F.max(F.when(is_exp, F.col("amount"))).alias("expenditures"),
+            .agg(F.max(F.when(is_rev, C.amount)).alias("revenue"),
+                 F.max(F.when(is_exp, C.amount)).alias("expenditures"),
                  F.count(F.when(is_rev, 1)).alias("n_rev"),
                  F.count(F.when(is_exp, 1)).alias("n_exp"))
-            .where((F.col("n_rev") > 0) & (F.col("n_exp") > 0))
+            .where((C.n_rev > 0) & (C.n_exp > 0))
             .select("entity_id", end.alias("month_end"), month_label(end).alias("month_label"),
                     "fiscal_year", "revenue", "expenditures"))
 
@@ -48,10 +49,10 @@ def annual_tran(ledger: DataFrame) -> DataFrame:
     rounded to 6 decimals before flooring so that the result does not depend
     on the order in which partitions add up.
     """
-    rows = ledger.where((F.col("quarter") == 4) & (F.col("name") == TRAN))
-    halved = F.floor(F.round(F.sum(F.abs(F.col("amount"))), 6) / 2).cast("long")
+    rows = ledger.where((C.quarter == 4) & (C.name == TRAN))
+    halved = F.floor(F.round(F.sum(F.abs(C.amount)), 6) / 2).cast("long")
     return (rows.groupBy("entity_id", "fiscal_year")
-            .agg(F.when(F.count(F.col("amount")) == F.count(F.lit(1)), halved).alias("borrowed")))
+            .agg(F.when(F.count(C.amount) == F.count(F.lit(1)), halved).alias("borrowed")))
 
 
 def historical_annual_cash_flows(totals: DataFrame) -> DataFrame:
@@ -59,10 +60,10 @@ def historical_annual_cash_flows(totals: DataFrame) -> DataFrame:
 
     ``totals`` is ``annual_general_fund_totals`` at the as-of vintage.
     """
-    rows = totals.where(F.col("name").isin(*TOTAL_NAMES))
-    revenue = F.max(F.when(F.col("name") == TOTAL_RECEIPTS, F.col("total"))).alias("revenue")
-    expenditures = F.max(F.when(F.col("name") == TOTAL_DISBURSEMENTS, F.col("total"))).alias("expenditures")
-    r, e = F.col("revenue"), F.col("expenditures")
+    rows = totals.where(C.name.isin(*TOTAL_NAMES))
+    revenue = F.max(F.when(C.name == TOTAL_RECEIPTS, C.total)).alias("revenue")
+    expenditures = F.max(F.when(C.name == TOTAL_DISBURSEMENTS, C.total)).alias("expenditures")
+    r, e = C.revenue, C.expenditures
     direction = (F.when(r > e, "increase").when(r < e, "decrease").when(r == e, "flat"))
     return (rows.groupBy("entity_id", "fiscal_year").agg(revenue, expenditures)
             .select("entity_id", "fiscal_year", "revenue", "expenditures",
@@ -70,16 +71,17 @@ def historical_annual_cash_flows(totals: DataFrame) -> DataFrame:
 
 
 def quarter_months(v: AsOf) -> Column:
-    return F.col("fiscal_month").between(3 * v.quarter - 2, 3 * v.quarter)
+    return C.fiscal_month.between(3 * v.quarter - 2, 3 * v.quarter)
 
 
 def monthly_actuals_this_quarter(ledger: DataFrame, as_of) -> DataFrame:
     """Total receipts and disbursements in the as-of quarter's months, this year and last."""
     v = to_as_of(as_of)
-    rows = ledger.where(F.col("name").isin(*TOTAL_NAMES) & F.col("kind").isin(*FLOW_KINDS) & quarter_months(v))
+    rows = ledger.where(C.name.isin(*TOTAL_NAMES) & C.kind.isin(*FLOW_KINDS) & quarter_months(v))
     return (V.compare_to_last_year(rows, v)
             .select("entity_id", "kind", "name", "fiscal_month",
-                    month_name(F.col("fiscal_month")).alias("month_name"), "current_amount", "prior_amount"))
+                    month_name(C.fiscal_month).alias("month_name"),
+                    "current_amount", "prior_amount"))
 
 
 def quarter_totals_vs_last_year(monthly: DataFrame) -> DataFrame:
@@ -90,13 +92,13 @@ def quarter_totals_vs_last_year(monthly: DataFrame) -> DataFrame:
     """
     current = F.coalesce(F.sum("current_amount"), F.lit(0.0))
     prior = F.coalesce(F.sum("prior_amount"), F.lit(0.0))
-    change = F.col("current_total") - F.col("prior_total")
+    change = C.current_total - C.prior_total
     return (monthly.groupBy("entity_id", "kind")
             .agg(current.alias("current_total"), prior.alias("prior_total"))
             .select("entity_id", "kind", "current_total", "prior_total",
                     change.alias("change"),
-                    F.when(F.col("prior_total") != 0,
-                           change / F.col("prior_total") * 100).alias("growth_pct"),
+                    F.when(C.prior_total != 0,
+                           change / C.prior_total * 100).alias("growth_pct"),
                     F.when(change >= 0, "more").otherwise("less").alias("direction")))
 
 
@@ -108,9 +110,9 @@ def projection_accuracy_of(changes: DataFrame, name: str, as_of,
     vintages (entity_id, fiscal_year, quarter) whose projection is left out.
     """
     v = to_as_of(as_of)
-    rows = changes.where(F.col("name") == name)
+    rows = changes.where(C.name == name)
     if excluded is not None:
-        drop = (excluded.where(F.col("quarter") == v.quarter)
+        drop = (excluded.where(C.quarter == v.quarter)
                 .select("entity_id", "fiscal_year").distinct())
         rows = rows.join(drop, ["entity_id", "fiscal_year"], "left_anti")
     return rows.select("entity_id", "fiscal_year", "projected_change", "actual_change")
@@ -126,19 +128,19 @@ def annual_changes(totals: DataFrame, kind: str, as_of) -> DataFrame:
     fiscal year.
     """
     v = to_as_of(as_of)
-    rows = totals.where(F.col("kind") == kind)
+    rows = totals.where(C.kind == kind)
     by_line = Window.partitionBy("entity_id", "name")
     previous = by_line.orderBy("fiscal_year").rangeBetween(-1, -1)
     with_change = rows.select(
         "entity_id", "name", "fiscal_year",
-        (F.col("total") - F.max("total").over(previous)).alias("change"),
-        F.max(F.when(F.col("fiscal_year") == v.year, F.col("total"))).over(by_line).alias("total_this_year"))
+        (C.total - F.max("total").over(previous)).alias("change"),
+        F.max(F.when(C.fiscal_year == v.year, C.total)).over(by_line).alias("total_this_year"))
     kept = (with_change
             .withColumn("changes_in_year",
                         F.count("change").over(Window.partitionBy("entity_id", "fiscal_year")))
-            .where(F.col("changes_in_year") > 0))
+            .where(C.changes_in_year > 0))
     order = Window.partitionBy("entity_id").orderBy(
-        F.col("total_this_year").asc_nulls_last(), F.col("name"))
+        C.total_this_year.asc_nulls_last(), C.name)
     return kept.select("entity_id", "name", "fiscal_year", "change",
                        F.dense_rank().over(order).alias("sort_order"))
 
@@ -146,8 +148,9 @@ def annual_changes(totals: DataFrame, kind: str, as_of) -> DataFrame:
 def _month_pairs(is_current: Column) -> list[Column]:
     cols = []
     for m, suffix in enumerate(MONTH_SUFFIXES, start=1):
-        cols.append(F.max(F.when(is_current & (F.col("fiscal_month") == m), F.col("amount"))).alias(f"cur_{suffix}"))
-        cols.append(F.max(F.when(~is_current & (F.col("fiscal_month") == m), F.col("amount"))).alias(f"pri_{suffix}"))
+        month = C.fiscal_month == m
+        cols.append(F.max(F.when(is_current & month, C.amount)).alias(f"cur_{suffix}"))
+        cols.append(F.max(F.when(~is_current & month, C.amount)).alias(f"pri_{suffix}"))
     return cols
 
 
@@ -165,10 +168,10 @@ def changes_since_last_quarter(ledger: DataFrame, kind: str, as_of) -> DataFrame
     """
     v = to_as_of(as_of)
     is_current = V.vintage_is(v)
-    rows = ledger.where((F.col("kind") == kind) & (is_current | V.vintage_is(v.prior)))
+    rows = ledger.where((C.kind == kind) & (is_current | V.vintage_is(v.prior)))
     matrix = (rows.groupBy("entity_id", "name")
               .agg(*_month_pairs(is_current),
-                   V.sum_or_zero(F.when(is_current, F.col("amount"))).alias("current_total"))
+                   V.sum_or_zero(F.when(is_current, C.amount)).alias("current_total"))
               .select("entity_id", "name", "current_total", *_month_changes()))
     annual = sum(F.coalesce(F.col(f"change_{s}"), F.lit(0.0)) for s in MONTH_SUFFIXES)
     order = Window.partitionBy("entity_id").orderBy("current_total", "name")
@@ -192,10 +195,10 @@ def balance_changes_since_last_quarter(ledger: DataFrame, as_of) -> DataFrame:
     """
     v = to_as_of(as_of)
     is_current = V.vintage_is(v)
-    rows = ledger.where((F.col("kind") == FUND_BALANCE) & F.col("name").isin(*REVISION_MATRIX_FUNDS)
+    rows = ledger.where((C.kind == FUND_BALANCE) & C.name.isin(*REVISION_MATRIX_FUNDS)
                         & (is_current | V.vintage_is(v.prior)))
-    order = F.array_position(F.array(*[F.lit(f) for f in REVISION_MATRIX_FUNDS]), F.col("name"))
+    order = F.array_position(F.array(*[F.lit(f) for f in REVISION_MATRIX_FUNDS]), C.name)
     return (rows.groupBy("entity_id", "name")
-            .agg(*_month_pairs(is_current), F.count(F.col("amount")).alias("values"))
-            .where(F.col("values") > 0)
+            .agg(*_month_pairs(is_current), F.count(C.amount).alias("values"))
+            .where(C.values > 0)
             .select("entity_id", "name", *_month_changes(), order.cast("int").alias("sort_order")))

@@ -29,7 +29,8 @@ def chosen_then_and_now(filings: DataFrame, known_at) -> DataFrame:
         F.when(F.col("old").isNotNull(),
                F.struct(F.col("old.filing_id").alias("filing_id"), F.lit("old").alias("side")))))
     return (per_vintage.select(*VINTAGE, F.explode(sides).alias("s"))
-            .select(F.col("s.filing_id").alias("filing_id"), *VINTAGE, F.col("s.side").alias("side")))
+            .select(F.col("s.filing_id").alias("filing_id"), *VINTAGE,
+                    F.col("s.side").alias("side")))
 
 
 def ledger_changes(filings: DataFrame, statements: dict[str, DataFrame], catalog: DataFrame,

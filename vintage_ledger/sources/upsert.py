@@ -28,7 +28,8 @@ from .filings import VINTAGE, chosen_filings
 from .ledger import build_ledger
 from .store import shared_dir
 
-LEDGER_WITH_FILING = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("filing_id", T.LongType())])
+LEDGER_WITH_FILING = T.StructType(
+    LEDGER_SCHEMA.fields + [T.StructField("filing_id", T.LongType())])
 INDEX_SCHEMA = T.StructType([
     T.StructField("entity_id", T.LongType()), T.StructField("fiscal_year", T.IntegerType()),
     T.StructField("quarter", T.IntegerType()), T.StructField("filing_id", T.LongType()),
@@ -85,7 +86,8 @@ def _remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a staging folder this run created, on whatever file system holds it."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    file_system.delete(hadoop_path, True)
 
 
 def upsert_ledger(spark: SparkSession, path: str, batch_filings: DataFrame,
