@@ -5,17 +5,17 @@ filing after the first is compared with the one before it.  Each statement
 row takes part in at most two comparisons: as the current side of its own
 filing's comparison and as the previous side of the next filing's.  A small
 mapping (filing_id -> comparison, role), at most two rows per filing, is
-joined to the statement rows once, and one aggregation per statement table
-lines the two sides up cell by cell.  No pair of filings other than
+joined once to the cells of all four statements, and one aggregation lines
+the two sides up cell by cell.  No pair of filings other than
 neighbours is ever formed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..model import STATEMENT_LINES
-from ..sources.filings import VINTAGE, filing_keys
+from ..sources.filings import VINTAGE, previous_filing, rank_within_vintage
 
 RECEIPTS_TOTAL = "total_cash_receipts"
 DISBURSEMENTS_TOTAL = "total_disbursements"
@@ -24,14 +24,11 @@ DISBURSEMENTS_TOTAL = "total_disbursements"
 def previous_filings(filings: DataFrame) -> DataFrame:
     """filing_id, vintage and previous_filing_id for every filing that is not its vintage's first.
 
-    The ordering window is per vintage; its size is the number of filings of
-    one vintage.
+    Filings are ranked within their vintage without a per-vintage window, so
+    a vintage resubmitted very often is spread over several tasks.
     """
-    order = Window.partitionBy(*VINTAGE).orderBy("submitted_at", "filing_id")
-    return (filing_keys(filings)
-            .select("filing_id", *VINTAGE,
-                    F.lag("filing_id").over(order).alias("previous_filing_id"))
-            .where(F.col("previous_filing_id").isNotNull()))
+    return (previous_filing(rank_within_vintage(filings))
+            .select("filing_id", *VINTAGE, "previous_filing_id"))
 
 
 def _roles(pairs: DataFrame) -> DataFrame:
@@ -42,40 +39,52 @@ def _roles(pairs: DataFrame) -> DataFrame:
     return current.unionByName(previous)
 
 
-def _table_changes(statement: DataFrame, table: str, roles: DataFrame) -> DataFrame:
-    lines = list(STATEMENT_LINES[table])
-    rows = (statement.groupBy("filing_id", "month")
-            .agg(F.min(F.struct(*[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c)
-                                  for c in lines])).alias("r")))
-    tagged = rows.join(roles, "filing_id")
-    cur = F.col("is_current")
-    aggs = []
-    for c in lines:
-        aggs.append(F.max(F.when(cur, F.col(f"r.{c}"))).alias(f"c_{c}"))
-        aggs.append(F.max(F.when(~cur, F.col(f"r.{c}"))).alias(f"p_{c}"))
-    per_month = tagged.groupBy("pair", "month").agg(*aggs)
-    differing = sum(F.when(F.col(f"c_{c}").eqNullSafe(F.col(f"p_{c}")), 0).otherwise(1)
-                    for c in lines)
-    out = [F.sum(differing).alias(f"cells_{table}")]
-    for total, name in ((RECEIPTS_TOTAL, "receipts"), (DISBURSEMENTS_TOTAL, "disbursements")):
-        if total in lines:
-            out.append((F.coalesce(F.sum(f"c_{total}"), F.lit(0.0))
-                        - F.coalesce(F.sum(f"p_{total}"), F.lit(0.0))).alias(f"{name}_change"))
-    return per_month.groupBy("pair").agg(*out).withColumnRenamed("pair", "filing_id")
+def _cells(statement: DataFrame, table: str) -> DataFrame:
+    """Every delivered cell as (filing_id, table, month, line, value), NaN as NULL.
+
+    Repeated identical rows give repeated identical cells, which the
+    conditional maxima downstream do not count twice.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("line"),
+                               F.nanvl(F.col(c), F.lit(None).cast("double")).alias("value"))
+                      for c in STATEMENT_LINES[table]])
+    return statement.select("filing_id", F.lit(table).alias("t"), "month",
+                            F.explode(cells).alias("cell"))
 
 
 def amendment_deltas(filings: DataFrame, statements: dict[str, DataFrame]) -> DataFrame:
     """Per filing after the first of its vintage: the previous filing, the change of its
-    total receipts and disbursements and the number of statement cells that differ."""
+    total receipts and disbursements and the number of statement cells that differ.
+
+    All four statements are cut into cells and compared in one pass: one
+    join to the (filing, comparison, role) mapping and one aggregation per
+    (comparison, table, month, line).
+    """
     pairs = previous_filings(filings)
-    roles = _roles(pairs)
-    out = pairs
-    cells = []
+    cells = None
     for table, df in statements.items():
-        out = out.join(_table_changes(df, table, roles), "filing_id", "left")
-        cells.append(F.coalesce(F.col(f"cells_{table}"), F.lit(0)))
-    return out.select(
-        "filing_id", *VINTAGE, "previous_filing_id",
-        F.coalesce(F.col("receipts_change"), F.lit(0.0)).alias("receipts_change"),
-        F.coalesce(F.col("disbursements_change"), F.lit(0.0)).alias("disbursements_change"),
-        sum(cells).cast("long").alias("cells_changed"))
+        part = _cells(df, table)
+        cells = part if cells is None else cells.unionByName(part)
+    cur = F.col("is_current")
+    value, line = F.col("cell.value"), F.col("cell.line")
+    per_cell = (cells.join(_roles(pairs), "filing_id")
+                .groupBy("pair", "t", "month", line.alias("line"))
+                .agg(F.max(F.when(cur, value)).alias("c"), F.max(F.when(~cur, value)).alias("p")))
+
+    def total_change(column):
+        is_line = F.col("line") == column
+        return (F.coalesce(F.sum(F.when(is_line, F.col("c"))), F.lit(0.0))
+                - F.coalesce(F.sum(F.when(is_line, F.col("p"))), F.lit(0.0)))
+
+    per_pair = (per_cell.groupBy(F.col("pair").alias("filing_id"))
+                .agg(total_change(RECEIPTS_TOTAL).alias("receipts_change"),
+                     total_change(DISBURSEMENTS_TOTAL).alias("disbursements_change"),
+                     F.sum(F.when(F.col("c").eqNullSafe(F.col("p")), 0).otherwise(1))
+                     .alias("cells_changed")))
+    return (pairs.join(per_pair, "filing_id", "left")
+            .select("filing_id", *VINTAGE, "previous_filing_id",
+                    F.coalesce(F.col("receipts_change"), F.lit(0.0)).alias("receipts_change"),
+                    F.coalesce(F.col("disbursements_change"), F.lit(0.0))
+                    .alias("disbursements_change"),
+                    F.coalesce(F.col("cells_changed"), F.lit(0)).cast("long")
+                    .alias("cells_changed")))

@@ -17,7 +17,7 @@ from ..functions.columns import C
 from ..model import (BALANCE_SHEET, FLOW_KINDS, FUND_BALANCE, GENERAL_FUND, REVENUE, SPENDING,
                      TOTAL_DISBURSEMENTS, TOTAL_RECEIPTS, TRAN, as_of as to_as_of)
 from ..operators import vintages as V
-from ..sources.filings import VINTAGE
+from ..sources.filings import VINTAGE, chosen_filings, rank_within_vintage
 
 TOTAL_NAMES = (TOTAL_RECEIPTS, TOTAL_DISBURSEMENTS)
 
@@ -319,18 +319,17 @@ def cash_low_point(ledger: DataFrame, as_of) -> DataFrame:
 def filing_timeliness(filings: DataFrame) -> DataFrame:
     """Days from each report quarter's end to each filing's arrival, and its rank.
 
-    The rank window is per vintage; see the notes on very frequently
-    resubmitted vintages.
+    The rank is computed without a per-vintage window (see
+    ``rank_within_vintage``); the chosen filing is the vintage's latest,
+    joined back from the grouped choice.
     """
-    f = filings.select("filing_id", *VINTAGE, "submitted_at").dropDuplicates()
-    vintage = Window.partitionBy(*VINTAGE)
-    order = vintage.orderBy("submitted_at", "filing_id")
+    ranked = rank_within_vintage(filings)
+    chosen = chosen_filings(filings).select(*VINTAGE, F.col("filing_id").alias("chosen_id"))
     qend = month_end("fiscal_year", C.quarter * 3)
-    latest = F.max(F.struct("submitted_at", "filing_id")).over(vintage)
-    return f.select("filing_id", *VINTAGE, qend.alias("quarter_end"),
+    return (ranked.join(chosen, list(VINTAGE))
+            .select("filing_id", *VINTAGE, qend.alias("quarter_end"),
                     F.datediff(F.to_date("submitted_at"), qend).alias("days_late"),
-                    (latest.getField("filing_id") == C.filing_id).alias("is_chosen"),
-                    F.row_number().over(order).alias("filing_rank"))
+                    (C.filing_id == C.chosen_id).alias("is_chosen"), "filing_rank"))
 
 
 def vintage_completeness(filings: DataFrame, chosen: DataFrame,

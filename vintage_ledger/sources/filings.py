@@ -9,7 +9,7 @@ resubmissions costs no more than one with a single filing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 VINTAGE = ("entity_id", "fiscal_year", "quarter")
 
@@ -54,3 +54,34 @@ def vintage_filing_choice(filings: DataFrame) -> DataFrame:
 def submitted_by(known_at) -> Column:
     """Predicate on filings: submitted no later than ``known_at``."""
     return F.col("submitted_at") <= F.lit(known_at).cast("timestamp_ntz")
+
+
+def rank_within_vintage(filings: DataFrame) -> DataFrame:
+    """Each distinct filing with its rank 1, 2, ... in its vintage by (submitted_at, filing_id).
+
+    A window per vintage would put a vintage with very many resubmissions in
+    one task.  Instead each vintage is cut into slices by submission date:
+    filings are numbered within their (vintage, date) slice, and the slice
+    sizes, at most one row per vintage and date, give each slice its offset.
+    The slices are defined by values, so a recomputed task numbers the same
+    rows the same way.
+    Columns: filing_id, entity_id, fiscal_year, quarter, submitted_at, filing_rank.
+    """
+    keyed = filing_keys(filings).withColumn("slice", F.to_date("submitted_at"))
+    local = F.row_number().over(Window.partitionBy(*VINTAGE, "slice")
+                                .orderBy("submitted_at", "filing_id"))
+    sizes = keyed.groupBy(*VINTAGE, "slice").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy(*VINTAGE).orderBy("slice").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select(*VINTAGE, "slice",
+                           F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    return (keyed.withColumn("local_rank", local).join(offsets, [*VINTAGE, "slice"])
+            .select("filing_id", *VINTAGE, "submitted_at",
+                    (F.col("local_rank") + F.col("offset")).cast("int").alias("filing_rank")))
+
+
+def previous_filing(ranked: DataFrame) -> DataFrame:
+    """For every filing after its vintage's first: the filing ranked just before it."""
+    prior = ranked.select(*VINTAGE, (F.col("filing_rank") + 1).alias("filing_rank"),
+                          F.col("filing_id").alias("previous_filing_id"))
+    return ranked.join(prior, [*VINTAGE, "filing_rank"])
