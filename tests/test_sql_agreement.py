@@ -46,7 +46,7 @@ def test_every_reference_statement_has_a_job():
 
 
 def _folders():
-    root = os.environ.get("TEST_DATA_DIR", "")
+    root = os.environ["TEST_DATA_DIR"]
     return [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(root, f))]
 
 

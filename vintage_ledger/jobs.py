@@ -518,11 +518,23 @@ def report_frame(spark: SparkSession, data_dir: str, report: str, as_of) -> Data
 
 
 def report_bundle(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                  out: str | None = None) -> DataFrame:
-    """Write every report valid at ``as_of`` as a table and return the manifest."""
+                  out: str | None = None, ledger: str | None = None) -> DataFrame:
+    """Write every report valid at ``as_of`` as a table and return the manifest.
+
+    With ``ledger``, the path of a ledger stored by ``statement_ingest``, the
+    reports read it (pruning its vintage partitions) instead of building the
+    ledger from the statements once per report.
+    """
     root = out or work_dir(spark, data_dir, "reports")
-    return _report_bundle(spark, lambda report, v: report_frame(spark, data_dir, report, v),
-                          as_of, root)
+
+    def run():
+        return _report_bundle(spark, lambda report, v: report_frame(spark, data_dir, report, v),
+                              as_of, root)
+
+    if ledger is None:
+        return run()
+    with stored_ledger(spark, data_dir, ledger):
+        return run()
 
 
 def report_bundle_backfill(spark: SparkSession, data_dir: str,
