@@ -318,3 +318,10 @@ def test_vintage_filter_reaches_filings_scan(spark, data_root):
     plan = jobs.report_vintage(spark, os.path.join(data_root, "sf0.001"))._jdf \
         .queryExecution().executedPlan().toString()
     assert "EqualTo(fiscal_year,2026)" in plan and "EqualTo(quarter,2)" in plan
+
+
+def test_cluster_settings_size_the_shuffle():
+    from vintage_ledger.session import cluster_settings, shuffle_partitions
+    assert shuffle_partitions(1) == 200
+    assert shuffle_partitions(100 * 2 ** 40) == 409600
+    assert cluster_settings(2 ** 40)["spark.sql.shuffle.partitions"] == "4096"

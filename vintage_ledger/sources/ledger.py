@@ -36,11 +36,6 @@ from .tables import CashTables
 _CONFLICT_MESSAGE = "two different {table} rows for one filing and month"
 
 
-def nan_to_null(column: str):
-    """The cell with NaN turned into NULL."""
-    return F.nanvl(F.col(column), F.lit(None).cast("double"))
-
-
 def collapse_statement_rows(rows: DataFrame, table: str, lines: Iterable[str],
                             keys: Iterable[str] = ()) -> DataFrame:
     """One row per (filing_id, month): identical copies merged, conflicts raise.
