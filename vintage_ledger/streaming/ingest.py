@@ -21,11 +21,13 @@ Two steps, both safe to stop and rerun at any point:
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..model import KIND_OF_TABLE, STATEMENT_TABLES, TABLE_SCHEMAS
+from ..plans.amendments import amendment_deltas
 from ..sources.ledger import build_ledger
 from ..sources.store import read_ledger, write_ledger
 
@@ -55,13 +57,8 @@ def _landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame | No
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def refresh_ledger(spark: SparkSession, landing_dir: str, ledger_path: str,
-                   catalog: DataFrame) -> int:
-    """Rebuild the ledger partitions touched by newly landed files; return how many."""
-    done_path = ledger_path.rstrip("/") + "_folded_files"
-    landed = {t: _landed(spark, landing_dir, t) for t in STREAMED_TABLES}
-    if landed["filings"] is None:
-        return 0
+def _fresh_and_touched(spark: SparkSession, landed: dict[str, DataFrame], done_path: str):
+    """Landed rows of files not yet folded in, and the (fiscal_year, quarter) pairs they touch."""
     try:
         done = spark.read.schema("source_file string").parquet(done_path)
     except AnalysisException:
@@ -77,25 +74,81 @@ def refresh_ledger(spark: SparkSession, landing_dir: str, ledger_path: str,
                 rows.select("filing_id").join(filings.select("filing_id", "fiscal_year",
                                                              "quarter"), "filing_id")
                 .select("fiscal_year", "quarter"))
-    touched = touched.distinct().cache()
-    count = touched.count()
-    if count:
-        statements = {t: landed[t].drop("source_file") for t in STATEMENT_TABLES
-                      if landed[t] is not None}
-        kinds = None
-        if len(statements) < len(STATEMENT_TABLES):
-            kinds = [KIND_OF_TABLE[t] for t in statements]
-        scope = filings.drop("source_file").join(touched, ["fiscal_year", "quarter"], "left_semi")
-        write_ledger(build_ledger(scope, statements, catalog, kinds=kinds), ledger_path)
+    return fresh, touched.distinct()
+
+
+def _mark_folded(fresh: dict[str, DataFrame], done_path: str) -> None:
     files = None
     for df in fresh.values():
         part = df.select("source_file").distinct()
         files = part if files is None else files.unionByName(part)
     files.write.mode("append").parquet(done_path)
+
+
+def _refresh(spark: SparkSession, landing_dir: str, out: str,
+             rebuild: Callable[[DataFrame, dict[str, DataFrame]], None]) -> int:
+    """Rebuild the partitions of ``out`` touched by newly landed files; return how many.
+
+    ``rebuild(filings, statements)`` writes the rows of the touched partitions,
+    given the landed filings of those partitions and all landed statements.
+    """
+    done_path = out.rstrip("/") + "_folded_files"
+    landed = {t: _landed(spark, landing_dir, t) for t in STREAMED_TABLES}
+    if landed["filings"] is None:
+        return 0
+    fresh, touched = _fresh_and_touched(spark, landed, done_path)
+    touched = touched.cache()
+    count = touched.count()
+    if count:
+        statements = {t: landed[t].drop("source_file") for t in STATEMENT_TABLES
+                      if landed[t] is not None}
+        scope = (landed["filings"].drop("source_file")
+                 .join(touched, ["fiscal_year", "quarter"], "left_semi"))
+        rebuild(scope, statements)
+    _mark_folded(fresh, done_path)
     touched.unpersist()
     return count
 
 
+def refresh_ledger(spark: SparkSession, landing_dir: str, ledger_path: str,
+                   catalog: DataFrame) -> int:
+    """Rebuild the ledger partitions touched by newly landed files; return how many."""
+    def rebuild(filings, statements):
+        kinds = None
+        if len(statements) < len(STATEMENT_TABLES):
+            kinds = [KIND_OF_TABLE[t] for t in statements]
+        write_ledger(build_ledger(filings, statements, catalog, kinds=kinds), ledger_path)
+
+    return _refresh(spark, landing_dir, ledger_path, rebuild)
+
+
+def refresh_amendments(spark: SparkSession, landing_dir: str, out: str) -> int:
+    """Recompute the amendment deltas of the vintages touched by newly landed files.
+
+    Deltas are stored partitioned by (fiscal_year, quarter); a filing that
+    arrives out of order rewrites its vintage's partition, so the stored
+    result always equals the batch result over everything landed.
+    """
+    def rebuild(filings, statements):
+        (amendment_deltas(filings, statements)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("fiscal_year", "quarter").parquet(out))
+
+    return _refresh(spark, landing_dir, out, rebuild)
+
+
+def filing_stream_amendments(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
+    """Land whatever has arrived under ``source_dir`` and bring the amendment deltas up to date."""
+    landing = os.path.join(work, "landing")
+    land_streams(spark, source_dir, landing, os.path.join(work, "checkpoints"))
+    out = os.path.join(work, "amendments")
+    refresh_amendments(spark, landing, out)
+    return (spark.read.parquet(out)
+            .select("filing_id", "entity_id", F.col("fiscal_year").cast("int"),
+                    F.col("quarter").cast("int"), "previous_filing_id", "receipts_change",
+                    "disbursements_change", "cells_changed"))
+
+
 def filing_stream_ingest(spark: SparkSession, source_dir: str, work: str,
                          catalog: DataFrame) -> DataFrame:
     """Land whatever has arrived under ``source_dir`` and bring the stored ledger up to date.
