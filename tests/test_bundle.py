@@ -3,6 +3,7 @@
 import os
 import uuid
 
+from compare import assert_same_rows
 from vintage_ledger import jobs
 from vintage_ledger.model import AsOf
 from vintage_ledger.plans import bundle as B
@@ -19,7 +20,8 @@ def test_quarter_rules():
 
 def test_backfill_equals_bundle_per_vintage(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
-    vintages = [AsOf(2026, 1), AsOf(2026, 2), AsOf(2025, 4)]
+    vintages = [AsOf(2026, 1), AsOf(2026, 2), AsOf(2025, 2), AsOf(2025, 3), AsOf(2025, 4),
+                AsOf(2024, 4)]
     single = work_dir(spark, data_dir, "bundle-test", uuid.uuid4().hex)
     manifests = {}
     for v in vintages:
@@ -33,17 +35,18 @@ def test_backfill_equals_bundle_per_vintage(spark, data_root):
     write_ledger(LedgerSource(CashTables(spark, data_dir)).ledger(), ledger_path)
     with jobs.stored_ledger(spark, data_dir, ledger_path):
         out = B.report_bundle_backfill(
-            spark, lambda report, v: jobs.report_frame(spark, data_dir, report, v), vintages,
-            os.path.join(many, "reports"))
+            spark, lambda report, quarter, years: jobs.report_for_as_of_years(
+                spark, data_dir, report, quarter, years), vintages, os.path.join(many, "reports"))
     got = {}
     for r in out.collect():
         got.setdefault(AsOf(r.fiscal_year, r.quarter), {})[(r.report_group, r.report)] = \
             r.row_count
     assert got == manifests
-    group, report = "general_fund", "revenue_changes_since_last_quarter"
-    v = vintages[1]
-    a = spark.read.parquet(B.report_path(single, group, report, v))
-    b = (spark.read.parquet(os.path.join(many, "reports", group, report))
-         .where(f"as_of_year = {v.year} AND as_of_quarter = {v.quarter}")
-         .drop("as_of_year", "as_of_quarter"))
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.select(*a.columns).collect()))
+    for v in vintages:
+        for group, report in B.reports_for(v.quarter):
+            a = spark.read.parquet(B.report_path(single, group, report, v))
+            b = (spark.read.parquet(os.path.join(many, "reports", group, report))
+                 .where(f"as_of_year = {v.year} AND as_of_quarter = {v.quarter}")
+                 .drop("as_of_year", "as_of_quarter"))
+            assert a.columns == b.columns, (report, a.columns, b.columns)
+            assert_same_rows(a.toPandas(), b.toPandas(), list(a.columns))

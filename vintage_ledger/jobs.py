@@ -10,7 +10,9 @@ filters are pushed by Catalyst into the filings scan.
 
 from __future__ import annotations
 
+import os
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -29,13 +31,12 @@ from .plans.bundle import report_bundle as _report_bundle
 from .plans.bundle import report_bundle_backfill as _report_bundle_backfill
 from .plans import fund_balances as FB
 from .plans import general_fund as GF
-from .sources.accruals import accrual_balance_load as _load_accruals
 from .plans.scorecard import scorecard
 from .sources.entities import entity_directory_clean as _entity_directory_clean, entity_types
 from .sources.filings import (chosen_filings, submitted_by,
                               vintage_filing_choice as _vintage_filing_choice)
 from .sources.history import DEFAULT_KNOWN_AT, ledger_changes as _ledger_changes
-from .sources.ledger import LedgerSource, StoredLedgerSource
+from .sources.ledger import AsOfYearsSource, LedgerSource, StoredLedgerSource
 from .sources.quarantine import filing_quarantine as _filing_quarantine
 from .sources.store import read_ledger, work_dir, write_ledger
 from .sources.tables import CashTables
@@ -46,29 +47,38 @@ TOTAL_LINES = (LINE_CODE[TOTAL_RECEIPTS], LINE_CODE[TOTAL_DISBURSEMENTS])
 MAIN_FUND_LINES = tuple(LINE_CODE[n] for n in MAIN_FUNDS)
 
 
-STORED_LEDGER_SETTING = "spark.vintage_ledger.stored_ledger"
+_SOURCE_OVERRIDES: dict[tuple[int, str], Callable[[CashTables], object]] = {}
 
 
-def _stored_ledger_key(spark: SparkSession, data_dir: str) -> str:
-    return STORED_LEDGER_SETTING + "." + work_dir(spark, data_dir).rsplit("/", 1)[-1]
+def _override_key(spark: SparkSession, data_dir: str) -> tuple[int, str]:
+    return id(spark), os.path.abspath(data_dir)
 
 
 @contextmanager
-def stored_ledger(spark: SparkSession, data_dir: str, path: str):
-    """Within the block, jobs on ``data_dir`` read the ledger stored at ``path``."""
-    key = _stored_ledger_key(spark, data_dir)
-    spark.conf.set(key, path)
+def ledger_source(spark: SparkSession, data_dir: str, make: Callable[[CashTables], object]):
+    """Within the block, jobs on ``data_dir`` read their ledger from ``make(tables)``."""
+    key = _override_key(spark, data_dir)
+    previous = _SOURCE_OVERRIDES.get(key)
+    _SOURCE_OVERRIDES[key] = make
     try:
-        yield path
+        yield
     finally:
-        spark.conf.unset(key)
+        if previous is None:
+            _SOURCE_OVERRIDES.pop(key, None)
+        else:
+            _SOURCE_OVERRIDES[key] = previous
+
+
+def stored_ledger(spark: SparkSession, data_dir: str, path: str):
+    """Within the block, jobs on ``data_dir`` read the ledger stored at ``path``."""
+    return ledger_source(spark, data_dir, lambda tables: StoredLedgerSource(tables, path))
 
 
 def source(spark: SparkSession, data_dir: str):
-    """The ledger of ``data_dir``: built from its statements, or a stored one if set."""
+    """The ledger of ``data_dir``: built from its statements, unless a block says otherwise."""
     tables = CashTables(spark, data_dir)
-    path = spark.conf.get(_stored_ledger_key(spark, data_dir), None)
-    return StoredLedgerSource(tables, path) if path else LedgerSource(tables)
+    make = _SOURCE_OVERRIDES.get(_override_key(spark, data_dir))
+    return make(tables) if make else LedgerSource(tables)
 
 
 def _ledger(spark, data_dir, kinds=None, lines=None) -> DataFrame:
@@ -76,7 +86,7 @@ def _ledger(spark, data_dir, kinds=None, lines=None) -> DataFrame:
 
 
 def _accruals(spark, data_dir) -> DataFrame:
-    return _load_accruals(CashTables(spark, data_dir).accrual_balances)
+    return source(spark, data_dir).accruals()
 
 
 # Vintage operators ----------------------------------------------------------
@@ -537,13 +547,50 @@ def report_bundle(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
         return run()
 
 
+# A far-future year at which the backfill runs each report once for all
+# as-of years of a quarter (see AsOfYearsSource).
+CANONICAL_YEAR = 2400
+_YEAR_COLUMNS = frozenset({"fiscal_year", "first_year", "last_year"})
+
+
+def _as_of_years_frame(frame: DataFrame, quarter: int) -> DataFrame:
+    """A report computed at (CANONICAL_YEAR, quarter) back in real years, tagged by as-of."""
+    as_of_year = F.col("entity_id.as_of_year")
+    shift = F.lit(CANONICAL_YEAR) - as_of_year
+    cols = [as_of_year.alias("as_of_year"), F.lit(quarter).alias("as_of_quarter")]
+    for c in frame.columns:
+        if c == "entity_id":
+            cols.append(F.col("entity_id.id").alias("entity_id"))
+        elif c in _YEAR_COLUMNS:
+            cols.append((F.col(c) - shift).cast("int").alias(c))
+        else:
+            cols.append(c)
+    return frame.select(*cols)
+
+
+def report_for_as_of_years(spark: SparkSession, data_dir: str, report: str, quarter: int,
+                           years) -> DataFrame:
+    """One report for every as-of (year, quarter) in ``years`` x {quarter}, in one plan."""
+    years = sorted(set(years))
+    if report in _WITHOUT_AS_OF:
+        tags = F.explode(F.array(*[F.lit(y) for y in years])).alias("as_of_year")
+        return report_frame(spark, data_dir, report, None).select(
+            tags, F.lit(quarter).alias("as_of_quarter"), "*")
+    base = source(spark, data_dir)
+    with ledger_source(spark, data_dir,
+                       lambda tables: AsOfYearsSource(base, years, CANONICAL_YEAR)):
+        frame = report_frame(spark, data_dir, report, (CANONICAL_YEAR, quarter))
+    return _as_of_years_frame(frame, quarter)
+
+
 def report_bundle_backfill(spark: SparkSession, data_dir: str,
                            out: str | None = None) -> DataFrame:
     """Rebuild the report bundle of every filed vintage at once and return all manifests.
 
-    The whole ledger is built and stored once; every report then reads the
-    stored ledger, whose vintage partitions prune, instead of rebuilding it
-    from the statements for each vintage.
+    The whole ledger is built and stored once.  Each report then runs as one
+    plan per quarter covering all as-of years of that quarter, and is written
+    once, partitioned by as-of vintage, into the folders a per-vintage bundle
+    writes.
     """
     root = out or work_dir(spark, data_dir, "reports")
     ledger_path = work_dir(spark, data_dir, "backfill_ledger", uuid.uuid4().hex)
@@ -552,4 +599,5 @@ def report_bundle_backfill(spark: SparkSession, data_dir: str,
     as_ofs = [(r.fiscal_year, r.quarter) for r in filed.collect()]
     with stored_ledger(spark, data_dir, ledger_path):
         return _report_bundle_backfill(
-            spark, lambda report, v: report_frame(spark, data_dir, report, v), as_ofs, root)
+            spark, lambda report, quarter, years: report_for_as_of_years(
+                spark, data_dir, report, quarter, years), as_ofs, root)

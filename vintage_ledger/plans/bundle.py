@@ -105,35 +105,31 @@ def report_bundle(spark: SparkSession, build: Callable[[str, AsOf], DataFrame],
     return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(out, v))
 
 
-def report_bundle_backfill(spark: SparkSession, build: Callable[[str, AsOf], DataFrame],
+def report_bundle_backfill(spark: SparkSession,
+                           frames_for: Callable[[str, int, list[int]], DataFrame],
                            as_ofs, out: str) -> DataFrame:
     """Write the bundle of every as-of vintage in ``as_ofs`` and return all manifests.
 
-    Each report is one job: the report's plans for all the vintages it is
-    valid in are unioned, tagged with their vintage, and written once,
-    partitioned by (as_of_year, as_of_quarter), into the same folders a
-    per-vintage bundle writes.  Dynamic partition overwrite replaces exactly
-    those vintages.  ``as_ofs`` is the list of filed (fiscal_year, quarter)
-    pairs, at most four per fiscal year.
+    ``frames_for(report, quarter, years)`` returns the report for every as-of
+    vintage (year, quarter) with year in ``years``, tagged with as_of_year
+    and as_of_quarter.  Each report is written once, partitioned by as-of
+    vintage, into the same folders a per-vintage bundle writes; dynamic
+    partition overwrite replaces exactly those vintages.  ``as_ofs`` is the
+    list of filed (fiscal_year, quarter) pairs, at most four per fiscal year.
     """
     vintages = sorted({to_as_of(v) for v in as_ofs})
     wanted: dict[tuple[str, str], list[AsOf]] = {}
     for v in vintages:
         for item in reports_for(v.quarter):
             wanted.setdefault(item, []).append(v)
-
-    def write(item):
-        group, report = item
+    for (group, report), vs in wanted.items():
         union = None
-        for v in wanted[item]:
-            frame = build(report, v).select(F.lit(v.year).alias("as_of_year"),
-                                            F.lit(v.quarter).alias("as_of_quarter"), "*")
-            union = frame if union is None else union.union(frame)
+        for quarter in sorted({v.quarter for v in vs}):
+            years = [v.year for v in vs if v.quarter == quarter]
+            frame = frames_for(report, quarter, years)
+            union = frame if union is None else union.unionByName(frame)
         (union.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("as_of_year", "as_of_quarter").parquet(os.path.join(out, group, report)))
-
-    for item in wanted:
-        write(item)
     expected = spark.createDataFrame(
         [(v.year, v.quarter, g, r) for (g, r), vs in wanted.items() for v in vs],
         "as_of_year int, as_of_quarter int, report_group string, report string")

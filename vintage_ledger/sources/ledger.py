@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..functions.calendar import fiscal_month_of
 from ..model import KIND_OF_TABLE, STATEMENT_LINES, STATEMENT_TABLES
+from .accruals import accrual_balance_load
 from .filings import chosen_filings
 from .store import read_ledger
 from .tables import CashTables
@@ -146,6 +147,10 @@ class LedgerSource:
     def spark(self):
         return self.tables.spark
 
+    def accruals(self) -> DataFrame:
+        """The loaded accrual balances (latest restatement per entity and year)."""
+        return accrual_balance_load(self.tables.accrual_balances)
+
     def ledger(self, kinds: Iterable[str] | None = None, lines: Iterable[str] | None = None,
                filings: DataFrame | None = None, with_filing_id: bool = False) -> DataFrame:
         """Ledger rows of ``kinds`` and ``lines``; ``filings`` replaces the filings table."""
@@ -181,6 +186,9 @@ class StoredLedgerSource:
     def spark(self):
         return self.tables.spark
 
+    def accruals(self) -> DataFrame:
+        return accrual_balance_load(self.tables.accrual_balances)
+
     def ledger(self, kinds: Iterable[str] | None = None, lines: Iterable[str] | None = None,
                filings: DataFrame | None = None, with_filing_id: bool = False) -> DataFrame:
         if filings is not None or with_filing_id:
@@ -189,3 +197,42 @@ class StoredLedgerSource:
         if kinds is not None:
             stored = stored.where(F.col("kind").isin(*kinds))
         return stored
+
+
+class AsOfYearsSource:
+    """A ledger serving one plan for many as-of years of the same quarter.
+
+    Every row is copied once for each as-of year it does not postdate, with
+    ``entity_id`` replaced by the pair (entity id, as-of year) and the fiscal
+    year shifted so that each as-of year lands on ``canonical_year``.  A
+    report run at (canonical_year, Q) then computes every as-of year at once:
+    its groupings and windows by entity keep the years apart, and its
+    relative year arithmetic is unchanged.  The list of years, at most one
+    per fiscal year, is broadcast.
+    """
+
+    def __init__(self, base, years: Iterable[int], canonical_year: int):
+        self.base = base
+        self.years = sorted(set(years))
+        self.canonical_year = canonical_year
+
+    @property
+    def spark(self):
+        return self.base.spark
+
+    def _expand(self, df: DataFrame) -> DataFrame:
+        years = F.broadcast(self.spark.createDataFrame([(y,) for y in self.years],
+                                                       "as_of_year int"))
+        return (df.join(years, F.col("fiscal_year") <= F.col("as_of_year"))
+                .withColumn("entity_id", F.struct(F.col("entity_id").alias("id"),
+                                                  F.col("as_of_year").alias("as_of_year")))
+                .withColumn("fiscal_year", (F.col("fiscal_year") + F.lit(self.canonical_year)
+                                            - F.col("as_of_year")).cast("int"))
+                .drop("as_of_year"))
+
+    def accruals(self) -> DataFrame:
+        return self._expand(self.base.accruals())
+
+    def ledger(self, kinds: Iterable[str] | None = None, lines: Iterable[str] | None = None,
+               filings: DataFrame | None = None, with_filing_id: bool = False) -> DataFrame:
+        return self._expand(self.base.ledger(kinds, lines, filings, with_filing_id))
