@@ -2,11 +2,12 @@
 
 Each report is written to its own folder under its group, one sub-folder per
 as-of vintage (``as_of_year=Y/as_of_quarter=Q``), so one report's history is a
-single partitioned table.  Writing an as-of folder replaces it as a whole;
-Spark's commit protocol makes the new files visible only when a report's job
-commits, so a stopped run leaves each report either complete or still at its
-earlier output, and a rerun replaces them all.  The manifest counts rows from
-the written tables, in one job over all of them, and is written last.
+single partitioned table.  Writing an as-of folder replaces it as a whole.
+Spark's commit protocol makes a report's files visible only when its job
+commits, so a stopped run can leave a report missing or at its earlier
+output but never half written; the manifest, which counts rows from the
+written tables in one job over all of them, is written last, and a rerun
+replaces every report of the vintage.
 
 Reports are independent Spark jobs; they are submitted from a few driver
 threads so that small reports do not wait on each other.
