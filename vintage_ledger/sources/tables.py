@@ -26,14 +26,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     """Read one source table with its declared schema.
 
     ``fmt`` may be ``parquet`` (the default) or ``csv`` for headed CSV files
-    named ``<name>.csv``; both use the declared schema.
+    named ``<name>.csv``; both use the declared schema.  CSV is read with
+    quoted fields allowed to span lines (filing notes hold newlines), which
+    keeps each CSV file in one task: Parquet is the format for large inputs.
     """
     schema = TABLE_SCHEMAS[name]
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(table_path(data_dir, name))
     if fmt == "csv":
         path = os.path.join(data_dir, f"{name}.csv")
-        return (spark.read.schema(schema).option("header", True)
+        return (spark.read.schema(schema).option("header", True).option("multiLine", True)
                 .option("mode", "FAILFAST").option("nanValue", "NaN").csv(path))
     raise ValueError(f"unsupported format {fmt!r}")
 
