@@ -208,7 +208,7 @@ class AsOfYearsSource:
     report run at (canonical_year, Q) then computes every as-of year at once:
     its groupings and windows by entity keep the years apart, and its
     relative year arithmetic is unchanged.  The list of years, at most one
-    per fiscal year, is broadcast.
+    per fiscal year, is a literal array each row explodes over; no join.
     """
 
     def __init__(self, base, years: Iterable[int], canonical_year: int):
@@ -221,9 +221,9 @@ class AsOfYearsSource:
         return self.base.spark
 
     def _expand(self, df: DataFrame) -> DataFrame:
-        years = F.broadcast(self.spark.createDataFrame([(y,) for y in self.years],
-                                                       "as_of_year int"))
-        return (df.join(years, F.col("fiscal_year") <= F.col("as_of_year"))
+        years = F.array(*[F.lit(y) for y in self.years])
+        later = F.filter(years, lambda y: y >= F.col("fiscal_year"))
+        return (df.withColumn("as_of_year", F.explode(later))
                 .withColumn("entity_id", F.struct(F.col("entity_id").alias("id"),
                                                   F.col("as_of_year").alias("as_of_year")))
                 .withColumn("fiscal_year", (F.col("fiscal_year") + F.lit(self.canonical_year)
