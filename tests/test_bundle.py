@@ -7,9 +7,7 @@ from compare import assert_same_rows
 from vintage_ledger import jobs
 from vintage_ledger.model import AsOf
 from vintage_ledger.plans import bundle as B
-from vintage_ledger.sources.ledger import LedgerSource
-from vintage_ledger.sources.store import work_dir, write_ledger
-from vintage_ledger.sources.tables import CashTables
+from vintage_ledger.sources.store import work_dir
 
 
 def test_quarter_rules():
@@ -20,8 +18,7 @@ def test_quarter_rules():
 
 def test_backfill_equals_bundle_per_vintage(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
-    vintages = [AsOf(2026, 1), AsOf(2026, 2), AsOf(2025, 2), AsOf(2025, 3), AsOf(2025, 4),
-                AsOf(2024, 4)]
+    vintages = [AsOf(2026, 1), AsOf(2026, 2), AsOf(2025, 3), AsOf(2025, 4), AsOf(2008, 2)]
     single = work_dir(spark, data_dir, "bundle-test", uuid.uuid4().hex)
     manifests = {}
     for v in vintages:
@@ -31,12 +28,10 @@ def test_backfill_equals_bundle_per_vintage(spark, data_root):
     assert {(r.report_group, r.report): r.row_count for r in rerun} == manifests[vintages[1]]
 
     many = work_dir(spark, data_dir, "backfill-test", uuid.uuid4().hex)
-    ledger_path = os.path.join(many, "_ledger")
-    write_ledger(LedgerSource(CashTables(spark, data_dir)).ledger(), ledger_path)
-    with jobs.stored_ledger(spark, data_dir, ledger_path):
+    with jobs.stored_once(spark, data_dir) as reads:
         out = B.report_bundle_backfill(
             spark, lambda report, quarter, years: jobs.report_for_as_of_years(
-                spark, data_dir, report, quarter, years), vintages, os.path.join(many, "reports"))
+                spark, reads, report, quarter, years), vintages, os.path.join(many, "reports"))
     got = {}
     for r in out.collect():
         got.setdefault(AsOf(r.fiscal_year, r.quarter), {})[(r.report_group, r.report)] = \
@@ -45,8 +40,6 @@ def test_backfill_equals_bundle_per_vintage(spark, data_root):
     for v in vintages:
         for group, report in B.reports_for(v.quarter):
             a = spark.read.parquet(B.report_path(single, group, report, v))
-            b = (spark.read.parquet(os.path.join(many, "reports", group, report))
-                 .where(f"as_of_year = {v.year} AND as_of_quarter = {v.quarter}")
-                 .drop("as_of_year", "as_of_quarter"))
+            b = spark.read.parquet(B.report_path(os.path.join(many, "reports"), group, report, v))
             assert a.columns == b.columns, (report, a.columns, b.columns)
             assert_same_rows(a.toPandas(), b.toPandas(), list(a.columns))

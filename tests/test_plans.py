@@ -11,8 +11,8 @@ from vintage_ledger.sources.store import work_dir
 # Jobs that write tables, and the two whose single-partition step is bounded:
 # a top-100 ranking and a one-row scalar subquery.
 SKIPPED = {"statement_ingest", "filing_quarantine", "report_bundle", "report_bundle_backfill",
-           "source", "report_frame", "report_for_as_of_years", "ledger_source",
-           "stored_ledger", "largest_revisions", "vintage_completeness"}
+           "source", "report_frame", "report_for_as_of_years", "stored_once",
+           "largest_revisions", "vintage_completeness"}
 PYTHON_ALLOWED = {"entity_directory_clean"}
 
 

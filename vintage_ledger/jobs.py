@@ -10,9 +10,7 @@ filters are pushed by Catalyst into the filings scan.
 
 from __future__ import annotations
 
-import os
 import uuid
-from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -29,6 +27,7 @@ from .plans import analytics as A
 from .plans.amendments import amendment_deltas as _amendment_deltas
 from .plans.bundle import report_bundle as _report_bundle
 from .plans.bundle import report_bundle_backfill as _report_bundle_backfill
+from .plans import checks as K
 from .plans import fund_balances as FB
 from .plans import general_fund as GF
 from .plans.scorecard import scorecard
@@ -38,7 +37,7 @@ from .sources.filings import (chosen_filings, submitted_by,
 from .sources.history import DEFAULT_KNOWN_AT, ledger_changes as _ledger_changes
 from .sources.ledger import AsOfYearsSource, LedgerSource, StoredLedgerSource
 from .sources.quarantine import filing_quarantine as _filing_quarantine
-from .sources.store import read_ledger, work_dir, write_ledger
+from .sources.store import read_ledger, remove_own_folder, work_dir, write_ledger
 from .sources.tables import CashTables
 
 TOTAL_LINES = (LINE_CODE[TOTAL_RECEIPTS], LINE_CODE[TOTAL_DISBURSEMENTS])
@@ -47,38 +46,32 @@ TOTAL_LINES = (LINE_CODE[TOTAL_RECEIPTS], LINE_CODE[TOTAL_DISBURSEMENTS])
 MAIN_FUND_LINES = tuple(LINE_CODE[n] for n in MAIN_FUNDS)
 
 
-_SOURCE_OVERRIDES: dict[tuple[int, str], Callable[[CashTables], object]] = {}
+def source(spark: SparkSession, data_dir):
+    """The ledger to read: built from the statements of a folder, or ``data_dir`` if it is a source.
 
-
-def _override_key(spark: SparkSession, data_dir: str) -> tuple[int, str]:
-    return id(spark), os.path.abspath(data_dir)
+    Every job that reads the ledger takes such a source in place of the folder, for
+    instance ``StoredLedgerSource(CashTables(spark, folder), ledger_path)``.
+    """
+    return LedgerSource(CashTables(spark, data_dir)) if isinstance(data_dir, str) else data_dir
 
 
 @contextmanager
-def ledger_source(spark: SparkSession, data_dir: str, make: Callable[[CashTables], object]):
-    """Within the block, jobs on ``data_dir`` read their ledger from ``make(tables)``."""
-    key = _override_key(spark, data_dir)
-    previous = _SOURCE_OVERRIDES.get(key)
-    _SOURCE_OVERRIDES[key] = make
+def stored_once(spark: SparkSession, data_dir: str):
+    """The ledger of ``data_dir``, stored for the length of the block and then removed."""
+    path = work_dir(spark, data_dir, "ledger_for_reports", uuid.uuid4().hex)
+    tables = CashTables(spark, data_dir)
     try:
-        yield
+        write_ledger(LedgerSource(tables).ledger(), path)
+        yield StoredLedgerSource(tables, path)
     finally:
-        if previous is None:
-            _SOURCE_OVERRIDES.pop(key, None)
-        else:
-            _SOURCE_OVERRIDES[key] = previous
+        remove_own_folder(spark, path)
 
 
-def stored_ledger(spark: SparkSession, data_dir: str, path: str):
-    """Within the block, jobs on ``data_dir`` read the ledger stored at ``path``."""
-    return ledger_source(spark, data_dir, lambda tables: StoredLedgerSource(tables, path))
-
-
-def source(spark: SparkSession, data_dir: str):
-    """The ledger of ``data_dir``: built from its statements, unless a block says otherwise."""
-    tables = CashTables(spark, data_dir)
-    make = _SOURCE_OVERRIDES.get(_override_key(spark, data_dir))
-    return make(tables) if make else LedgerSource(tables)
+def _year_end(as_of) -> int:
+    v = to_as_of(as_of)
+    if v.quarter != 4:
+        raise ValueError(f"this needs a final report, of quarter 4, not {v.quarter}")
+    return v.year
 
 
 def _ledger(spark, data_dir, kinds=None, lines=None) -> DataFrame:
@@ -136,9 +129,9 @@ def actual_vs_projected_changes(spark: SparkSession, data_dir: str,
 def cash_to_accrual_band(spark: SparkSession, data_dir: str, as_of=DEFAULT_YEAR_END_AS_OF,
                          k: float = 2.0) -> DataFrame:
     """Accrual balance estimated from year-end cash, with a prediction band."""
-    v = to_as_of(as_of)
+    year = _year_end(as_of)
     ledger = _ledger(spark, data_dir, [FUND_BALANCE], [LINE_CODE[GENERAL_FUND]])
-    return E.cash_to_accrual_band(ledger, _accruals(spark, data_dir), v.year, k)
+    return E.cash_to_accrual_band(ledger, _accruals(spark, data_dir), year, k)
 
 
 def cash_to_accrual_band_all_years(spark: SparkSession, data_dir: str,
@@ -168,8 +161,7 @@ def annual_tran(spark: SparkSession, data_dir: str) -> DataFrame:
 def fund_balance_revisions(spark: SparkSession, data_dir: str,
                            as_of=DEFAULT_YEAR_END_AS_OF) -> DataFrame:
     """This year's cash balance and accrual band beside last year's pair, per entity."""
-    v = to_as_of(as_of)
-    return E.fund_balance_revisions(cash_to_accrual_band(spark, data_dir, v), v.year)
+    return E.fund_balance_revisions(cash_to_accrual_band(spark, data_dir, as_of), _year_end(as_of))
 
 
 def historical_annual_cash_flows(spark: SparkSession, data_dir: str,
@@ -301,7 +293,7 @@ def statement_ingest(spark: SparkSession, data_dir: str, out: str | None = None)
     ``out`` defaults to a folder under the session's shared checkpoint folder.
     """
     path = out or work_dir(spark, data_dir, "ledger")
-    write_ledger(LedgerSource(CashTables(spark, data_dir)).ledger(), path)
+    write_ledger(LedgerSource(CashTables(spark, data_dir)).ledger(), path, whole=True)
     return read_ledger(spark, path)
 
 
@@ -516,6 +508,22 @@ def amendment_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return _amendment_deltas(tables.filings, tables.statements())
 
 
+def fund_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports with the months whose Consolidated Cash is not the sum of the funds it holds."""
+    return K.fund_identity_check(_ledger(spark, data_dir, [FUND_BALANCE]))
+
+
+def general_fund_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months where the General Fund moved by something other than the month's flows."""
+    return K.general_fund_rollforward(_ledger(
+        spark, data_dir, None, (*TOTAL_LINES, LINE_CODE[TRAN], LINE_CODE[GENERAL_FUND])))
+
+
+def revision_bias_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of each line's revision from a year's first to its final report."""
+    return K.revision_bias_by_line(_ledger(spark, data_dir, FLOW_KINDS))
+
+
 # Report bundles -----------------------------------------------------------------
 
 _WITHOUT_AS_OF = frozenset({"historical_monthly_cash_flows", "annual_tran"})
@@ -531,20 +539,18 @@ def report_bundle(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                   out: str | None = None, ledger: str | None = None) -> DataFrame:
     """Write every report valid at ``as_of`` as a table and return the manifest.
 
-    With ``ledger``, the path of a ledger stored by ``statement_ingest``, the
-    reports read it (pruning its vintage partitions) instead of building the
-    ledger from the statements once per report.
+    The reports read the ledger stored at the path ``ledger``, or else one that is
+    built from the statements once, for all of them, and removed afterwards.
     """
     root = out or work_dir(spark, data_dir, "reports")
 
-    def run():
-        return _report_bundle(spark, lambda report, v: report_frame(spark, data_dir, report, v),
-                              as_of, root)
+    def run(reads) -> DataFrame:
+        return _report_bundle(spark, lambda report, v: report_frame(spark, reads, report, v), as_of, root)
 
-    if ledger is None:
-        return run()
-    with stored_ledger(spark, data_dir, ledger):
-        return run()
+    if ledger is not None:
+        return run(StoredLedgerSource(CashTables(spark, data_dir), ledger))
+    with stored_once(spark, data_dir) as reads:
+        return run(reads)
 
 
 # A far-future year at which the backfill runs each report once for all
@@ -576,11 +582,8 @@ def report_for_as_of_years(spark: SparkSession, data_dir: str, report: str, quar
         tags = F.explode(F.array(*[F.lit(y) for y in years])).alias("as_of_year")
         return report_frame(spark, data_dir, report, None).select(
             tags, F.lit(quarter).alias("as_of_quarter"), "*")
-    base = source(spark, data_dir)
-    with ledger_source(spark, data_dir,
-                       lambda tables: AsOfYearsSource(base, years, CANONICAL_YEAR)):
-        frame = report_frame(spark, data_dir, report, (CANONICAL_YEAR, quarter))
-    return _as_of_years_frame(frame, quarter)
+    reads = AsOfYearsSource(source(spark, data_dir), years, CANONICAL_YEAR)
+    return _as_of_years_frame(report_frame(spark, reads, report, (CANONICAL_YEAR, quarter)), quarter)
 
 
 def report_bundle_backfill(spark: SparkSession, data_dir: str,
@@ -593,11 +596,9 @@ def report_bundle_backfill(spark: SparkSession, data_dir: str,
     writes.
     """
     root = out or work_dir(spark, data_dir, "reports")
-    ledger_path = work_dir(spark, data_dir, "backfill_ledger", uuid.uuid4().hex)
-    write_ledger(LedgerSource(CashTables(spark, data_dir)).ledger(), ledger_path)
     filed = CashTables(spark, data_dir).filings.select("fiscal_year", "quarter").distinct()
     as_ofs = [(r.fiscal_year, r.quarter) for r in filed.collect()]
-    with stored_ledger(spark, data_dir, ledger_path):
+    with stored_once(spark, data_dir) as reads:
         return _report_bundle_backfill(
             spark, lambda report, quarter, years: report_for_as_of_years(
-                spark, data_dir, report, quarter, years), as_ofs, root)
+                spark, reads, report, quarter, years), as_ofs, root)

@@ -19,56 +19,43 @@ import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ..model import AsOf, as_of as to_as_of
 
 GENERAL_FUND_GROUP = "general_fund"
 FUND_BALANCES_GROUP = "fund_balances"
 
-GENERAL_FUND_REPORTS = (
-    "annual_tran", "fund_balance_revisions", "historical_accuracy_of_revenue_projection",
-    "historical_accuracy_of_spending_projection", "historical_annual_cash_flows",
-    "historical_monthly_cash_flows", "monthly_actuals_this_quarter",
-    "quarter_totals_vs_last_year", "annual_changes_in_revenue", "annual_changes_in_spending",
-    "revenue_changes_since_last_quarter", "spending_changes_since_last_quarter",
-    "balance_changes_since_last_quarter",
-)
-FUND_BALANCE_REPORTS = (
-    "historical_annual_balance_changes", "actual_balance_vs_last_quarters_projection",
-    "change_in_eoy_balance_projection", "historical_eoq_balances", "this_year_vs_last_year",
-    "historical_accuracy_of_eoy_projection",
-)
-# Reports that compare with the preceding report, which in Q1 belongs to another year.
-Q1_SKIPS = frozenset({
-    "revenue_changes_since_last_quarter", "spending_changes_since_last_quarter",
-    "balance_changes_since_last_quarter", "actual_balance_vs_last_quarters_projection",
-    "change_in_eoy_balance_projection",
-})
-# Reports about projections, which a final report no longer has.
-Q4_SKIPS = frozenset({
-    "historical_accuracy_of_revenue_projection", "historical_accuracy_of_spending_projection",
-    "historical_accuracy_of_eoy_projection", "change_in_eoy_balance_projection",
-})
-YEAR_END_ONLY = frozenset({"fund_balance_revisions"})
+#: Every report's group and the quarters it is written in.  The first report of a year has no
+#: earlier one of that year to compare with; the last one has no projections left.
+REPORTS: dict[str, tuple[str, tuple[int, ...]]] = {
+    "actual_balance_vs_last_quarters_projection": (FUND_BALANCES_GROUP, (2, 3, 4)),
+    "annual_changes_in_revenue": (GENERAL_FUND_GROUP, (1, 2, 3, 4)),
+    "annual_changes_in_spending": (GENERAL_FUND_GROUP, (1, 2, 3, 4)),
+    "annual_tran": (GENERAL_FUND_GROUP, (1, 2, 3, 4)),
+    "balance_changes_since_last_quarter": (GENERAL_FUND_GROUP, (2, 3, 4)),
+    "change_in_eoy_balance_projection": (FUND_BALANCES_GROUP, (2, 3)),
+    "fund_balance_revisions": (GENERAL_FUND_GROUP, (4,)),
+    "historical_accuracy_of_eoy_projection": (FUND_BALANCES_GROUP, (1, 2, 3)),
+    "historical_accuracy_of_revenue_projection": (GENERAL_FUND_GROUP, (1, 2, 3)),
+    "historical_accuracy_of_spending_projection": (GENERAL_FUND_GROUP, (1, 2, 3)),
+    "historical_annual_balance_changes": (FUND_BALANCES_GROUP, (1, 2, 3, 4)),
+    "historical_annual_cash_flows": (GENERAL_FUND_GROUP, (1, 2, 3, 4)),
+    "historical_eoq_balances": (FUND_BALANCES_GROUP, (1, 2, 3, 4)),
+    "historical_monthly_cash_flows": (GENERAL_FUND_GROUP, (1, 2, 3, 4)),
+    "monthly_actuals_this_quarter": (GENERAL_FUND_GROUP, (1, 2, 3, 4)),
+    "quarter_totals_vs_last_year": (GENERAL_FUND_GROUP, (1, 2, 3, 4)),
+    "revenue_changes_since_last_quarter": (GENERAL_FUND_GROUP, (2, 3, 4)),
+    "spending_changes_since_last_quarter": (GENERAL_FUND_GROUP, (2, 3, 4)),
+    "this_year_vs_last_year": (FUND_BALANCES_GROUP, (1, 2, 3, 4)),
+}
 
 MANIFEST_SCHEMA = "report_group string, report string, row_count bigint"
 
 
 def reports_for(quarter: int) -> list[tuple[str, str]]:
     """(group, report) pairs valid in a quarter: 13, 18, 18 and 15 in Q1-Q4."""
-    out = []
-    for group, reports in ((GENERAL_FUND_GROUP, GENERAL_FUND_REPORTS),
-                           (FUND_BALANCES_GROUP, FUND_BALANCE_REPORTS)):
-        for report in reports:
-            if report in YEAR_END_ONLY and quarter != 4:
-                continue
-            if quarter == 1 and report in Q1_SKIPS:
-                continue
-            if quarter == 4 and report in Q4_SKIPS:
-                continue
-            out.append((group, report))
-    return out
+    return [(group, report) for report, (group, quarters) in REPORTS.items() if quarter in quarters]
 
 
 def report_path(out: str, group: str, report: str, v: AsOf) -> str:
@@ -115,8 +102,10 @@ def report_bundle_backfill(spark: SparkSession,
     vintage (year, quarter) with year in ``years``, tagged with as_of_year
     and as_of_quarter.  Each report is written once, partitioned by as-of
     vintage, into the same folders a per-vintage bundle writes; dynamic
-    partition overwrite replaces exactly those vintages.  ``as_ofs`` is the
-    list of filed (fiscal_year, quarter) pairs, at most four per fiscal year.
+    partition overwrite replaces the vintages that have rows.  The rows of each
+    vintage are counted on the way, and one without any gets an empty table, so
+    that nothing older stays in its place.  ``as_ofs`` is the list of filed
+    (fiscal_year, quarter) pairs, at most four per fiscal year.
     """
     vintages = sorted({to_as_of(v) for v in as_ofs})
     wanted: dict[tuple[str, str], list[AsOf]] = {}
@@ -129,8 +118,15 @@ def report_bundle_backfill(spark: SparkSession,
             years = [v.year for v in vs if v.quarter == quarter]
             frame = frames_for(report, quarter, years)
             union = frame if union is None else union.unionByName(frame)
-        (union.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        written = Observation()
+        rows_of = [F.count_if((F.col("as_of_year") == v.year) & (F.col("as_of_quarter") == v.quarter))
+                   .alias(f"{v.year}_{v.quarter}") for v in vs]
+        (union.observe(written, *rows_of).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("as_of_year", "as_of_quarter").parquet(os.path.join(out, group, report)))
+        empty = spark.createDataFrame([], union.drop("as_of_year", "as_of_quarter").schema)
+        for v in vs:
+            if not written.get[f"{v.year}_{v.quarter}"]:
+                empty.write.mode("overwrite").parquet(report_path(out, group, report, v))
     expected = spark.createDataFrame(
         [(v.year, v.quarter, g, r) for (g, r), vs in wanted.items() for v in vs],
         "as_of_year int, as_of_quarter int, report_group string, report string")

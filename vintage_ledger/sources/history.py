@@ -20,7 +20,7 @@ DEFAULT_KNOWN_AT = "2025-01-01 00:00:00"
 
 
 def chosen_then_and_now(filings: DataFrame, known_at) -> DataFrame:
-    """Per vintage, the filing chosen at ``known_at`` (side 'old') and today (side 'new')."""
+    """Filings chosen at ``known_at`` (side 'old') and today ('new'), where the two differ."""
     latest = F.max(F.struct("submitted_at", "filing_id"))
     then = F.max(F.when(submitted_by(known_at), F.struct("submitted_at", "filing_id")))
     per_vintage = filings.groupBy(*VINTAGE).agg(latest.alias("new"), then.alias("old"))
@@ -28,7 +28,9 @@ def chosen_then_and_now(filings: DataFrame, known_at) -> DataFrame:
         F.struct(F.col("new.filing_id").alias("filing_id"), F.lit("new").alias("side")),
         F.when(F.col("old").isNotNull(),
                F.struct(F.col("old.filing_id").alias("filing_id"), F.lit("old").alias("side")))))
-    return (per_vintage.select(*VINTAGE, F.explode(sides).alias("s"))
+    # A vintage that still uses the same filing has the same rows on both sides.
+    moved = per_vintage.where(~F.col("old.filing_id").eqNullSafe(F.col("new.filing_id")))
+    return (moved.select(*VINTAGE, F.explode(sides).alias("s"))
             .select(F.col("s.filing_id").alias("filing_id"), *VINTAGE,
                     F.col("s.side").alias("side")))
 

@@ -51,12 +51,13 @@ def collapse_statement_rows(rows: DataFrame, table: str, lines: Iterable[str],
     row = F.struct("entity_id", "fiscal_year", "quarter", *lines)
     grouped = rows.groupBy("filing_id", "month", *keys).agg(
         F.min(row).alias("lo"), F.max(row).alias("hi"))
-    checked_month = F.when(F.col("lo") == F.col("hi"), F.col("month")).otherwise(
+    # A filter, unlike an output column, stays in the plan of every query on the rows.
+    same = F.when(F.col("lo") == F.col("hi"), F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit(_CONFLICT_MESSAGE.format(table=table) + ": filing "),
                                F.col("filing_id").cast("string"), F.lit(" month "),
-                               F.col("month").cast("string"))).cast("int"))
-    return grouped.select(
-        "filing_id", checked_month.alias("month"), *keys,
+                               F.col("month").cast("string"))).cast("boolean"))
+    return grouped.where(same).select(
+        "filing_id", "month", *keys,
         *[F.nanvl(F.col(f"lo.{c}"), F.lit(None).cast("double")).alias(c) for c in lines])
 
 
@@ -166,21 +167,13 @@ class StoredLedgerSource:
     Kind filters become row-group filters and vintage filters prune the
     (fiscal_year, quarter) partitions.  ``lines`` only narrows work when the
     ledger is built from statements, so it is ignored here: every job picks
-    its lines by name.
+    its lines by name.  The files are listed once, when the source is made: make
+    a new one to see vintages stored since.
     """
 
-    _frames: dict[tuple[int, str], DataFrame] = {}
-
     def __init__(self, tables: CashTables, path: str):
         self.tables = tables
-        self.path = path
-
-    def _stored(self) -> DataFrame:
-        """One DataFrame per session and path, so its file listing is done once."""
-        key = (id(self.spark), self.path)
-        if key not in self._frames:
-            self._frames[key] = read_ledger(self.spark, self.path)
-        return self._frames[key]
+        self.stored = read_ledger(tables.spark, path)
 
     @property
     def spark(self):
@@ -193,10 +186,9 @@ class StoredLedgerSource:
                filings: DataFrame | None = None, with_filing_id: bool = False) -> DataFrame:
         if filings is not None or with_filing_id:
             return LedgerSource(self.tables).ledger(kinds, lines, filings, with_filing_id)
-        stored = self._stored()
-        if kinds is not None:
-            stored = stored.where(F.col("kind").isin(*kinds))
-        return stored
+        if kinds is None:
+            return self.stored
+        return self.stored.where(F.col("kind").isin(*kinds))
 
 
 class AsOfYearsSource:

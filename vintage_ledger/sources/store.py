@@ -37,11 +37,18 @@ def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "vintage_ledger", tag, *parts)
 
 
-def write_ledger(ledger: DataFrame, path: str) -> None:
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run created, on whatever file system holds it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def write_ledger(ledger: DataFrame, path: str, whole: bool = False) -> None:
     """Store the ledger as Parquet partitioned by (fiscal_year, quarter).
 
-    Dynamic partition overwrite replaces exactly the vintage partitions the
-    ledger holds and leaves others alone, so a rerun replaces whole vintages.
+    With ``whole``, the ledger replaces all that is stored at ``path``, so a
+    quarter that left the source goes too.  Otherwise it replaces exactly the
+    vintage partitions that it holds and leaves others alone.
     The rebalance hint clusters rows by vintage partition so each task writes
     few files, and lets adaptive execution split a partition that is larger
     than the advisory size across several tasks, so no task holds a whole
@@ -50,7 +57,7 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
     (ledger.select(*LEDGER_COLUMNS)
      .hint("rebalance", "fiscal_year", "quarter")
      .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy("fiscal_year", "quarter")
      .parquet(path))
 

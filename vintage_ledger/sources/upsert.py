@@ -10,9 +10,10 @@ lacks.  Only the (fiscal_year, quarter) partitions holding a replaced or new
 vintage are rewritten, with dynamic partition overwrite; inside them every
 other vintage is carried over unchanged, so a vintage never mixes rows of two
 filings.  The merged partitions are first written as a staging table in the
-session's shared folder and read back, which cuts their lineage from the
-files being replaced; the staging folder, made by the same run, is removed
-afterwards.  Applying the same batch twice, or an older
+ledger's own folder and read back, which cuts their lineage from the files
+being replaced.  A staged merge is marked when it is whole, and again when it is
+in place: a run that stops in between is finished by the next one, before it
+looks at its own batch.  Applying the same batch twice, or an older
 filing afterwards, selects no vintage and changes nothing.
 """
 
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from ..model import LEDGER_COLUMNS, LEDGER_SCHEMA
 from .filings import VINTAGE, chosen_filings
 from .ledger import build_ledger
-from .store import shared_dir
+from .store import remove_own_folder
 
 LEDGER_WITH_FILING = T.StructType(
     LEDGER_SCHEMA.fields + [T.StructField("filing_id", T.LongType())])
@@ -82,17 +83,42 @@ def later_vintages(batch_filings: DataFrame, index: DataFrame) -> DataFrame:
             .select(*INDEX_COLUMNS))
 
 
-def _remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a staging folder this run created, on whatever file system holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    file_system.delete(hadoop_path, True)
+_WHOLE, _IN_PLACE = "_whole", "_in_place"
+
+
+def _file_system(spark: SparkSession, folder: str):
+    """Hadoop's path class and the file system of ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return path, path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _mark(spark: SparkSession, staging: str, name: str) -> None:
+    path, files = _file_system(spark, staging)
+    files.create(path(os.path.join(staging, name)), True).close()
+
+
+def put_in_place(spark: SparkSession, path: str, staging: str) -> None:
+    """Write the staged partitions over the stored ones; doing it again changes nothing."""
+    _write_partitions(read_stored_ledger(spark, staging), ledger_rows_path(path))
+    _write_partitions(read_vintage_index(spark, staging), vintage_index_path(path))
+    _mark(spark, staging, _IN_PLACE)
+
+
+def finish_stopped_merges(spark: SparkSession, path: str) -> int:
+    """Put merges in place that an earlier run staged whole before it stopped."""
+    hadoop_path, files = _file_system(spark, path)
+    found = files.globStatus(hadoop_path(os.path.join(path, "staging", "*", _WHOLE))) or []
+    folders = sorted((f.getModificationTime(), f.getPath().getParent().toString()) for f in found)
+    stopped = [f for _, f in folders if not files.exists(hadoop_path(os.path.join(f, _IN_PLACE)))]
+    for staging in stopped:
+        put_in_place(spark, path, staging)
+    return len(stopped)
 
 
 def upsert_ledger(spark: SparkSession, path: str, batch_filings: DataFrame,
                   batch_statements: dict[str, DataFrame], catalog: DataFrame) -> int:
     """Merge a batch into the stored ledger at ``path`` in place; return the vintages replaced."""
+    finish_stopped_merges(spark, path)
     index = read_vintage_index(spark, path)
     winners = later_vintages(batch_filings, index).cache()
     replaced = winners.count()
@@ -109,11 +135,11 @@ def upsert_ledger(spark: SparkSession, path: str, batch_filings: DataFrame,
     kept_index = (index.join(touched, ["fiscal_year", "quarter"], "left_semi")
                   .join(winners.select(*VINTAGE), list(VINTAGE), "left_anti"))
     merged_index = kept_index.unionByName(winners)
-    staging = os.path.join(shared_dir(spark), "vintage_ledger_staging", uuid.uuid4().hex)
+    staging = os.path.join(path, "staging", uuid.uuid4().hex)
     _write_partitions(merged, ledger_rows_path(staging))
     _write_partitions(merged_index, vintage_index_path(staging))
+    _mark(spark, staging, _WHOLE)
     winners.unpersist()
-    _write_partitions(read_stored_ledger(spark, staging), ledger_rows_path(path))
-    _write_partitions(read_vintage_index(spark, staging), vintage_index_path(path))
-    _remove_own_folder(spark, staging)
+    put_in_place(spark, path, staging)
+    remove_own_folder(spark, staging)
     return replaced
