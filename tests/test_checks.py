@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ledger_rows import catalog, filings, ledger, statement
 from vintage_ledger import jobs
@@ -13,6 +14,7 @@ from vintage_ledger.model import LEDGER_COLUMNS, STATEMENT_LINES, STATEMENT_TABL
 from vintage_ledger.plans import checks as K
 from vintage_ledger.sources import upsert as U
 from vintage_ledger.sources.ledger import StoredLedgerSource, build_ledger
+from vintage_ledger.sources.quarantine import filing_quarantine
 from vintage_ledger.sources.store import shared_dir, write_ledger
 from vintage_ledger.sources.tables import CashTables
 
@@ -68,6 +70,22 @@ def _tables(spark, receipts=((1, 1, 10.0),), filed=((1, 1, 2020, 4, 1),)):
     return filings(spark, [(*f[:4], dt.datetime(2020, 1, f[4])) for f in filed]), statements
 
 
+def test_quarantine_names_every_reason(spark):
+    """Deliberately damaged deliveries, made up for the test."""
+    filed, statements = _tables(spark, [(1, 1, 10.0), (1, 1, 10.0), (1, 1, 11.0), (1, 13, 5.0), (2, 2, 5.0)],
+                                [(1, 1, 2020, 4, 1), (2, 2, 2020, 4, 1)])
+    moved = filed.where("filing_id = 1").withColumn("entity_id", F.lit(7).cast("long"))
+    conflicting = filed.where("filing_id = 1").union(moved)
+    known = {(r.table_name, r.filing_id, r.month, r.reason, r.copies)
+             for r in filing_quarantine(conflicting, statements).collect()}
+    assert known == {("filings", 1, None, "conflict", 2), ("receipts", 1, 1, "duplicate", 2),
+                     ("receipts", 1, 1, "conflict", 2), ("receipts", 1, 13, "bad_month", 1),
+                     ("receipts", 2, 2, "orphan", 1)}
+    elsewhere = {(r.table_name, r.filing_id, r.month, r.reason, r.copies)
+                 for r in filing_quarantine(moved.union(moved), statements).where("filing_id = 1").collect()}
+    assert elsewhere >= {("filings", 1, None, "duplicate", 2), ("receipts", 1, 1, "mismatch", 3)}
+
+
 CHECKED_BY = ("annual_general_fund_totals", "actual_vs_projected_changes", "historical_annual_cash_flows",
               "historical_accuracy_of_revenue_projection", "annual_changes_in_revenue", "revision_size_quantiles",
               "revision_telescoping", "revision_bias_by_line")

@@ -11,30 +11,39 @@ entity, so an entity with very many filings does not concentrate work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..model import STATEMENT_LINES, STATEMENT_TABLES
 
 COLUMNS = ("table_name", "filing_id", "month", "reason", "copies")
 
 
-def _reason_rows(df: DataFrame, table: str, reason: str, copies: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), "filing_id",
-                     F.col("month").cast("int").alias("month"),
-                     F.lit(reason).alias("reason"), F.col(copies).cast("long").alias("copies"))
+def _problems(per_key: DataFrame, table: str, reasons: dict[str, Column]) -> DataFrame:
+    """One row per key and reason whose count of ``copies`` is not NULL, in one pass."""
+    found = F.array_compact(F.array(*[
+        F.when(copies.isNotNull(), F.struct(F.lit(reason).alias("reason"), copies.cast("long").alias("copies")))
+        for reason, copies in reasons.items()]))
+    return (per_key.select("filing_id", F.col("month").cast("int").alias("month"), F.explode(found).alias("p"))
+            .select(F.lit(table).alias("table_name"), "filing_id", "month", "p.reason", "p.copies"))
+
+
+def _over(limit: int, count: str) -> Column:
+    return F.when(F.col(count) > limit, F.col(count))
 
 
 def filing_problems(filings: DataFrame) -> DataFrame:
-    """Repeated and conflicting filings rows (month is NULL)."""
-    rows = filings.groupBy(*filings.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Repeated and conflicting filings rows (month is NULL).
+
+    Rows are told apart by a digest, so that long notes are not shuffled.
+    """
+    digest = F.sha2(F.to_json(F.struct(*filings.columns), {"ignoreNullFields": "false"}), 256)
+    rows = filings.groupBy("filing_id", digest.alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     per_filing = (rows.groupBy("filing_id")
                   .agg(F.count(F.lit(1)).alias("distinct_rows"),
                        F.max("n").alias("max_copies"))
                   .withColumn("month", F.lit(None).cast("int")))
-    return (_reason_rows(per_filing.where(F.col("max_copies") > 1), "filings", "duplicate",
-                         "max_copies")
-            .unionByName(_reason_rows(per_filing.where(F.col("distinct_rows") > 1), "filings",
-                                      "conflict", "distinct_rows")))
+    return _problems(per_filing, "filings", {"duplicate": _over(1, "max_copies"),
+                                             "conflict": _over(1, "distinct_rows")})
 
 
 def statement_problems(statement: DataFrame, table: str, filings: DataFrame) -> DataFrame:
@@ -59,16 +68,10 @@ def statement_problems(statement: DataFrame, table: str, filings: DataFrame) ->
                       F.sum(F.when(F.col("known").isNull(), F.col("n"))).alias("orphan_rows"),
                       F.sum(F.when(F.col("known") & F.col("matches").isNull(), F.col("n")))
                       .alias("mismatch_rows")))
-    return (_reason_rows(per_month.where(F.col("max_copies") > 1), table, "duplicate",
-                         "max_copies")
-            .unionByName(_reason_rows(per_month.where(F.col("distinct_rows") > 1), table,
-                                      "conflict", "distinct_rows"))
-            .unionByName(_reason_rows(per_month.where(F.col("orphan_rows") > 0), table,
-                                      "orphan", "orphan_rows"))
-            .unionByName(_reason_rows(per_month.where(F.col("mismatch_rows") > 0), table,
-                                      "mismatch", "mismatch_rows"))
-            .unionByName(_reason_rows(per_month.where(~F.col("month").between(1, 12)), table,
-                                      "bad_month", "rows")))
+    return _problems(per_month, table, {
+        "duplicate": _over(1, "max_copies"), "conflict": _over(1, "distinct_rows"),
+        "orphan": _over(0, "orphan_rows"), "mismatch": _over(0, "mismatch_rows"),
+        "bad_month": F.when(~F.col("month").between(1, 12), F.col("rows"))})
 
 
 def filing_quarantine(filings: DataFrame, statements: dict[str, DataFrame]) -> DataFrame:
