@@ -6,7 +6,9 @@ import os
 import pytest
 
 from vintage_ledger import jobs
+from vintage_ledger.sources.ledger import StoredLedgerSource
 from vintage_ledger.sources.store import work_dir
+from vintage_ledger.sources.tables import CashTables
 
 # Jobs that write tables, and the two whose single-partition step is bounded:
 # a top-100 ranking and a one-row scalar subquery.
@@ -43,6 +45,6 @@ def test_stored_ledger_prunes_vintage_partitions(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     path = work_dir(spark, data_dir, "plan-test-ledger")
     jobs.statement_ingest(spark, data_dir, out=path)
-    with jobs.stored_ledger(spark, data_dir, path):
-        plan = _plan(jobs.compare_to_last_quarter(spark, data_dir))
+    stored = StoredLedgerSource(CashTables(spark, data_dir), path)
+    plan = _plan(jobs.compare_to_last_quarter(spark, stored))
     assert "PartitionFilters: [" in plan and "fiscal_year" in plan.split("PartitionFilters: [")[1]
