@@ -14,12 +14,12 @@ from vintage_ledger import jobs
 from vintage_ledger.functions import columns_sql
 from vintage_ledger.operators import estimation_sql, vintages_sql
 from vintage_ledger.plans import (amendments_sql, analytics_sql, bundle_sql, fund_balances_sql,
-                                  general_fund_sql)
+                                  general_fund_sql, outlook_sql)
 from vintage_ledger.sources import accruals_sql, entities_sql, ledger_sql, quarantine_sql
 
 SQL_MODULES = (columns_sql, estimation_sql, vintages_sql, analytics_sql, fund_balances_sql,
                general_fund_sql, accruals_sql, entities_sql, ledger_sql, quarantine_sql,
-               amendments_sql, bundle_sql)
+               amendments_sql, bundle_sql, outlook_sql)
 KEYS = ("entity_id", "fiscal_year", "quarter", "kind", "name", "fiscal_month", "month_end",
         "filing_id", "table_name", "month", "reason", "horizon_quarter", "revision_rank",
         "entity_type", "region_code", "is_subtotal", "is_total", "report_group", "report")

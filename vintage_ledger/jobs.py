@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .model import (BALANCE_SHEET, CONSOLIDATED_CASH, DEFAULT_AS_OF, DEFAULT_YEAR_END_AS_OF,
                     FLOW_KINDS, FUND_BALANCE, GENERAL_FUND, LINE_CODE, MAIN_FUNDS, REVENUE,
-                    SPENDING,
+                    SPENDING, STATEMENT_LINES, TABLE_OF_KIND,
                     TOTAL_DISBURSEMENTS, TOTAL_RECEIPTS, TRAN, as_of as to_as_of)
 from .functions.calendar import with_actual_flags, with_fiscal_calendar, with_month_end
 from .functions.labels import vintage_labels as _vintage_labels, with_currency_labels
@@ -30,7 +30,9 @@ from .plans.bundle import report_bundle_backfill as _report_bundle_backfill
 from .plans import checks as K
 from .plans import fund_balances as FB
 from .plans import general_fund as GF
+from .plans import outlook as O
 from .plans.scorecard import scorecard
+from .sources.documents import source_report_parsing as _source_report_parsing
 from .sources.entities import entity_directory_clean as _entity_directory_clean, entity_types
 from .sources.filings import (chosen_filings, submitted_by,
                               vintage_filing_choice as _vintage_filing_choice)
@@ -41,6 +43,7 @@ from .sources.store import read_ledger, remove_own_folder, work_dir, write_ledge
 from .sources.tables import CashTables
 
 TOTAL_LINES = (LINE_CODE[TOTAL_RECEIPTS], LINE_CODE[TOTAL_DISBURSEMENTS])
+CATEGORY_LINES = tuple(c for kind in FLOW_KINDS for c in STATEMENT_LINES[TABLE_OF_KIND[kind]] if c not in TOTAL_LINES)
 # Every statement row gives one ledger row per column, so reading only the
 # main fund columns keeps the set of (vintage, month) rows unchanged.
 MAIN_FUND_LINES = tuple(LINE_CODE[n] for n in MAIN_FUNDS)
@@ -524,6 +527,24 @@ def revision_bias_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.revision_bias_by_line(_ledger(spark, data_dir, FLOW_KINDS))
 
 
+def year_end_outlook(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Likely year-end receipts, disbursements and General Fund, from past projections' errors."""
+    return O.year_end_outlook(_ledger(spark, data_dir, [REVENUE, SPENDING, FUND_BALANCE],
+                                      (*TOTAL_LINES, LINE_CODE[GENERAL_FUND])), as_of)
+
+
+def year_end_revision_bridge(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Which lines moved each entity's projected June General Fund balance since the last report."""
+    return O.year_end_revision_bridge(_ledger(
+        spark, data_dir, None, (*CATEGORY_LINES, LINE_CODE[TRAN], LINE_CODE[GENERAL_FUND])), as_of)
+
+
+def source_report_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement lines of the reports that were only published as text documents."""
+    tables = CashTables(spark, data_dir)
+    return _source_report_parsing(tables.table("report_documents"), tables.line_catalog)
+
+
 # Report bundles -----------------------------------------------------------------
 
 _WITHOUT_AS_OF = frozenset({"historical_monthly_cash_flows", "annual_tran"})

@@ -142,7 +142,17 @@ LINE_CATALOG_SCHEMA = T.StructType([
     T.StructField("display_order", T.IntegerType()),
 ])
 
+REPORT_DOCUMENTS_SCHEMA = T.StructType([
+    T.StructField("filing_id", T.LongType()),
+    T.StructField("entity_id", T.LongType()),
+    T.StructField("fiscal_year", T.IntegerType()),
+    T.StructField("quarter", T.IntegerType()),
+    T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("report_text", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
+    "report_documents": REPORT_DOCUMENTS_SCHEMA,
     "filings": FILINGS_SCHEMA,
     "entities": ENTITIES_SCHEMA,
     "accrual_balances": ACCRUAL_SCHEMA,

@@ -17,7 +17,7 @@ from ..functions.columns import C
 from ..model import (BALANCE_SHEET, FLOW_KINDS, FUND_BALANCE, GENERAL_FUND, REVENUE, SPENDING,
                      TOTAL_DISBURSEMENTS, TOTAL_RECEIPTS, TRAN, as_of as to_as_of)
 from ..operators import vintages as V
-from ..sources.filings import VINTAGE, chosen_filings, rank_within_vintage
+from ..sources.filings import VINTAGE, rank_within_vintage
 
 TOTAL_NAMES = (TOTAL_RECEIPTS, TOTAL_DISBURSEMENTS)
 
@@ -221,8 +221,9 @@ def peer_growth_rank(totals: DataFrame, types: DataFrame, as_of) -> DataFrame:
     """Projected receipts growth of each entity ranked among peers of the same type.
 
     ``totals`` is ``annual_general_fund_totals``; ``types`` maps entity_id to
-    its cleaned entity_type.  The ranking window holds one row per entity of a
-    type.
+    its cleaned entity_type.  There are few types, so a window per type would put
+    all its entities in one task.  Entities are ranked within slices of a tenth of
+    a percent of growth instead, and the sizes of a type's other slices are added.
     """
     v = to_as_of(as_of)
     t = totals.where((C.name == TOTAL_RECEIPTS) & C.fiscal_year.isin(v.year, v.year - 1))
@@ -233,12 +234,20 @@ def peer_growth_rank(totals: DataFrame, types: DataFrame, as_of) -> DataFrame:
                 & (C.last_year != 0))
          .select("entity_id", ((C.this_year - C.last_year) / C.last_year
                                * 100).alias("growth_pct")))
+    ranked = (g.join(types.select("entity_id", "entity_type"), "entity_id")
+              .withColumn("slice", F.floor(C.growth_pct * 10)))
+    sizes = ranked.groupBy("entity_type", "slice").agg(F.count(F.lit(1)).alias("n"))
     peers = Window.partitionBy("entity_type")
-    return (g.join(types.select("entity_id", "entity_type"), "entity_id")
-            .select("entity_id", "entity_type", "growth_pct",
-                    F.count(F.lit(1)).over(peers).alias("peer_count"),
-                    F.rank().over(peers.orderBy(C.growth_pct.desc())).alias("growth_rank"),
-                    F.percent_rank().over(peers.orderBy("growth_pct")).alias("pct_rank")))
+    below = F.sum("n").over(peers.orderBy("slice"))  # with the slice itself
+    slices = sizes.select(C.entity_type.alias("type"), C.slice.alias("of"), "n", below.alias("below"),
+                          F.sum("n").over(peers).alias("peer_count"))
+    near = Window.partitionBy("entity_type", "slice")
+    higher = C.peer_count - C.below + F.rank().over(near.orderBy(C.growth_pct.desc())) - 1
+    lower = C.below - C.n + F.rank().over(near.orderBy("growth_pct")) - 1
+    return (ranked.join(slices, C.entity_type.eqNullSafe(C.type) & (C.slice == C.of))
+            .select("entity_id", "entity_type", "growth_pct", "peer_count",
+                    (higher + 1).cast("int").alias("growth_rank"),
+                    F.when(C.peer_count > 1, lower / (C.peer_count - 1)).otherwise(0.0).alias("pct_rank")))
 
 
 def group_cash_rollup(vintage_entities: DataFrame, totals: DataFrame, balances: DataFrame,
@@ -320,16 +329,14 @@ def filing_timeliness(filings: DataFrame) -> DataFrame:
     """Days from each report quarter's end to each filing's arrival, and its rank.
 
     The rank is computed without a per-vintage window (see
-    ``rank_within_vintage``); the chosen filing is the vintage's latest,
-    joined back from the grouped choice.
+    ``rank_within_vintage``); the ledger uses the vintage's latest filing, the
+    one ranked last.
     """
-    ranked = rank_within_vintage(filings)
-    chosen = chosen_filings(filings).select(*VINTAGE, F.col("filing_id").alias("chosen_id"))
     qend = month_end("fiscal_year", C.quarter * 3)
-    return (ranked.join(chosen, list(VINTAGE))
+    return (rank_within_vintage(filings)
             .select("filing_id", *VINTAGE, qend.alias("quarter_end"),
                     F.datediff(F.to_date("submitted_at"), qend).alias("days_late"),
-                    (C.filing_id == C.chosen_id).alias("is_chosen"), "filing_rank"))
+                    (C.filing_rank == C.filing_count).alias("is_chosen"), "filing_rank"))
 
 
 def vintage_completeness(filings: DataFrame, chosen: DataFrame,

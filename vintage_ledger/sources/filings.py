@@ -65,7 +65,8 @@ def rank_within_vintage(filings: DataFrame) -> DataFrame:
     sizes, at most one row per vintage and date, give each slice its offset.
     The slices are defined by values, so a recomputed task numbers the same
     rows the same way.
-    Columns: filing_id, entity_id, fiscal_year, quarter, submitted_at, filing_rank.
+    Columns: filing_id, entity_id, fiscal_year, quarter, submitted_at, filing_rank and
+    filing_count (the vintage's filings, so the one with that rank is the latest).
     """
     keyed = filing_keys(filings).withColumn("slice", F.to_date("submitted_at"))
     local = F.row_number().over(Window.partitionBy(*VINTAGE, "slice")
@@ -74,10 +75,11 @@ def rank_within_vintage(filings: DataFrame) -> DataFrame:
     before = Window.partitionBy(*VINTAGE).orderBy("slice").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = sizes.select(*VINTAGE, "slice",
-                           F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+                           F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
+                           F.sum("n").over(Window.partitionBy(*VINTAGE)).alias("filing_count"))
     return (keyed.withColumn("local_rank", local).join(offsets, [*VINTAGE, "slice"])
             .select("filing_id", *VINTAGE, "submitted_at",
-                    (F.col("local_rank") + F.col("offset")).cast("int").alias("filing_rank")))
+                    (F.col("local_rank") + F.col("offset")).cast("int").alias("filing_rank"), "filing_count"))
 
 
 def previous_filing(ranked: DataFrame) -> DataFrame:
