@@ -108,6 +108,11 @@ def train_forest(findings: DataFrame) -> RandomForestClassificationModel:
     return RandomForestClassifier(numTrees=24, maxDepth=7, seed=3).fit(rows.select("features", "label"))
 
 
+def text_key(text: Column) -> Column:
+    """Tells texts apart where ``doc_id`` is missing or repeated."""
+    return F.xxhash64(text.cast("string"))
+
+
 def candidates(documents: DataFrame, path: str) -> DataFrame:
     """Every token of every text that looks like a credential, with the text around it."""
     marked = F.regexp_replace("text", CANDIDATE, f"{_MARK}$0{_END}")
@@ -116,10 +121,12 @@ def candidates(documents: DataFrame, path: str) -> DataFrame:
         F.right(F.element_at(F.split(F.element_at(parts, i + 1), _END), -1), F.lit(CONTEXT)).alias("before"),
         F.substring_index(x, _END, 1).alias("candidate"),
         F.left(F.element_at(F.split(x, _END), 2), F.lit(CONTEXT)).alias("after")))
-    texts = documents.select("doc_id", F.col(path).cast("string").alias("path"),
+    texts = documents.select("doc_id", text_key(F.col("text")).alias("text_key"),
+                             F.col(path).cast("string").alias("path"),
                              F.translate(F.col("text").cast("string"), _MARK + _END, "").alias("text"))
-    return (texts.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "path", F.explode(pieces).alias("found"))
-            .select("doc_id", "path", "found.*"))
+    return (texts.where(F.col("text").rlike(CANDIDATE))
+            .select("doc_id", "text_key", "path", F.explode(pieces).alias("found"))
+            .select("doc_id", "text_key", "path", "found.*"))
 
 
 def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, path: str = "source",
@@ -127,8 +134,8 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, path:
     """Credentials that stand in the documents' texts.
 
     Returns a row for each place: ``doc_id``, ``path`` (the column that tells where a document comes
-    from), ``before`` and ``after`` (text around it), ``candidate`` and ``probability``, at least
-    ``least``.  ``labelled`` are reviewed findings to train on; without them
+    from), ``before`` and ``after`` (text around it), ``candidate``, ``probability``, at least
+    ``least``, and ``text_key`` (a hash of the text).  ``labelled`` are reviewed findings to train on; without them
     :func:`training_findings` serves.  Null and empty texts hold none.
     """
     labelled = training_findings(documents.sparkSession) if labelled is None else labelled
@@ -136,14 +143,18 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, path:
         with_features(candidates(documents, path)))
     scored = train_forest(labelled).transform(found)
     return (scored.withColumn("probability", vector_to_array("probability")[1]).where(F.col("probability") >= least)
-            .select("doc_id", "path", "before", "candidate", "after", "probability"))
+            .select("doc_id", "path", "before", "candidate", "after", "probability", "text_key"))
 
 
 def redact(documents: DataFrame, secrets: DataFrame, by: str = "<secret>") -> DataFrame:
-    """The documents, with their columns as they are, after replacing each found credential."""
-    tokens = durable(secrets.where("doc_id is not null").groupBy(F.col("doc_id").alias("_secret_doc"))
-                     .agg(F.collect_set("candidate").alias("_secrets")))
-    text = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")), F.col("text"),
-                       lambda text, token: F.replace(text, token, F.lit(by)))
-    return (documents.join(broadcast_if_small(tokens), F.col("doc_id") == F.col("_secret_doc"), "left")
-            .withColumn("text", text).select(*documents.columns))
+    """The documents, with their columns as they are, after replacing each found credential.
+
+    Credentials go with the text they were found in, so documents without an id are cleaned too.
+    A longer credential is replaced before one that is a part of it.
+    """
+    found = F.struct((-F.length("candidate")).alias("order"), "candidate")
+    tokens = durable(secrets.groupBy(F.col("text_key").alias("_secret_text"))
+                     .agg(F.sort_array(F.collect_set(found)).alias("_secrets")))
+    text = F.aggregate("_secrets", F.col("text"), lambda text, token: F.replace(text, token["candidate"], F.lit(by)))
+    return (documents.join(broadcast_if_small(tokens), text_key(F.col("text")) == F.col("_secret_text"), "left")
+            .withColumn("text", F.coalesce(text, "text")).select(*documents.columns))
