@@ -120,14 +120,16 @@ def _build(notices: dict[str, tuple[str, ...]], phrases: dict[str, str]) -> _Not
 
 def _covered(runs: list[tuple[int, int, int]]) -> int:
     """Most notice words that runs ``(start, notice start, words)`` cover in one chain."""
-    best: list[tuple[int, int, int]] = []  # words covered, end in the document, end in the notice
+    open_chains: list[tuple[int, int, int]] = []  # words covered, end in the document, end in the notice
+    most = 0
     for start, place, words in runs:
-        before = 0
-        for covered, end, notice_end in best:
-            if end <= start <= end + MOST_GAP and notice_end <= place:
-                before = max(before, covered)
-        best.append((before + words, start + words, place + words))
-    return max((covered for covered, _, _ in best), default=0)
+        # Runs come in the document's order: a chain that ended too far back stays behind.
+        open_chains = [chain for chain in open_chains if start <= chain[1] + MOST_GAP]
+        covered = words + max((covered for covered, end, notice_end in open_chains
+                               if end <= start and notice_end <= place), default=0)
+        open_chains.append((covered, start + words, place + words))
+        most = max(most, covered)
+    return most
 
 
 def _read_row(code: list[int], stretches: list[tuple[int, int]], notices: _Notices) -> tuple:
