@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import durable
+from .storage import by_batch, durable
 from .words import ALPHANUMERIC, WordReader, mix, slices
 
 #: Shorter items say too little to tell a leak from a common phrase.
@@ -176,8 +176,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: floa
     found = None
     for k in range(blocks):
         block = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
-        leaks = documents.mapInArrow(
-            _search(_index(block.collect()), edit_share),
+        leaks = documents.transform(
+            by_batch, _search(_index(block.collect()), edit_share),
             "doc_id long, item_id long, first_word long, edits int, item_words int")
         found = leaks if found is None else found.union(leaks)
     return found

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .licence_texts import NOTICES, PHRASES
+from .storage import by_batch
 from .words import ALPHANUMERIC, WordReader, mix, slices
 
 LEAST_RUN = 3
@@ -211,6 +212,6 @@ def scan_licences(documents: DataFrame, notices: dict[str, tuple[str, ...]] = NO
     empty texts have none, no labels and a score of 0.
     """
     return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(_scan(_build(notices, phrases)),
+            .transform(by_batch, _scan(_build(notices, phrases)),
                         "doc_id long, n_words long, n_base long, first_word long, last_word long, "
                         "base_labels string, labels string, score double"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import durable
+from .storage import by_batch, durable
 
 #: Vectors that the centroids are fitted on, at most.  Every vector is indexed.
 SAMPLE_ROWS = 20_000
@@ -215,7 +215,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5,
             .orderBy(F.desc("count"), "length").first())
     length, rows = (most["length"], most["count"]) if most else (1, 0)
     usable = usable.where(F.size("embedding") == length)
-    vectors = durable(usable.mapInArrow(_packed, "vec_id long, vector binary"))
+    vectors = durable(usable.transform(by_batch, _packed, "vec_id long, vector binary"))
     same = Window.partitionBy("vector").orderBy("vec_id")
     entries = (vectors.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
                .drop("copy"))
@@ -225,7 +225,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5,
                    if sample else np.ones((1, length), np.float32))
     centroids = min(MOST_CENTROIDS, max(1, round((rows / ENTRIES_PER_CELL) ** 0.5)))
     books = tuple(_fit(half, centroids) for half in _halves(sample))
-    indexed = durable(entries.mapInArrow(_assign(books), "vec_id long, vector binary, first long, second long"))
+    indexed = durable(entries.transform(
+        by_batch, _assign(books), "vec_id long, vector binary, first long, second long"))
     held = np.zeros((len(books[0]), len(books[1])), dtype=np.int64)
     for cell in indexed.groupBy("first", "second").count().collect():
         held[cell["first"], cell["second"]] = cell["count"]
@@ -233,7 +234,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5,
 
     asked = vectors.where(is_query)
     once = asked.groupBy("vector").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "vector")
-    visits = once.mapInArrow(_visit(books, held, wanted),
+    visits = once.transform(by_batch, _visit(books, held, wanted),
                              "vec_id long, vector binary, first long, block long, seconds binary")
     blocks = F.array(*[F.lit(max(1, -(-int(n) // BLOCK))) for n in held.sum(axis=1)])
     block = F.pmod(F.xxhash64("vec_id"), F.element_at(blocks, F.col("first").cast("int") + 1))
@@ -242,7 +243,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5,
              .unionByName(visits.select("*", F.lit(None).cast("long").alias("second"),
                                         F.lit(1).alias("is_query")))
              .repartition("first", "block").sortWithinPartitions("first", "block", "is_query")
-             .mapInArrow(_rank(k + 1), "asked long, vec_id long, score double"))
+             .transform(by_batch, _rank(k + 1), "asked long, vec_id long, score double"))
     nearest = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("near", F.row_number().over(nearest)).where(F.col("near") <= k + 1)
     same_query = asked.join(once.withColumnRenamed("vec_id", "asked"), "vector").select(

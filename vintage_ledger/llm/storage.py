@@ -1,13 +1,17 @@
-"""Cutting lineage in the cluster's shared folder, and broadcasts behind a size check."""
+"""Cutting lineage in the cluster's shared folder, broadcasts behind a size check, small Arrow batches."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import shared_dir
 
 BROADCAST_ROWS = 100_000
+BATCH_BYTES = 4_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def durable(frame: DataFrame) -> DataFrame:
@@ -29,3 +33,16 @@ def broadcast_if_small(stored: DataFrame, most_rows: int = BROADCAST_ROWS) -> Da
     A larger one is returned as it is and joined by a shuffle.
     """
     return F.broadcast(stored) if stored.limit(most_rows + 1).count() <= most_rows else stored
+
+
+def by_batch(frame: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` with batches of a few megabytes, or one longer row.
+
+    Spark lets a batch grow to 64 MB, and an executor holds each several times over: in its
+    own buffers, in Python's and in what is made of it there.  The limit is a setting of the
+    session; unless the session has one of its own, it is lowered for good.
+    """
+    conf = frame.sparkSession.conf
+    if _BATCH_SETTING not in conf.getAll:
+        conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    return frame.mapInArrow(function, schema)

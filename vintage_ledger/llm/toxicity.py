@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import by_batch
 from .words import ALPHANUMERIC, WordReader, slices
 
 HASH_BITS = 20
@@ -136,7 +137,7 @@ def train(documents: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -
              .distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_rows))
     rows = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .join(F.broadcast(known), "doc_id").select("label", "text")
-            .mapInArrow(_terms, "label int, terms binary").toArrow())
+            .transform(by_batch, _terms, "label int, terms binary").toArrow())
     label = np.array(rows["label"].to_pylist(), dtype=np.float64)
     sets = [np.frombuffer(t, dtype=np.int32) for t in rows["terms"].to_pylist()]
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets]).astype(np.int64)
@@ -151,6 +152,6 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     score.  Null and empty texts get the score of a text without any known term.
     """
     scored = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-              .mapInArrow(_score(train(documents, labels)), "doc_id long, score double"))
+              .transform(by_batch, _score(train(documents, labels)), "doc_id long, score double"))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

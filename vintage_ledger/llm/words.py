@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1_000_000
 
@@ -102,15 +103,13 @@ class WordReader:
 def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most ``most`` bytes of text, or one longer row."""
     texts = batch.column(column)
-    sizes = np.asarray(texts.cast(pa.large_binary()).fill_null(b"").value_lengths()
-                       if hasattr(texts, "value_lengths")
-                       else pa.compute.binary_length(texts.cast(pa.large_binary())).fill_null(0))
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     start, held = 0, 0
     for i, size in enumerate(sizes):
         if i > start and held + size > most:
             yield batch.slice(start, i - start)
             start, held = i, 0
-        held += int(size)
+        held += size
     if start < len(sizes):
         yield batch.slice(start)
 
