@@ -56,6 +56,18 @@ def test_main_text(spark):
     assert got[0].n_chars == len(text) and got[0].url == "http://h.com/0"
 
 
+def test_an_article_of_several_containers_stays_whole(spark):
+    words = "a line of the story that goes on for a while"
+    inside = (f"<article><h1>T</h1><section class='a'><p>{words}</p><blockquote>{words}</blockquote></section>"
+              f"<section class='b'>{words}</section></article><div>aside from it</div>")
+    beside = (f"<div class='story'><div id='x'>{words}</div><div class='y'>{words}</div><div class='z'>{words}</div></div>"
+              "<div>aside from it</div>")
+    rows = [(1, "http://a.com/", inside), (2, "http://b.com/", beside)]
+    got = {r.page_id: r.text for r in extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "\n".join(["T", *[words] * 3]), 2: "\n".join([words] * 3)}
+
+
 def test_neighbours_reach_their_recall(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(3000, 16)).astype(np.float32)

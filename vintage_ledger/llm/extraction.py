@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import broadcast_if_small, durable
+from .storage import by_batch, broadcast_if_small, durable
 from .urls import host_and_path
 from .words import slices
 
-CONTAINERS = frozenset("html body main article section div td center blockquote".split())
+CONTAINERS = frozenset("html body main article section div td center".split())
 #: Elements that start and end a block of text; other ones stand within a line.
 BLOCKS = CONTAINERS | frozenset(
-    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre table thead tbody tfoot tr th caption figure "
+    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote table thead tbody tfoot tr th caption figure "
     "figcaption details summary address hr title".split())
 #: Elements whose content is never part of the main text.
 LEFT_OUT = frozenset(
@@ -50,10 +50,14 @@ _SPACE = re.compile(r"\s+")
 @dataclass
 class _Container:
     path: str
-    depth: int
+    around: _Container | None = None
     blocks: list[str] = field(default_factory=list)
-    own: int = 0  # characters of text that stand in it, in no container within
-    linked: int = 0
+    own: int = 0  # characters of text that stand in it, in no container within, less those of links
+    whole: int = 0  # the same with the containers within
+
+    def in_article(self) -> bool:
+        """Whether an ``article`` element is somewhere around it."""
+        return any(step.split(".")[0] == "article" for step in self.path.split("/")[:-1])
 
 
 def _step(tag: str, attributes: str) -> tuple[str, bool]:
@@ -80,7 +84,7 @@ def containers(page: str) -> list[_Container]:
 
 
 def _read(page: str, by_name: bool) -> list[_Container]:
-    top = _Container("", 0)
+    top = _Container("")
     found, stack = [top], [top]
     left_out: list[str] = []  # open elements of the innermost left-out kind
     line: list[str] = []
@@ -91,9 +95,9 @@ def _read(page: str, by_name: bool) -> list[_Container]:
         text = _SPACE.sub(" ", html.unescape("".join(line))).strip()
         line.clear()
         if text:
-            stack[-1].own += len(text)
-            stack[-1].linked += linked
+            stack[-1].own += len(text) - 2 * linked
             for container in stack:
+                container.whole += len(text) - 2 * linked
                 container.blocks.append(text)
         linked = 0
 
@@ -127,7 +131,7 @@ def _read(page: str, by_name: bool) -> list[_Container]:
             if aside or tag in LEFT_OUT and tag != "input":
                 left_out = [tag]
             elif tag in CONTAINERS:
-                stack.append(_Container(f"{stack[-1].path}/{name}", len(stack)))
+                stack.append(_Container(f"{stack[-1].path}/{name}", stack[-1]))
                 found.append(stack[-1])
     if not left_out:
         line.append(page[at:])
@@ -136,8 +140,16 @@ def _read(page: str, by_name: bool) -> list[_Container]:
 
 
 def _best(found: list[_Container]) -> _Container:
-    """The container with the most text of its own that is not links; the first of equals."""
-    return max(found, key=lambda c: c.own - 2 * c.linked)
+    """The container of the main text.
+
+    It starts from the one with the most text of its own that is not links, the first of equals.
+    Where that is only a part, inside an ``article`` or with less than half of the text of what is
+    around it, the article is spread over several containers, and the one around them is taken.
+    """
+    best = max(found, key=lambda c: c.own)
+    while best.around and (best.in_article() or 2 * best.whole < best.around.whole):
+        best = best.around
+    return best
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +158,7 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = [_best(containers(page or "")) for page in part.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [part.column("host"), pa.array([c.path for c in best]),
-                 pa.array([max(0, c.own - 2 * c.linked) for c in best], pa.int64())],
+                 pa.array([max(0, c.whole) for c in best], pa.int64())],
                 ["host", "container", "characters"])
 
 
@@ -181,12 +193,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host, _ = host_and_path(F.col("url").cast("string"))
     pages = pages.select("page_id", "url", F.col("html").cast("string"), host.alias("host"))
-    agreed = (pages.select("host", "html").mapInArrow(_votes, "host string, container string, characters long")
+    agreed = (pages.select("host", "html").transform(by_batch, _votes, "host string, container string, characters long")
               .where("characters > 0")
               .groupBy("host", "container").agg(F.count("*").alias("votes"), F.sum("characters").alias("characters"))
               .groupBy("host").agg(F.min(F.struct(-F.col("votes"), -F.col("characters"), "container")).alias("best"))
               .select("host", "best.container"))
     return (pages.join(broadcast_if_small(durable(agreed)), "host", "left")
             .select("page_id", "url", "html", "container")
-            .mapInArrow(_extract, pages.select("page_id", "url").schema.simpleString()[7:-1].replace(":", " ")
+            .transform(by_batch, _extract, pages.select("page_id", "url").schema.simpleString()[7:-1].replace(":", " ")
                         + ", text string, n_chars long, container string"))
