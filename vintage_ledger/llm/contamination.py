@@ -1,12 +1,13 @@
 """Benchmark passages in training documents, found despite edits.
 
 Word pairs are the symbols of a text.  The CGK random walk reads a text through a pointer
-that advances, or stays, by a random bit of the symbol it stands on, so two texts that
-differ by a few edits soon read the same symbols again: edit distance becomes Hamming
-distance.  Every window of a document and every benchmark item is walked so, a few places
-of the walk are sampled as its signature, and equal signatures propose a match.  Several
-walks, from several starts in each item, bring the recall to its target.  A proposal counts
-once the exact edit distance between the item and the document's words confirms it.
+that advances, or stays, by a random bit of the symbol it stands on; what it reads is a
+signature, and equal signatures propose a match.  Edits of up to a fifth of an item's words
+can leave as few as three words in a row intact, anywhere in it.  So walks start at every
+pair of an item and read two symbols, and each is taken together with its opposite, which
+advances where the other stays: one of the two reads on, and no intact place is missed.
+An edit spoils three such places at most, so a leak has many of them close together; where
+there are enough, the exact edit distance between the item and the document's words decides.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ from .words import ALPHANUMERIC, WordReader, mix, slices
 
 #: Shorter items say too little to tell a leak from a common phrase.
 LEAST_WORDS = 8
-WALKS, STARTS, SAMPLES = 12, 5, 2
+#: Words that a walk reads: two symbols, which are pairs.
+READ_WORDS = 3
 BLOCK_ITEMS = 20_000
 _FILTER_BITS = 20
+_TURN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _pairs(code: np.ndarray) -> np.ndarray:
@@ -36,60 +39,70 @@ def _pairs(code: np.ndarray) -> np.ndarray:
     return out
 
 
-def _window(words: int) -> int:
-    """Steps to walk for a text of so many words: a power of two that stays within it."""
-    return 1 << min(6, int(words - 1).bit_length() - 1)
-
-
-def _signatures(symbols: np.ndarray, starts: np.ndarray, steps: int, walk: int) -> np.ndarray:
-    """Sampled places of one random walk from each start."""
-    draw = np.random.default_rng([steps, walk])
-    sampled = {0, *(1 + draw.choice(steps - 1, size=min(SAMPLES, steps - 1), replace=False)).tolist()}
-    turns = draw.integers(1, 1 << 63, size=steps, dtype=np.uint64) | np.uint64(1)
-    at, found = starts.copy(), np.full(len(starts), steps * 1000 + walk, dtype=np.uint64)
-    for step in range(max(sampled) + 1):
-        seen = symbols[np.minimum(at, len(symbols) - 1)]
-        if step in sampled:
-            found = mix(found + seen)
-        at += ((seen * turns[step]) >> np.uint64(63)).astype(at.dtype)
+def _signatures(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """What the walk or its opposite reads from each start, whichever of them advances."""
+    found = np.zeros(len(starts), dtype=np.uint64)
+    turn = (symbols[starts] * _TURN) >> np.uint64(63)
+    for opposite in (0, 1):
+        at = starts + (turn ^ np.uint64(opposite)).astype(starts.dtype)
+        moved = at > starts
+        read = mix(mix(symbols[starts[moved]] + np.uint64(opposite)) + symbols[at[moved]])
+        found[moved] = read
     return found
 
 
 @dataclass
 class _Index:
-    """Signatures of a block of items, by number of steps."""
+    """Signatures of a block of items, in order, with the item and the place in it of each."""
 
     items: list[tuple[int, np.ndarray]]
     words: list[set[int]]
-    first: dict[int, np.ndarray]  # which low bits a window's first symbol may have
-    exact: dict[int, np.ndarray]
-    signatures: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    first: np.ndarray  # which low bits a walk's first symbol may have
+    signatures: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
 
 
 def _index(rows: list) -> _Index:
     words = WordReader(ALPHANUMERIC).read(pa.array([r.text for r in rows], pa.large_string()))
     items = [(r.item_id, words.code[a:b]) for r, a, b in zip(rows, words.first[:-1], words.first[1:])
              if b - a >= LEAST_WORDS]
-    starts: dict[int, list[tuple[int, int]]] = {}
+    first = np.zeros(1 << _FILTER_BITS, dtype=bool)
+    found, item, offset = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
     for i, (_, code) in enumerate(items):
-        for start in range(min(STARTS, len(code) - LEAST_WORDS + 1)):
-            starts.setdefault(_window(len(code) - start), []).append((i, start))
-    first, exact, signatures = {}, {}, {}
-    for steps, places in starts.items():
-        found, item, offset, anchors = [], [], [], []
-        for i, start in places:
-            symbols = _pairs(items[i][1])
-            anchors.append(symbols[start])
-            for walk in range(WALKS):
-                found.append(_signatures(symbols, np.array([start]), steps, walk)[0])
-                item.append(i)
-                offset.append(start)
-        order = np.argsort(np.array(found, dtype=np.uint64))
-        signatures[steps] = tuple(np.array(x)[order] for x in (found, item, offset))
-        exact[steps] = np.unique(np.array(anchors, dtype=np.uint64))
-        first[steps] = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        first[steps][exact[steps] & np.uint64((1 << _FILTER_BITS) - 1)] = True
-    return _Index(items, [set(code.tolist()) for _, code in items], first, exact, signatures)
+        symbols, starts = _pairs(code), np.arange(len(code) - READ_WORDS + 1)
+        first[symbols[starts] & np.uint64((1 << _FILTER_BITS) - 1)] = True
+        found.append(_signatures(symbols, starts))
+        item.append(np.full(len(starts), i, dtype=np.int32))
+        offset.append(starts.astype(np.int32))
+    signatures = np.concatenate(found)
+    order = np.argsort(signatures, kind="stable")
+    return _Index(items, [set(code.tolist()) for _, code in items], first, signatures[order],
+                  np.concatenate(item)[order], np.concatenate(offset)[order])
+
+
+def _proposals(index: _Index, code: np.ndarray, first: np.ndarray, edit_share: float) -> list[tuple[int, int, int]]:
+    """``(row, item, start)`` where enough intact places of an item lie as close as its edits allow."""
+    symbols = _pairs(code)
+    starts = np.flatnonzero(index.first[symbols & np.uint64((1 << _FILTER_BITS) - 1)])
+    starts = starts[starts < len(code) - READ_WORDS + 1]
+    read = _signatures(symbols, starts)
+    a, b = np.searchsorted(index.signatures, read, "left"), np.searchsorted(index.signatures, read, "right")
+    starts, a, count = starts[b > a], a[b > a], (b - a)[b > a]
+    if not len(starts):
+        return []
+    at = np.repeat(a - np.cumsum(count) + count, count) + np.arange(count.sum())
+    row = np.repeat(np.searchsorted(first, starts, "right") - 1, count)
+    item, start = index.item[at].astype(np.int64), np.repeat(starts, count) - index.offset[at]
+    order = np.lexsort((start, item, row))
+    row, item, start = row[order], item[order], start[order]
+    size = np.array([len(words) for _, words in index.items])[item]
+    most = (edit_share * size).astype(np.int64)
+    last = np.arange(len(row)) + np.maximum(size - READ_WORDS + 1 - READ_WORDS * most, 1) - 1
+    inside = last < len(row)
+    last = np.minimum(last, len(row) - 1)
+    enough = inside & (row[last] == row) & (item[last] == item) & (start[last] - start <= most)
+    return sorted(set(zip(row[enough].tolist(), item[enough].tolist(), start[enough].tolist())))
 
 
 def edits_within(item: np.ndarray, text: np.ndarray) -> int:
@@ -109,40 +122,20 @@ def _search(index: _Index, edit_share: float):
         for batch in batches:
             for part in slices(batch):
                 words = reader.read(part.column("text"))
-                if len(words.code) < 2:
-                    continue
-                symbols = _pairs(words.code)
-                low = (symbols & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
-                proposed: set[tuple[int, int]] = set()
-                for steps, (signatures, item, offset) in index.signatures.items():
-                    starts = np.flatnonzero(index.first[steps][low])
-                    exact = index.exact[steps]
-                    near = np.minimum(np.searchsorted(exact, symbols[starts]), len(exact) - 1)
-                    starts = starts[exact[near] == symbols[starts]]
-                    for walk in range(WALKS):
-                        found = _signatures(symbols, starts, steps, walk)
-                        a = np.searchsorted(signatures, found, "left")
-                        b = np.searchsorted(signatures, found, "right")
-                        for k in np.flatnonzero(b > a):
-                            proposed.update((int(item[m]), int(starts[k] - offset[m]))
-                                            for m in range(a[k], b[k]))
                 best: dict[tuple[int, int], tuple[int, int]] = {}
-                for i, start in sorted(proposed):
+                for row, i, start in _proposals(index, words.code, words.first, edit_share):
+                    if best.get((row, i), (1, 0))[0] == 0:
+                        continue
                     code = index.items[i][1]
-                    # The proposed start may lie a few words before its document's first.
-                    ends = np.clip([start, start + STARTS], 0, len(words.code) - 1)
-                    for row in {*(np.searchsorted(words.first, ends, "right") - 1).tolist()}:
-                        if best.get((row, i), (1, 0))[0] == 0:
-                            continue
-                        first, last = int(words.first[row]), int(words.first[row + 1])
-                        most = int(edit_share * len(code))
-                        near = words.code[max(first, start - most):min(last, start + len(code) + most)]
-                        if len(index.words[i].difference(near.tolist())) > most:
-                            continue  # every word that is missing costs an edit
-                        edits = edits_within(code, near)
-                        if edits <= most:
-                            found = edits, max(start - first, 0)
-                            best[row, i] = min(best.get((row, i), found), found)
+                    first, last = int(words.first[row]), int(words.first[row + 1])
+                    most = int(edit_share * len(code))
+                    near = words.code[max(first, start - most):min(last, start + len(code) + most)]
+                    if len(index.words[i].difference(near.tolist())) > most:
+                        continue  # every word that is missing costs an edit
+                    edits = edits_within(code, near)
+                    if edits <= most:
+                        found = edits, max(start - first, 0)
+                        best[row, i] = min(best.get((row, i), found), found)
                 if best:
                     rows = pa.array([r for r, _ in best])
                     yield pa.RecordBatch.from_arrays(
