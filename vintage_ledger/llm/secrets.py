@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from .storage import broadcast_if_small, durable
 
-#: A token of at least 16 such characters that holds a digit and a letter.
-CANDIDATE = (r"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/.-]*[0-9])(?=[0-9_+/.-]*[A-Za-z])"
-             r"[A-Za-z0-9_+/.-]{16,}={0,2}(?![A-Za-z0-9_+/=.@-])")
+_TOKEN = (r"(?=[A-Za-z_+/.-]*[0-9])(?=[0-9_+/.-]*[A-Za-z])[A-Za-z0-9_+/.-]{16,}={0,2}"
+          r"(?![A-Za-z0-9_+/=.-])")
+#: A token of at least 16 such characters that holds a digit and a letter.  Before an @ it may be the
+#: name of an e-mail address, which is none, or the password of ``user:password@host``.
+CANDIDATE = (rf"(?<![A-Za-z0-9_+/.-])(?:{_TOKEN}(?!@[A-Za-z0-9-]+\.[A-Za-z0-9])"
+             rf"|(?<=[^\s:]:)(?<!(?i:mail|from|to|cc):){_TOKEN}(?=@))")
 CONTEXT = 48
 
 #: Words before a credential, before a look-alike, and words that identifiers are made of.
@@ -35,7 +38,7 @@ DICTIONARY = ("account", "admin", "app", "article", "build", "cache", "chapter",
 EXAMPLE_PATHS = ("demo", "doc", "docs", "example", "examples", "fixture", "fixtures", "sample", "test", "tests")
 
 FEATURES = ("length", "digits", "upper", "transitions", "coverage", "hexadecimal", "symbols", "assigned", "quoted",
-            "secret_word", "harmless_word", "example_path")
+            "secret_word", "harmless_word", "example_path", "login")
 _MARK, _END = "\u0001", "\u0002"
 
 
@@ -65,6 +68,7 @@ def with_features(findings: DataFrame) -> DataFrame:
         "secret_word": _any_word(before, SECRET_WORDS),
         "harmless_word": _any_word(before, HARMLESS_WORDS),
         "example_path": _any_word(F.coalesce("path", F.lit("")), EXAMPLE_PATHS),
+        "login": F.coalesce(before.endswith(":") & F.col("after").startswith("@"), F.lit(False)).cast("double"),
     }
     return findings.withColumns(features)
 
@@ -94,11 +98,15 @@ def training_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
         F.concat(word(5), F.lit("/"), word(6), F.lit("_"), word(7), number, F.lit(".txt"))))
     start = F.when(secret, F.concat(pick(10, SECRET_WORDS), pick(11, (' = "', "=", ": ", " = '", '": "', " ")))) \
         .otherwise(F.concat(pick(12, (*HARMLESS_WORDS, *DICTIONARY)), pick(13, (" ", " ", ": ", "=", ' = "', " ("))))
+    login = secret & (F.pmod(F.xxhash64("id", F.lit(19)), F.lit(5)) == 0)
+    start = F.when(login, F.concat(pick(20, ("https://", "postgres://", "ftp://", "")), word(21), F.lit(":"))) \
+        .otherwise(start)
     path = F.when(secret, pick(14, ("src/main", "config", "deploy", "notes"))).otherwise(
         pick(15, ("src/main", "tests", "docs", "notes", "examples")))
     return spark.range(rows).select(
         path.alias("path"), F.concat(word(16), F.lit(" "), word(17), F.lit(" "), start).alias("before"),
-        token.alias("candidate"), F.concat(F.lit('" '), word(18)).alias("after"), secret.cast("double").alias("label"))
+        token.alias("candidate"), F.concat(F.when(login, "@").otherwise('" '), word(18)).alias("after"),
+        secret.cast("double").alias("label"))
 
 
 def train_forest(findings: DataFrame) -> RandomForestClassificationModel:
