@@ -68,6 +68,25 @@ def test_an_article_of_several_containers_stays_whole(spark):
     assert got == {1: "\n".join(["T", *[words] * 3]), 2: "\n".join([words] * 3)}
 
 
+def test_left_out_elements_end_where_their_closing_tag_is_omitted(spark):
+    pages = {
+        "<html><head><title>T</title><meta name=a><body><p>One<p>Two</html>": "One\nTwo",
+        "<head><title>T</title><p>One": "One",
+        "<head><title>T</title>One": "One",
+        "<body><div><p class='byline'>By me<p>One<p>Two</div></body>": "One\nTwo",
+        "<body><div><p class='byline'>By me</div><p>One</body>": "One",
+        "<ul><li class='share'>Share<ul><li>a<li>b</ul>more<li>One<li>Two</ul>": "One\nTwo",
+        "<table><tr><td class='sidebar'>Links<table><tr><td>x</table></div><td>One<tr><td>Two</table>": "One\nTwo",
+        "<body><nav><ul><li>a<li>b</ul></nav><p>One": "One",
+        "<form action='/'><nav>Menu</nav><div><p>One</p><select><option>x<option>y</select></div></form>": "One",
+        "<body><form>Search</form><p>One and more</p></body>": "One and more",
+    }
+    rows = [(i, f"http://h{i}.com/", page) for i, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in sorted(got)] == list(pages.values())
+
+
 def test_neighbours_reach_their_recall(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(3000, 16)).astype(np.float32)

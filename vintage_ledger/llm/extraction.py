@@ -38,6 +38,23 @@ SURROUNDINGS = frozenset(
     "recommended related replies reply respond search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe tags toc toolbar widget".split())
 
+#: What may stand in a head; anything else ends it.
+HEAD_CONTENT = frozenset("title meta link base basefont bgsound noscript template object".split())
+_CELLS, _ROWS = frozenset("td th".split()), frozenset("tr thead tbody tfoot".split())
+#: Start tags that end an element whose own closing tag may be omitted, unless within one of the others.
+ENDED_BY = {
+    "p": (BLOCKS | frozenset("nav aside footer header form menu dialog".split()), frozenset(["button", "object"])),
+    "li": (frozenset(["li"]), frozenset("ul ol menu".split())),
+    "dt": (frozenset("dt dd".split()), frozenset(["dl"])), "dd": (frozenset("dt dd".split()), frozenset(["dl"])),
+    "td": (_CELLS | _ROWS, frozenset(["table"])), "th": (_CELLS | _ROWS, frozenset(["table"])),
+    "tr": (_ROWS, frozenset(["table"])),
+    **{tag: (_ROWS - {"tr"}, frozenset(["table"])) for tag in ("thead", "tbody", "tfoot")},
+    "option": (frozenset("option optgroup".split()), frozenset()),
+}
+_VOID = frozenset("hr input".split())
+#: Closing tags within a table's cell end nothing outside the table, save for the table's own parts.
+_CELL_WALLS, _TABLE_PARTS = _CELLS | {"table", "caption"}, _ROWS | _CELLS | {"table", "body", "html"}
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|textarea|xmp)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -45,6 +62,7 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
+_FORM = re.compile(r"<form\b", re.IGNORECASE)
 
 
 @dataclass
@@ -76,17 +94,59 @@ def _step(tag: str, attributes: str) -> tuple[str, bool]:
 def containers(page: str) -> list[_Container]:
     """All containers of a page in order, each with the blocks of text anywhere within it.
 
-    Where the names of surroundings leave nothing, as when they also name the frame around
-    everything, only the tags tell what to leave out.
+    Forms are left out unless they hold most of the page's text, as where one is the frame around
+    everything.  Where the names of surroundings leave nothing, as when they also name that frame,
+    only the tags tell what to leave out.
     """
-    found = _read(page, by_name=True)
-    return found if found[0].blocks else _read(page, by_name=False)
+    has_form = _FORM.search(page) is not None
+    for by_name in (True, False):
+        found = _read(page, by_name)
+        if has_form:
+            with_forms = _read(page, by_name, forms=True)
+            if _size(with_forms[:1]) > 2 * _size(found[:1]):
+                found = with_forms
+        if found[0].blocks:
+            break
+    return found
+
+
+def _size(found: list[_Container]) -> int:
+    return sum(len(block) for container in found for block in container.blocks)
+
 
+class _LeftOut:
+    """An element that is left out, up to where it ends, with or without its own closing tag."""
 
-def _read(page: str, by_name: bool) -> list[_Container]:
+    def __init__(self, tag: str, around: list[str]) -> None:
+        self.tag, self.around = tag, around
+        self.within: list[str] = []  # open elements in it
+
+    def ends_before(self, tag: str, closing: bool) -> bool:
+        """Take in the next tag, or tell that the element has ended before it."""
+        if closing:
+            if tag in self.within:
+                while self.within.pop() != tag:
+                    pass
+                return False
+            walled = not _CELL_WALLS.isdisjoint([self.tag, *self.within]) and tag not in _TABLE_PARTS
+            return tag in self.around and not walled
+        if self.tag == "head":
+            if not self.within and tag not in HEAD_CONTENT:
+                return True
+        elif self.tag in ENDED_BY:
+            by, unless = ENDED_BY[self.tag]
+            if tag in by and unless.isdisjoint(self.within):
+                return True
+        if (tag in BLOCKS or tag in LEFT_OUT) and tag not in _VOID:
+            self.within.append(tag)
+        return False
+
+
+def _read(page: str, by_name: bool, forms: bool = False) -> list[_Container]:
     top = _Container("")
     found, stack = [top], [top]
-    left_out: list[str] = []  # open elements of the innermost left-out kind
+    around: list[str] = []  # open blocks
+    left_out: _LeftOut | None = None
     line: list[str] = []
     links = linked = at = 0
 
@@ -102,6 +162,8 @@ def _read(page: str, by_name: bool) -> list[_Container]:
         linked = 0
 
     for token in _TOKEN.finditer(page):
+        if left_out and left_out.tag == "head" and not left_out.within and page[at:token.start()].strip():
+            left_out = None
         if not left_out and token.start() > at:
             line.append(page[at:token.start()])
             linked += (token.start() - at) * (links > 0)
@@ -111,15 +173,23 @@ def _read(page: str, by_name: bool) -> list[_Container]:
             continue
         closing = bool(token["end"])
         if left_out:
-            if tag == left_out[0]:
-                left_out.pop() if closing else left_out.append(tag)
-            continue
+            if closing and tag == left_out.tag and tag not in left_out.within:
+                left_out = None
+                continue
+            if not left_out.ends_before(tag, closing):
+                continue
+            left_out = None
         if tag == "a":
             links = 0 if closing else 1
         elif tag == "br":
             line.append(" ")
         if tag in BLOCKS or tag in LEFT_OUT:
             end_block()
+            if not closing and around and around[-1] == "p":
+                around.pop()
+            if closing and tag in around:
+                while around.pop() != tag:
+                    pass
         if tag in CONTAINERS and closing:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k].path.rpartition("/")[2].split(".")[0] == tag:
@@ -128,12 +198,15 @@ def _read(page: str, by_name: bool) -> list[_Container]:
         elif not closing:
             name, aside = _step(tag, token["attributes"])
             aside &= by_name and tag in BLOCKS and tag not in ("html", "body", "hr")
-            if aside or tag in LEFT_OUT and tag != "input":
-                left_out = [tag]
-            elif tag in CONTAINERS:
+            if aside or tag in LEFT_OUT and tag != "input" and not (forms and tag == "form"):
+                left_out = _LeftOut(tag, around)
+                continue
+            if tag in BLOCKS and tag not in _VOID and not (around and around[-1] == tag and tag in ENDED_BY):
+                around.append(tag)
+            if tag in CONTAINERS:
                 stack.append(_Container(f"{stack[-1].path}/{name}", stack[-1]))
                 found.append(stack[-1])
-    if not left_out:
+    if not left_out or left_out.tag == "head" and not left_out.within:
         line.append(page[at:])
     end_block()
     return found
