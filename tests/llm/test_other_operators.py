@@ -87,6 +87,18 @@ def test_left_out_elements_end_where_their_closing_tag_is_omitted(spark):
     assert [got[i] for i in sorted(got)] == list(pages.values())
 
 
+def test_pages_of_rarer_templates_keep_their_article(spark):
+    words = "a line of the story that goes on for a while"
+    common = f"<html><body><div><p>{words}</p><p>{words}</p></div></body></html>"
+    rarer = f"<html><body><div>Today</div><main><p>{words}</p><p>{words}</p></main></body></html>"
+    single = f"<html><body><div>Today</div><section><p>{words}</p><p>{words}</p></section></body></html>"
+    rows = [(i, "http://a.com/", single if i == 0 else rarer if i % 10 == 0 else common) for i in range(60)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {f"{words}\n{words}"}
+    assert {r.page_id: r.container for r in got if r.page_id < 11} == {
+        0: "/html/body/section", **dict.fromkeys(range(1, 10), "/html/body/div"), 10: "/html/body/main"}
+
+
 def test_neighbours_reach_their_recall(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(3000, 16)).astype(np.float32)

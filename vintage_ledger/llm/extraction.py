@@ -3,7 +3,8 @@
 Every page scores its containers (articles, sections, table cells and the like) by the text
 that stands directly in them.  The best one's path, its chain of tags and classes with
 numbers left out, gets the page's vote.  Pages of one host come from few templates, so the
-host's winning path is where its main text is, and every page is read again from there.
+host's winning paths are where its main texts are, and every page is read again from the one
+that holds its own.
 """
 
 from __future__ import annotations
@@ -62,6 +63,10 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
+#: Share of a host's votes that makes a path one of its templates'.
+LEAST_VOTES = 0.05
+#: Share of the text in a page's own best container that an agreed path has to hold.
+LEAST_SHARE = 0.25
 _FORM = re.compile(r"<form\b", re.IGNORECASE)
 
 
@@ -235,21 +240,34 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["host", "container", "characters"])
 
 
-def main_text(page: str, agreed: str | None) -> str:
-    """Blocks of the containers at the agreed path, or of the page's own best without any."""
+def main_text(page: str, agreed: list[str]) -> tuple[str, str]:
+    """Blocks of the page's containers at one of the agreed paths, and that path.
+
+    It is the first path that holds at least ``LEAST_SHARE`` of the text in the page's own best
+    container.  Where none does, the page has another template and is read from its own best.
+    """
     found = containers(page)
-    chosen = [c for c in found if c.path == agreed and c.blocks] or [_best(found)]
-    return "\n".join(block for container in chosen for block in container.blocks)
+    best = _best(found)
+    chosen, path = [best], best.path
+    for agreed_path in agreed:
+        there = [c for c in found if c.path == agreed_path and c.blocks]
+        if there and _size(there) >= LEAST_SHARE * _size([best]):
+            chosen, path = there, agreed_path
+            break
+    if not best.blocks and agreed:
+        path = agreed[0]
+    return "\n".join(block for container in chosen for block in container.blocks), path
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "html"):
-            texts = [main_text(page or "", agreed) for page, agreed in
-                     zip(part.column("html").to_pylist(), part.column("container").to_pylist())]
+            read = [main_text(page or "", agreed or []) for page, agreed in
+                    zip(part.column("html").to_pylist(), part.column("containers").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [part.column("page_id"), part.column("url"), pa.array(texts, pa.string()),
-                 pa.array([len(t) for t in texts], pa.int64()), part.column("container")],
+                [part.column("page_id"), part.column("url"), pa.array([text for text, _ in read], pa.string()),
+                 pa.array([len(text) for text, _ in read], pa.int64()),
+                 pa.array([path for _, path in read], pa.string())],
                 ["page_id", "url", "text", "n_chars", "container"])
 
 
@@ -260,18 +278,25 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     left out.  Character references are decoded, white space within a block becomes one space,
     and blocks are joined in page order by a line break.  Returns for each row ``page_id``,
     ``url``, ``text`` (empty for null and empty pages), ``n_chars`` and ``container``, the path
-    that the host's pages agreed on: the one with most votes, then most text, then first in order.
-    Pages without a host vote together.  A page that has nothing at its host's path is read from
-    its own best container.
+    that the text was read from.  A host's pages agree on the path with most votes, then most text,
+    then first in order, and on every other one with a twentieth of the votes.  Pages without a host
+    vote together.  A page that has little or nothing at its host's paths is read from its own best
+    container.
     """
     host, _ = host_and_path(F.col("url").cast("string"))
     pages = pages.select("page_id", "url", F.col("html").cast("string"), host.alias("host"))
-    agreed = (pages.select("host", "html").transform(by_batch, _votes, "host string, container string, characters long")
-              .where("characters > 0")
-              .groupBy("host", "container").agg(F.count("*").alias("votes"), F.sum("characters").alias("characters"))
-              .groupBy("host").agg(F.min(F.struct(-F.col("votes"), -F.col("characters"), "container")).alias("best"))
-              .select("host", "best.container"))
+    votes = durable(
+        pages.select("host", "html").transform(by_batch, _votes, "host string, container string, characters long")
+        .where("characters > 0")
+        .groupBy("host", "container").agg(F.count("*").alias("votes"), F.sum("characters").alias("characters")))
+    order = F.struct((-F.col("votes")).alias("votes"), (-F.col("characters")).alias("characters"), "container")
+    hosts = durable(votes.groupBy("host").agg(F.sum("votes").alias("all_votes"), F.min(order).alias("most")))
+    agreed = (votes.join(broadcast_if_small(hosts), "host")
+              .where((F.col("votes") >= LEAST_VOTES * F.col("all_votes"))
+                     | (F.col("container") == F.col("most.container")))
+              .groupBy("host").agg(F.sort_array(F.collect_list(order)).alias("best"))
+              .select("host", F.col("best.container").alias("containers")))
     return (pages.join(broadcast_if_small(durable(agreed)), "host", "left")
-            .select("page_id", "url", "html", "container")
+            .select("page_id", "url", "html", "containers")
             .transform(by_batch, _extract, pages.select("page_id", "url").schema.simpleString()[7:-1].replace(":", " ")
                         + ", text string, n_chars long, container string"))
