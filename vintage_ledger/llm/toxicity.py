@@ -23,6 +23,8 @@ TERMS = 4096
 #: Least chi-squared of a term against the label: chance alone hardly exceeds it in a million terms.
 LEAST_TELLING = 30
 FACTORS = 4
+#: Highest log-odds of a text where no term tells the labels apart: nothing is then predicted toxic.
+UNTAUGHT = -1.0
 #: Labelled rows to fit on at most; the model's quality no longer grows beyond.
 MOST_ROWS = 20_000
 
@@ -106,6 +108,8 @@ def fit(term: np.ndarray, row: np.ndarray, label: np.ndarray, steps: int = 150,
         move = rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
         values[:, 1:] -= move[:, 1:]
         bias -= rate * float(error.sum())
+    if not len(chosen):
+        bias = min(bias, UNTAUGHT)
     return FactorizationMachine(place, bias, values[0], values[1:])
 
 
@@ -130,7 +134,8 @@ def train(documents: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -
     """Fit on the labelled documents that are not held out, at most ``most_rows`` of them.
 
     Beyond that number, the rows with the smallest hashes of ``doc_id`` are taken.  Null
-    labels are left out.  Without any labelled row every score is 0.5.
+    labels are left out.  Where no term tells the labels apart, as without any labelled row,
+    every score is the same and below 0.5.
     """
     known = (labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int").alias("label"))
              .where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
