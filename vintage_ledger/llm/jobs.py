@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import table_path
 from .contamination import benchmark_leaks
 from .extraction import extract_main_text
+from .filter_audit import audit_filters
 from .licences import scan_licences
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
@@ -77,3 +78,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones."""
     return score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality filter removes from every source, in all orders the filters can run in."""
+    return audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
