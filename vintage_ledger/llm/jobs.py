@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
+from .alignment import align_tokenizers
 from .contamination import benchmark_leaks
 from .extraction import extract_main_text
 from .filter_audit import audit_filters
@@ -83,3 +84,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each quality filter removes from every source, in all orders the filters can run in."""
     return audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common their matches are."""
+    return align_tokenizers(_table(spark, data_dir, "documents"))
