@@ -15,9 +15,11 @@ such spaces is aligned once in a task.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -26,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from .perfect_hash import PerfectHash
 from .storage import by_batch, durable
@@ -39,6 +41,8 @@ BRANCHES = 32
 HELD_PAIRS = 4_000_000
 #: Different pieces of text a task remembers.
 HELD_PIECES = 400_000
+#: Pieces that are encoded in one go: no token reaches from one to the next.
+JOINED_PIECES = 500
 #: Bytes of hashes, pairs and counts that are broadcast at once; more are looked up in further passes.
 LOOKUP_BYTES = 256_000_000
 
@@ -46,6 +50,10 @@ LOOKUP_BYTES = 256_000_000
 _EDGE = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
 
 
+#: How byte-level tokenizers cut a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 def _byte_letters() -> dict[str, int]:
     """The letter that a byte-level vocabulary writes for each byte: itself if printable, else one from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -53,26 +61,67 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-class TokenPair:
+@dataclass
+class Vocabularies:
     """Both tokenizers, with the bytes of each of their tokens."""
 
-    def __init__(self, byte_level: str, pieces: bytes) -> None:
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.b = SentencePieceProcessor(model_proto=pieces)
-        letters = _byte_letters()
-        vocabulary = self.a.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.a_bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(self.b.id_to_piece(list(range(self.b.get_piece_size()))))]
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in x], dtype=np.int64) for x in (self.a_bytes, self.b_bytes))
-
-    def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Token ids of each piece with a space before it; the second tokenizer adds that space itself."""
-        return ([e.ids for e in self.a.encode_batch_fast([f" {p}" for p in pieces], add_special_tokens=False)],
-                self.b.encode(pieces, num_threads=1))
+    pieces: bytes
+    a_bytes: list[bytes]
+    b_bytes: list[bytes]
+
+    @classmethod
+    def of(cls, byte_level: str, pieces: bytes) -> Vocabularies:
+        """Read the text of a byte-level vocabulary, whose ids follow the order of its merges, and a piece model."""
+        letters, told = _byte_letters(), json.loads(byte_level)
+        special = {token["content"] for token in told["added_tokens"]}
+        ids = {token: i for token, i in told["model"]["vocab"].items() if token not in special}
+        a_bytes = [b""] * (max(ids.values()) + 1)
+        for token, i in ids.items():
+            a_bytes[i] = bytes(letters[c] for c in token)
+        model = SentencePieceProcessor(model_proto=pieces)
+        ids = list(range(model.get_piece_size()))
+        b_bytes = [bytes([int(piece[3:5], 16)]) if byte else piece.replace("▁", " ").encode()
+                   for piece, byte in zip(model.id_to_piece(ids), model.is_byte(ids))]
+        return cls(pieces, a_bytes, b_bytes)
+
+
+class Encoder:
+    """Encodes different pieces of text, each with a space before it, many of them at once."""
+
+    def __init__(self, vocabularies: Vocabularies) -> None:
+        self.words = vocabularies
+        ranks = {token: i for i, token in enumerate(vocabularies.a_bytes) if token}
+        self.a = Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=vocabularies.pieces)
+
+    def encode(self, pieces: list[str]) -> tuple[list[str], list[str], list[int], list[int]]:
+        """The pieces that both tokenizers give back byte by byte, the others, and the former's tokens of each kind."""
+        plain, odd = [], []
+        for piece in pieces:
+            edges = piece[0] + piece[-1]
+            (odd if edges[0].isspace() or edges[1].isspace() or "\u180e" in edges else plain).append(piece)
+        blocks = [plain[k:k + JOINED_PIECES] for k in range(0, len(plain), JOINED_PIECES)] + [[p] for p in odd]
+        right, wrong, a, b = [], [], [], []
+        while blocks:
+            texts, apart = [" ".join(block) for block in blocks], []
+            for block, text, x, y in zip(blocks, texts, [self.a.encode_ordinary(f" {t}") for t in texts],
+                                         self.b.encode(texts, num_threads=1)):  # which adds that space itself
+                if b"".join([self.words.a_bytes[i] for i in x]) == f" {text}".encode() == b"".join(
+                        [self.words.b_bytes[i] for i in y]):
+                    right += block
+                    a += x
+                    b += y
+                elif len(block) > 1:
+                    apart += [[piece] for piece in block]
+                else:
+                    wrong += block
+            blocks = apart
+        return right, wrong, a, b
+
+
+def _different(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - 1) != 0]
 
 
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -87,39 +136,39 @@ class Pieces:
     links' counts; ``first`` and ``pairs`` its links as codes ``a * b_size + b``.
     """
 
-    def __init__(self, tokens: TokenPair, counts: PairCounts | None = None) -> None:
-        self.tokens, self.counts = tokens, counts
+    def __init__(self, vocabularies: Vocabularies, counts: PairCounts | None = None) -> None:
+        self.encoder, self.counts = Encoder(vocabularies), counts
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in x], dtype=np.int64)
+                                      for x in (vocabularies.a_bytes, vocabularies.b_bytes))
         self.clear()
 
     def clear(self) -> None:
         self.index: dict[str, int] = {}
-        self.groups: list[str | None] = []
+        self.groups: list[str] = []
+        self.wrong = np.zeros(0, dtype=bool)
         self.numbers = np.zeros((0, 6), dtype=np.int64)
         self.first = np.zeros(1, dtype=np.int64)
         self.pairs = np.zeros(0, dtype=np.int64)
 
     def add(self, pieces: list[str]) -> None:
-        """Align further pieces.  One that a tokenizer doesn't give back byte by byte has None as its groups."""
-        tokens = self.tokens
-        a, b = tokens.encode(pieces)
-        whole = [f" {p}".encode() for p in pieces]
-        right = np.array([b"".join([tokens.a_bytes[i] for i in x]) == w == b"".join([tokens.b_bytes[i] for i in y])
-                          for x, y, w in zip(a, b, whole)], dtype=bool)
-        a, b = ([x if ok else [] for x, ok in zip(side, right)] for side in (a, b))
-        n_a, n_b = (np.fromiter(map(len, side), np.int64, len(side)) for side in (a, b))
-        a, b = (np.fromiter(chain.from_iterable(side), np.int64, int(n)) for side, n in ((a, n_a.sum()), (b, n_b.sum())))
-        ends_a, ends_b = np.cumsum(tokens.a_sizes[a]), np.cumsum(tokens.b_sizes[b])
-        last_a, last_b = np.isin(ends_a, ends_b), np.isin(ends_b, ends_a)
+        """Align further pieces.  One that a tokenizer doesn't give back byte by byte counts as wrong."""
+        right, wrong, a, b = self.encoder.encode(pieces)
+        pieces = right + wrong
+        a, b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
+        ends_a, ends_b = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        ends = np.cumsum([len(piece.encode()) + 1 for piece in right] + [0] * len(wrong))
+        n_a, n_b = (np.diff(np.searchsorted(x, ends, "right"), prepend=0) for x in (ends_a, ends_b))
+        last_a, last_b = ends_b[np.searchsorted(ends_b, ends_a)] == ends_a, ends_a[np.searchsorted(ends_a, ends_b)] == ends_b
         group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
         size_b = np.bincount(group_b)
-        linked = size_b[group_a] if len(a) else n_a[:0]
-        pairs = np.repeat(a, linked) * len(tokens.b_bytes) + b[_spread((np.cumsum(size_b) - size_b)[group_a], linked)]
+        linked = size_b[group_a]
+        pairs = np.repeat(a, linked) * len(self.b_sizes) + b[_spread((np.cumsum(size_b) - size_b)[group_a], linked)]
         piece_a = np.repeat(np.arange(len(pieces)), n_a)
         n_groups = np.bincount(piece_a[last_a], minlength=len(pieces))
         n_links = np.bincount(piece_a, weights=linked, minlength=len(pieces)).astype(np.int64)
-        self._write(a, b, group_a, group_b, last_a, last_b, n_a + n_b, right)
         figures = np.zeros((len(pieces), 2), dtype=np.int64)
         if self.counts is not None:
+            self._write(a, b, group_a, group_b, last_a, last_b, n_a + n_b)
             links = np.repeat(np.arange(len(pieces)), n_links)
             for k, values in enumerate(self.counts.look_up(pairs)):
                 figures[:, k] = np.bincount(links, weights=values, minlength=len(pieces))
@@ -127,16 +176,17 @@ class Pieces:
             self.pairs = np.concatenate([self.pairs, pairs])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(n_links)])
         self.numbers = np.concatenate([self.numbers, np.column_stack([n_a, n_b, n_groups, n_links, figures])])
+        self.wrong = np.concatenate([self.wrong, np.arange(len(pieces)) >= len(right)])
         self.index.update(zip(pieces, range(len(self.index), len(self.index) + len(pieces))))
 
-    def _write(self, a, b, group_a, group_b, last_a, last_b, n_tokens, right) -> None:
+    def _write(self, a, b, group_a, group_b, last_a, last_b, n_tokens) -> None:
         """Groups as text, such as ``1,2|3;4|5``."""
         order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
         ids = np.concatenate([a, b])[order].tolist()
         ends = np.concatenate([last_a * 1, last_b * 2])[order].tolist()
         parts = [f"{i}{',|;'[end]}" for i, end in zip(ids, ends)]
         cuts = np.concatenate([[0], np.cumsum(n_tokens)]).tolist()
-        self.groups += ["".join(parts[x:y])[:-1] if ok else None for x, y, ok in zip(cuts, cuts[1:], right)]
+        self.groups += ["".join(parts[x:y])[:-1] for x, y in zip(cuts, cuts[1:])]
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the pieces of all texts, and how many each text has: none if it has no tokens."""
@@ -150,10 +200,9 @@ class Pieces:
             self.add(new)
         found = np.fromiter(map(self.index.__getitem__, flat), np.int64, len(flat))
         sizes = np.fromiter(map(len, split), np.int64, len(split))
-        wrong = np.fromiter((g is None for g in self.groups), bool, len(self.groups))
-        if wrong.any():
+        if self.wrong.any():
             row = np.repeat(np.arange(len(texts)), sizes)
-            lost = np.bincount(row, weights=wrong[found], minlength=len(texts)) > 0
+            lost = np.bincount(row, weights=self.wrong[found], minlength=len(texts)) > 0
             found, sizes = found[~lost[row]], np.where(lost, 0, sizes)
         return found, sizes
 
@@ -184,20 +233,22 @@ class PairCounts:
         return best, found
 
 
-def _count_pairs(vocabularies: tuple[str, bytes]):
+def _count_pairs(vocabularies: Vocabularies):
     """Documents of this task that hold each pair, a row for each bucket."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(TokenPair(*vocabularies))
-        b_size = len(pieces.tokens.b_bytes)
-        width = b_size * len(pieces.tokens.a_bytes)
+        pieces = Pieces(vocabularies)
+        b_size = len(vocabularies.b_bytes)
+        width = b_size * len(vocabularies.a_bytes)
         branch = TaskContext.get().partitionId() % BRANCHES
         codes, counts, waiting = np.zeros(0, np.int64), np.zeros(0, np.int64), []
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
-            every = np.concatenate([codes, *waiting])
-            found, place = np.unique(every, return_inverse=True)
-            sums = np.bincount(place[len(codes):], minlength=len(found))
-            sums[place[:len(codes)]] += counts
+            fresh = np.sort(np.concatenate([codes[:0], *waiting]))
+            starts = np.flatnonzero(np.diff(fresh, prepend=fresh[:1] - 1))
+            found = _different(np.concatenate([codes, fresh[starts]]))
+            sums = np.zeros(len(found), dtype=np.int64)
+            sums[np.searchsorted(found, codes)] = counts
+            sums[np.searchsorted(found, fresh[starts])] += np.diff(starts, append=len(fresh))
             waiting.clear()
             return found, sums
 
@@ -214,11 +265,11 @@ def _count_pairs(vocabularies: tuple[str, bytes]):
             for part in slices(batch):
                 found, sizes = pieces.read(part.column("text").to_pylist())
                 row = np.repeat(np.arange(len(sizes)), sizes)
-                each = np.unique(row * len(pieces.index) + found)
+                each = _different(row * len(pieces.index) + found)
                 row, found = each // len(pieces.index), each % len(pieces.index)
                 links = pieces.first[found + 1] - pieces.first[found]
                 held = np.repeat(row, links) * width + pieces.pairs[_spread(pieces.first[found], links)]
-                waiting.append(np.unique(held) % width)
+                waiting.append(_different(held) % width)
                 if sum(map(len, waiting)) > HELD_PAIRS:
                     codes, counts = merged()
                     if len(codes) > HELD_PAIRS:
@@ -292,7 +343,7 @@ def _in_runs(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(*keys).sortWithinPartitions(*keys)
 
 
-def pair_counts(documents: DataFrame, vocabularies: tuple[str, bytes]) -> DataFrame:
+def pair_counts(documents: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     """Counts of all pairs that occur: ``bucket``, ``hash``, ``pairs`` in the hash's order and their ``counts``."""
     partial = durable(documents.select("text").transform(
         by_batch, _count_pairs(vocabularies), "bucket int, branch int, pairs binary, counts binary"))
@@ -312,11 +363,10 @@ _RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best
            "groups_sha256 string")
 
 
-def _describe(vocabularies: tuple[str, bytes], counts, keep_text: bool):
+def _describe(vocabularies: Vocabularies, counts, keep_text: bool):
     """Each document's alignment, with what this part of the counts adds to ``n_best`` and ``count_sum``."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenPair(*vocabularies)
-        pieces = Pieces(tokens, PairCounts(counts.value, len(tokens.b_bytes)))
+        pieces = Pieces(vocabularies, PairCounts(counts.value, len(vocabularies.b_bytes)))
         for batch in batches:
             for part in slices(batch):
                 found, sizes = pieces.read(part.column("text").to_pylist())
@@ -351,7 +401,7 @@ def align_tokenizers(documents: DataFrame, folder: str | None = None, byte_level
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, byte_level), encoding="utf-8") as a, open(os.path.join(folder, pieces), "rb") as b:
-        vocabularies = a.read(), b.read()
+        vocabularies = Vocabularies.of(a.read(), b.read())
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     counts = pair_counts(documents, vocabularies)
     sizes = counts.select("bucket", (F.length("hash") + 2 * F.length("pairs")).alias("size")).orderBy("bucket").collect()
