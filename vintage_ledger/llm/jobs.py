@@ -14,6 +14,7 @@ from .alignment import align_tokenizers
 from .contamination import benchmark_leaks
 from .extraction import extract_main_text
 from .filter_audit import audit_filters
+from .language_model import score_texts
 from .licences import scan_licences
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
@@ -89,3 +90,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers match in every document, and how common their matches are."""
     return align_tokenizers(_table(spark, data_dir, "documents"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a language model of six sevenths of them."""
+    return score_texts(_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
