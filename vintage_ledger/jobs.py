@@ -24,6 +24,7 @@ from .functions.labels import vintage_labels as _vintage_labels, with_currency_l
 from .operators import estimation as E
 from .operators import vintages as V
 from .plans import analytics as A
+from .plans.audits import cash_known_at_audit as _cash_known_at_audit
 from .plans.amendments import amendment_deltas as _amendment_deltas
 from .plans.bundle import report_bundle as _report_bundle
 from .plans.bundle import report_bundle_backfill as _report_bundle_backfill
@@ -38,9 +39,11 @@ from .sources.filings import (chosen_filings, submitted_by,
                               vintage_filing_choice as _vintage_filing_choice)
 from .sources.history import DEFAULT_KNOWN_AT, ledger_changes as _ledger_changes
 from .sources.ledger import AsOfYearsSource, LedgerSource, StoredLedgerSource
+from .sources.repair import missing_cell_repair as _missing_cell_repair
 from .sources.quarantine import filing_quarantine as _filing_quarantine
 from .sources.store import read_ledger, remove_own_folder, work_dir, write_ledger
-from .sources.tables import CashTables
+from .sources.tables import CashTables, table_path
+from .streaming.alerts import GRACE_DAYS, watch_reports
 
 TOTAL_LINES = (LINE_CODE[TOTAL_RECEIPTS], LINE_CODE[TOTAL_DISBURSEMENTS])
 CATEGORY_LINES = tuple(c for kind in FLOW_KINDS for c in STATEMENT_LINES[TABLE_OF_KIND[kind]] if c not in TOTAL_LINES)
@@ -545,6 +548,26 @@ def source_report_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _source_report_parsing(tables.table("report_documents"), tables.line_catalog)
 
 
+def missing_cell_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month cells that published reports print as n/a, recovered from the sums around them."""
+    tables = CashTables(spark, data_dir)
+    return _missing_cell_repair(tables.table("report_documents"), tables.line_catalog)
+
+
+def overdue_report_alerts(spark: SparkSession, data_dir: str, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Quarterly reports that were not filed in time, from the folder's filings read as a stream from the start."""
+    # A stream's source is a folder or, as here for a table in a single file, a pattern.
+    return watch_reports(spark, table_path(data_dir, "filings") + "*",
+                         work_dir(spark, data_dir, "alerts", uuid.uuid4().hex), grace_days)
+
+
+def cash_known_at_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year-end cash balance that was current at each audit, beside today's."""
+    tables = CashTables(spark, data_dir)
+    return _cash_known_at_audit(tables.accrual_balances, tables.filings, tables.statement("fund_balances"),
+                                _ledger(spark, data_dir, [FUND_BALANCE], [LINE_CODE[GENERAL_FUND]]))
+
+
 # Report bundles -----------------------------------------------------------------
 
 _WITHOUT_AS_OF = frozenset({"historical_monthly_cash_flows", "annual_tran"})

@@ -5,14 +5,17 @@ filing after the first is compared with the one before it.  Each statement
 row takes part in at most two comparisons: as the current side of its own
 filing's comparison and as the previous side of the next filing's.  A small
 mapping (filing_id -> comparison, role), at most two rows per filing, is
-joined once to the cells of all four statements, and one aggregation lines
-the two sides up cell by cell.  No pair of filings other than
-neighbours is ever formed.
+joined to the rows of each statement, so vintages with one filing drop out
+first, and one aggregation lines the two sides up month by month.  No pair of
+filings other than neighbours is ever formed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..model import STATEMENT_LINES
 from ..sources.filings import VINTAGE, previous_filing, rank_within_vintage
@@ -39,52 +42,39 @@ def _roles(pairs: DataFrame) -> DataFrame:
     return current.unionByName(previous)
 
 
-def _cells(statement: DataFrame, table: str) -> DataFrame:
-    """Every delivered cell as (filing_id, table, month, line, value), NaN as NULL.
+def _table_changes(statement: DataFrame, table: str, roles: DataFrame) -> DataFrame:
+    """Per comparison, how many cells of one statement differ and how its total moved.
 
-    Repeated identical rows give repeated identical cells, which the
-    conditional maxima downstream do not count twice.
+    Only rows of compared filings are kept, then the two sides of each month meet in one row.
+    Repeated identical rows do not change the maxima.
     """
-    cells = F.array(*[F.struct(F.lit(c).alias("line"),
-                               F.nanvl(F.col(c), F.lit(None).cast("double")).alias("value"))
-                      for c in STATEMENT_LINES[table]])
-    return statement.select("filing_id", F.lit(table).alias("t"), "month",
-                            F.explode(cells).alias("cell"))
+    def side(line: str, current: bool) -> Column:
+        value = F.nanvl(F.col(line), F.lit(None).cast("double"))
+        return F.max(F.when(F.col("is_current") == current, value))
+
+    lines = STATEMENT_LINES[table]
+    months = (statement.join(roles, "filing_id").groupBy("pair", "month")
+              .agg(*[side(line, current).alias(f"{line}_{current}") for line in lines for current in (True, False)]))
+    differ = [(~F.col(f"{line}_True").eqNullSafe(F.col(f"{line}_False"))).cast("long") for line in lines]
+
+    def change(line: str) -> Column:
+        if line not in lines:
+            return F.lit(0.0)
+        now, before = (F.coalesce(F.sum(f"{line}_{current}"), F.lit(0.0)) for current in (True, False))
+        return now - before
+
+    return months.groupBy(F.col("pair").alias("filing_id")).agg(
+        change(RECEIPTS_TOTAL).alias("receipts_change"), change(DISBURSEMENTS_TOTAL).alias("disbursements_change"),
+        F.sum(reduce(add, differ)).alias("cells_changed"))
 
 
 def amendment_deltas(filings: DataFrame, statements: dict[str, DataFrame]) -> DataFrame:
     """Per filing after the first of its vintage: the previous filing, the change of its
-    total receipts and disbursements and the number of statement cells that differ.
-
-    All four statements are cut into cells and compared in one pass: one
-    join to the (filing, comparison, role) mapping and one aggregation per
-    (comparison, table, month, line).
-    """
+    total receipts and disbursements and the number of statement cells that differ."""
     pairs = previous_filings(filings)
-    cells = None
-    for table, df in statements.items():
-        part = _cells(df, table)
-        cells = part if cells is None else cells.unionByName(part)
-    cur = F.col("is_current")
-    value, line = F.col("cell.value"), F.col("cell.line")
-    per_cell = (cells.join(_roles(pairs), "filing_id")
-                .groupBy("pair", "t", "month", line.alias("line"))
-                .agg(F.max(F.when(cur, value)).alias("c"), F.max(F.when(~cur, value)).alias("p")))
-
-    def total_change(column):
-        is_line = F.col("line") == column
-        return (F.coalesce(F.sum(F.when(is_line, F.col("c"))), F.lit(0.0))
-                - F.coalesce(F.sum(F.when(is_line, F.col("p"))), F.lit(0.0)))
-
-    per_pair = (per_cell.groupBy(F.col("pair").alias("filing_id"))
-                .agg(total_change(RECEIPTS_TOTAL).alias("receipts_change"),
-                     total_change(DISBURSEMENTS_TOTAL).alias("disbursements_change"),
-                     F.sum(F.when(F.col("c").eqNullSafe(F.col("p")), 0).otherwise(1))
-                     .alias("cells_changed")))
-    return (pairs.join(per_pair, "filing_id", "left")
-            .select("filing_id", *VINTAGE, "previous_filing_id",
-                    F.coalesce(F.col("receipts_change"), F.lit(0.0)).alias("receipts_change"),
-                    F.coalesce(F.col("disbursements_change"), F.lit(0.0))
-                    .alias("disbursements_change"),
-                    F.coalesce(F.col("cells_changed"), F.lit(0)).cast("long")
-                    .alias("cells_changed")))
+    roles = _roles(pairs)
+    changes = reduce(DataFrame.unionByName, [_table_changes(df, table, roles) for table, df in statements.items()])
+    figures = ("receipts_change", "disbursements_change", "cells_changed")
+    per_pair = changes.groupBy("filing_id").agg(*[F.sum(x).alias(x) for x in figures])
+    return pairs.join(per_pair, "filing_id", "left").fillna(0, list(figures)).select(
+        "filing_id", *VINTAGE, "previous_filing_id", *figures)

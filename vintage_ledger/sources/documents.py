@@ -25,36 +25,42 @@ def amount(cell: Column, per_million: Column) -> Column:
     return F.when(cell == "-", F.lit(0.0)).when(cell.rlike(AMOUNT), F.when(negative, -size).otherwise(size))
 
 
-def printed_cells(documents: DataFrame) -> DataFrame:
+def table_cells(documents: DataFrame) -> DataFrame:
     """Every table cell of every document, in the order of the text.
 
-    Columns: the document's keys, ``label`` (the line's name in lower case), ``month`` (1-12),
-    ``place`` (grows along the text) and ``amount`` in millions.
+    Columns: the document's keys, ``title`` (the page's, in lower case), ``label`` (the line's name in
+    lower case), ``heading`` (the column's), ``cell`` as printed, ``place`` (grows along the text) and
+    ``amount`` in millions.
     """
     keys = ("filing_id", *VINTAGE)
     text = F.regexp_replace("report_text", "\r\n?", "\n")
     pages = documents.select(*keys, F.posexplode(F.split(text, "\f")).alias("page", "body"))
-    per_million = F.when(F.lower(F.substring_index("body", "\n", 1)).contains("(in thousands)"), 1000).when(
-        F.lower(F.substring_index("body", "\n", 1)).contains("(in millions)"), 1)
-    parts = (pages.withColumn("per_million", per_million).where("per_million is not null")
-             .select(*keys, "page", "per_million", F.posexplode(F.split("body", HEADING)).alias("part", "rows"))
+    title = F.lower(F.substring_index("body", "\n", 1))
+    per_million = F.when(title.contains("(in thousands)"), 1000).when(title.contains("(in millions)"), 1)
+    parts = (pages.withColumns({"title": title, "per_million": per_million}).where("per_million is not null")
+             .select(*keys, "page", "title", "per_million", F.posexplode(F.split("body", HEADING)).alias("part", "rows"))
              .where("part > 0"))
     heading = F.split(F.trim(F.substring_index("rows", "\n", 1)), r"\s+")
-    lines = (parts.select(*keys, "page", "part", "per_million", heading.alias("heading"),
+    lines = (parts.select(*keys, "page", "title", "part", "per_million", heading.alias("heading"),
                           F.posexplode(F.split("rows", "\n")).alias("line", "row"))
              .where("line > 0").withColumn("words", F.split(F.trim("row"), r"\s+"))
              .where(F.size("words") > F.size("heading")))
     named = F.size("words") - F.size("heading")
     label = F.regexp_replace(F.array_join(F.slice("words", F.lit(1), named), " "), r"[\s.*]+$", "")
     cells = F.arrays_zip("heading", "cell")
-    month = F.array_position(F.array(*map(F.lit, FISCAL_MONTH_NAMES)), F.col("printed.heading"))
     return (lines.withColumn("cell", F.slice("words", named + 1, F.size("heading")))
-            .select(*keys, F.struct("page", "part", "line").alias("place"), "per_million",
+            .select(*keys, "title", F.struct("page", "part", "line").alias("place"), "per_million",
                     F.lower(label).alias("label"), F.explode(cells).alias("printed"))
-            .withColumn("month", F.when(month > 0, (month + 5) % 12 + 1).cast("int"))
+            .select(*keys, "title", "label", "place", "printed.heading", "printed.cell",
+                    amount(F.col("printed.cell"), F.col("per_million")).alias("amount")))
+
+
+def printed_cells(documents: DataFrame) -> DataFrame:
+    """The cells of :func:`table_cells` that stand for a calendar ``month`` (1-12)."""
+    month = F.array_position(F.array(*map(F.lit, FISCAL_MONTH_NAMES)), F.col("heading"))
+    return (table_cells(documents).withColumn("month", F.when(month > 0, (month + 5) % 12 + 1).cast("int"))
             .where("month is not null")
-            .select(*keys, "label", "month", "place", amount(F.col("printed.cell"), F.col("per_million"))
-                    .alias("amount")))
+            .select("filing_id", *VINTAGE, "label", "month", "place", "amount"))
 
 
 def source_report_parsing(documents: DataFrame, catalog: DataFrame) -> DataFrame:

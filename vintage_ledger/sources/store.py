@@ -12,6 +12,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..model import LEDGER_COLUMNS, LEDGER_SCHEMA
@@ -64,4 +65,14 @@ def write_ledger(ledger: DataFrame, path: str, whole: bool = False) -> None:
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """A stored ledger with the ledger's column order; vintage filters prune partitions."""
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_COLUMNS)
+    return read_or_empty(spark, path, LEDGER_SCHEMA).select(*LEDGER_COLUMNS)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stored table, or one without rows where nothing has been stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

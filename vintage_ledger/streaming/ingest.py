@@ -29,8 +29,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..model import KIND_OF_TABLE, STATEMENT_TABLES, TABLE_SCHEMAS
 from ..plans.amendments import amendment_deltas
 from ..sources.ledger import build_ledger
-from ..sources.store import read_ledger, write_ledger
+from ..sources.store import read_ledger, read_or_empty, write_ledger
 
+AMENDMENTS_SCHEMA = ("filing_id long, entity_id long, fiscal_year int, quarter int, previous_filing_id long, "
+                     "receipts_change double, disbursements_change double, cells_changed long")
 STREAMED_TABLES = ("filings", *STATEMENT_TABLES)
 
 
@@ -59,10 +61,7 @@ def _landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame | No
 
 def _fresh_and_touched(spark: SparkSession, landed: dict[str, DataFrame], done_path: str):
     """Landed rows of files not yet folded in, and the (fiscal_year, quarter) pairs they touch."""
-    try:
-        done = spark.read.schema("source_file string").parquet(done_path)
-    except AnalysisException:
-        done = spark.createDataFrame([], "source_file string")
+    done = read_or_empty(spark, done_path, "source_file string")
     fresh = {t: df.join(done, "source_file", "left_anti") for t, df in landed.items()
              if df is not None}
     filings = landed["filings"]
@@ -143,10 +142,7 @@ def filing_stream_amendments(spark: SparkSession, source_dir: str, work: str) ->
     land_streams(spark, source_dir, landing, os.path.join(work, "checkpoints"))
     out = os.path.join(work, "amendments")
     refresh_amendments(spark, landing, out)
-    return (spark.read.parquet(out)
-            .select("filing_id", "entity_id", F.col("fiscal_year").cast("int"),
-                    F.col("quarter").cast("int"), "previous_filing_id", "receipts_change",
-                    "disbursements_change", "cells_changed"))
+    return read_or_empty(spark, out, AMENDMENTS_SCHEMA)
 
 
 def filing_stream_ingest(spark: SparkSession, source_dir: str, work: str,
