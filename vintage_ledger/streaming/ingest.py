@@ -129,7 +129,8 @@ def refresh_amendments(spark: SparkSession, landing_dir: str, out: str) -> int:
     result always equals the batch result over everything landed.
     """
     def rebuild(filings, statements):
-        (amendment_deltas(filings, statements)
+        # Rows of a partition meet in few tasks, so that it gets few files.
+        (amendment_deltas(filings, statements).hint("rebalance", "fiscal_year", "quarter")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("fiscal_year", "quarter").parquet(out))
 
