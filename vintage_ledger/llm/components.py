@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import durable
+from .storage import broadcast_if_small, durable
 
 
 def _to_smallest(pairs: DataFrame) -> DataFrame:
-    """For each node ``u`` with neighbours ``v``, link the neighbours to the smallest of all."""
-    least = pairs.groupBy("u").agg(F.min("v").alias("least"))
-    least = least.withColumn("least", F.least("u", "least"))
-    return pairs.join(least, "u")
+    """For each node ``u`` with neighbours ``v``, link the neighbours to the smallest of all.
+
+    The smallest ones are stored first.  Few are broadcast; many are joined by a shuffle whose partitions
+    Spark can split, so a node with very many links does not end up in one task either way.
+    """
+    least = durable(pairs.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least")))
+    return pairs.join(broadcast_if_small(least), "u")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,8 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = (_to_smallest(both).where("v > u and v <> least")
-                 .select(F.col("v").alias("u"), F.col("least").alias("v")).distinct())
+        large = durable(_to_smallest(both).where("v > u and v <> least")
+                        .select(F.col("v").alias("u"), F.col("least").alias("v")).distinct())
         small = _to_smallest(large)
         links = durable(small.where("v <> least").select(F.col("v").alias("u"),
                                                          F.col("least").alias("v"))
