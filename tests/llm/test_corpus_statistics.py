@@ -80,10 +80,11 @@ def aligned(text, a, b, vocabularies):
     if any(b"".join(known[i] for i in ids) != f" {text}".encode() for ids, known in sides):
         return None
     ends = [np.cumsum([len(known[i]) for i in ids]).tolist() for ids, known in sides]
-    groups, start = [], 0
+    groups, done = [], [0, 0]
     for end in sorted(set(ends[0]) & set(ends[1])):
-        groups.append([[i for i, at in zip(ids, place) if start < at <= end] for (ids, _), place in zip(sides, ends)])
-        start = end
+        reached = [place.index(end, k) + 1 for place, k in zip(ends, done)]
+        groups.append([ids[k:n] for (ids, _), k, n in zip(sides, done, reached)])
+        done = reached
     return groups
 
 
