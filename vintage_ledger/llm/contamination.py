@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from .storage import by_batch, durable
 from .words import ALPHANUMERIC, WordReader, mix, slices
 
-#: Shorter items say too little to tell a leak from a common phrase.
-LEAST_WORDS = 8
-#: Words that a walk reads: two symbols, which are pairs.
+#: Words that a walk reads: two symbols, which are pairs.  Shorter items are not searched for.
 READ_WORDS = 3
+#: Items of fewer words say too little to tell an edited one from a common phrase, so they have to stand word for word.
+LEAST_EDITED_WORDS = 8
 BLOCK_ITEMS = 20_000
 _FILTER_BITS = 20
 _TURN = np.uint64(0x9E3779B97F4A7C15)
@@ -66,7 +66,7 @@ class _Index:
 def _index(rows: list) -> _Index:
     words = WordReader(ALPHANUMERIC).read(pa.array([r.text for r in rows], pa.large_string()))
     items = [(r.item_id, words.code[a:b]) for r, a, b in zip(rows, words.first[:-1], words.first[1:])
-             if b - a >= LEAST_WORDS]
+             if b - a >= READ_WORDS]
     first = np.zeros(1 << _FILTER_BITS, dtype=bool)
     found, item, offset = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
     for i, (_, code) in enumerate(items):
@@ -81,6 +81,11 @@ def _index(rows: list) -> _Index:
                   np.concatenate(item)[order], np.concatenate(offset)[order])
 
 
+def _most_edits(item_words: np.ndarray | int, edit_share: float) -> np.ndarray:
+    """Edits that items of so many words may have."""
+    return np.where(np.asarray(item_words) < LEAST_EDITED_WORDS, 0, edit_share * np.asarray(item_words)).astype(np.int64)
+
+
 def _proposals(index: _Index, code: np.ndarray, first: np.ndarray, edit_share: float) -> list[tuple[int, int, int]]:
     """``(row, item, start)`` where enough intact places of an item lie as close as its edits allow."""
     symbols = _pairs(code)
@@ -97,7 +102,7 @@ def _proposals(index: _Index, code: np.ndarray, first: np.ndarray, edit_share: f
     order = np.lexsort((start, item, row))
     row, item, start = row[order], item[order], start[order]
     size = np.array([len(words) for _, words in index.items])[item]
-    most = (edit_share * size).astype(np.int64)
+    most = _most_edits(size, edit_share)
     last = np.arange(len(row)) + np.maximum(size - READ_WORDS + 1 - READ_WORDS * most, 1) - 1
     inside = last < len(row)
     last = np.minimum(last, len(row) - 1)
@@ -128,7 +133,7 @@ def _search(index: _Index, edit_share: float):
                         continue
                     code = index.items[i][1]
                     first, last = int(words.first[row]), int(words.first[row + 1])
-                    most = int(edit_share * len(code))
+                    most = int(_most_edits(len(code), edit_share))
                     near = words.code[max(first, start - most):min(last, start + len(code) + most)]
                     if len(index.words[i].difference(near.tolist())) > most:
                         continue  # every word that is missing costs an edit
@@ -158,7 +163,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: floa
     of the item's words as edits.  Words are ASCII letters and digits, A-Z as a-z, and any
     other characters beyond ASCII.
 
-    Items of fewer than eight words, null ones among them, are not searched for; null and
+    Items of fewer than eight words have to stand in a text word for word.  Those of one or two words, and
+    null ones, are not searched for; null and
     empty documents hold none.  Equal items are each reported.  The items are indexed in
     blocks of bounded size: each further block is another pass over the documents.
     """

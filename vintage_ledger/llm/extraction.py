@@ -33,12 +33,14 @@ LEFT_OUT = frozenset(
     "iframe object svg canvas template audio video map".split())
 #: Words in a class, id or role that mark what surrounds an article.
 SURROUNDINGS = frozenset(
-    "ad ads advert advertisement alert author banner breadcrumb breadcrumbs byline comment comments "
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
     "consent cookie cookies discussion disqus feedback footer form header login masthead menu modal "
     "nav navbar navigation newsletter notice notification pagination pager popup promo promotion "
     "recommended related replies reply respond search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe tags toc toolbar widget".split())
 
+#: Names that tell which surroundings a page has, such as ``has-sidebar``; they mark none themselves.
+LAYOUT_NAME = re.compile(r"(?:has|no|with|without)[-_]")
 #: What may stand in a head; anything else ends it.
 HEAD_CONTENT = frozenset("title meta link base basefont bgsound noscript template object".split())
 _CELLS, _ROWS = frozenset("td th".split()), frozenset("tr thead tbody tfoot".split())
@@ -90,7 +92,8 @@ def _step(tag: str, attributes: str) -> tuple[str, bool]:
     names, aside = [], False
     for kind, *values in _NAMES.findall(attributes):
         value = "".join(values).lower()
-        aside |= not SURROUNDINGS.isdisjoint(re.split(r"[^a-z]+", value))
+        aside |= any(not SURROUNDINGS.isdisjoint(re.split(r"[^a-z]+", name)) for name in value.split()
+                     if not LAYOUT_NAME.match(name))
         if kind.lower() == "class":
             names = sorted(re.sub(r"\d+", "0", value).split())
     return ".".join([tag, *names]), aside
@@ -203,7 +206,8 @@ def _read(page: str, by_name: bool, forms: bool = False) -> list[_Container]:
         elif not closing:
             name, aside = _step(tag, token["attributes"])
             aside &= by_name and tag in BLOCKS and tag not in ("html", "body", "hr")
-            if aside or tag in LEFT_OUT and tag != "input" and not (forms and tag == "form"):
+            headline = tag == "header" and "article" in around
+            if aside or tag in LEFT_OUT and tag != "input" and not headline and not (forms and tag == "form"):
                 left_out = _LeftOut(tag, around)
                 continue
             if tag in BLOCKS and tag not in _VOID and not (around and around[-1] == tag and tag in ENDED_BY):
@@ -274,8 +278,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of every page, without what surrounds it.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are
-    left out.  Character references are decoded, white space within a block becomes one space,
+    Menus, page headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are
+    left out; an article's own header, with its headline and byline, stays.  Character references are decoded, white space within a block becomes one space,
     and blocks are joined in page order by a line break.  Returns for each row ``page_id``,
     ``url``, ``text`` (empty for null and empty pages), ``n_chars`` and ``container``, the path
     that the text was read from.  A host's pages agree on the path with most votes, then most text,
