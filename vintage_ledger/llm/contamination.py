@@ -1,13 +1,10 @@
 """Benchmark passages in training documents, found despite edits.
 
-Word pairs are the symbols of a text.  The CGK random walk reads a text through a pointer
-that advances, or stays, by a random bit of the symbol it stands on; what it reads is a
-signature, and equal signatures propose a match.  Edits of up to a fifth of an item's words
-can leave as few as three words in a row intact, anywhere in it.  So walks start at every
-pair of an item and read two symbols, and each is taken together with its opposite, which
-advances where the other stays: one of the two reads on, and no intact place is missed.
-An edit spoils three such places at most, so a leak has many of them close together; where
-there are enough, the exact edit distance between the item and the document's words decides.
+Edits of up to a fifth of an item's words can leave as few as three words in a row intact,
+anywhere in it.  So every three consecutive words of an item are a signature, and equal
+signatures in a document propose a match.  An edit spoils three such places at most, so a leak
+has many of them close together; where there are enough, the exact edit distance between the
+item and the document's words decides.  Word pairs are the symbols that signatures are made of.
 """
 
 from __future__ import annotations
