@@ -1,10 +1,12 @@
 """Benchmark passages in training documents, found despite edits.
 
-Edits of up to a fifth of an item's words can leave as few as three words in a row intact,
-anywhere in it.  So every three consecutive words of an item are a signature, and equal
-signatures in a document propose a match.  An edit spoils three such places at most, so a leak
-has many of them close together; where there are enough, the exact edit distance between the
-item and the document's words decides.  Word pairs are the symbols that signatures are made of.
+Windows the size of the shortest edited item are compared by an embedding that turns edits into few
+differing places.  A random walk reads a window's symbols, which are word pairs; a random bit of the
+symbol it stands on decides whether it goes on or reads the same one again.  Walks through an item and
+through its edited copy mostly read the same from where both are intact, and may meet again after an edit.
+Repeated tables sample one step each of their own walk beside the first, and equal samples are a collision.
+A leak has many colliding windows close together; where there are enough, the exact edit distance
+between the item and the document's words decides.
 """
 
 from __future__ import annotations
@@ -20,32 +22,42 @@ from pyspark.sql import functions as F
 from .storage import by_batch, durable
 from .words import ALPHANUMERIC, WordReader, mix, slices
 
-#: Words that a walk reads: two symbols, which are pairs.  Shorter items are not searched for.
+#: Words that a signature covers at least: two symbols, which are pairs.  Shorter items are not searched for.
 READ_WORDS = 3
 #: Items of fewer words say too little to tell an edited one from a common phrase, so they have to stand word for word.
 LEAST_EDITED_WORDS = 8
-BLOCK_ITEMS = 20_000
+#: Steps of a walk, which stays within seven words.  Each step is sampled in as many tables as any other, or one more.
+WALK = 5
+#: With twelve tables, three intact words in a row collide in at least one of them in 99.6% of cases.
+TABLES = 12
+BLOCK_ITEMS = 10_000
+#: Collisions looked at together; texts with more are compared with a part of the items at a time.
+MOST_COLLISIONS = 2_000_000
 _FILTER_BITS = 20
-_TURN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _pairs(code: np.ndarray) -> np.ndarray:
-    """A symbol for each word with the one after it; the last has none."""
-    out = np.zeros(len(code), dtype=np.uint64)
-    out[:-1] = mix(code[:-1] * np.uint64(3) + code[1:])
+    """A symbol for each word with the one after it, and as many empty ones at the end as a walk has steps."""
+    out = np.zeros(len(code) + WALK, dtype=np.uint64)
+    out[:max(len(code) - 1, 0)] = mix(code[:-1] * np.uint64(3) + code[1:])
     return out
 
 
-def _signatures(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """What the walk or its opposite reads from each start, whichever of them advances."""
-    found = np.zeros(len(starts), dtype=np.uint64)
-    turn = (symbols[starts] * _TURN) >> np.uint64(63)
-    for opposite in (0, 1):
-        at = starts + (turn ^ np.uint64(opposite)).astype(starts.dtype)
-        moved = at > starts
-        read = mix(mix(symbols[starts[moved]] + np.uint64(opposite)) + symbols[at[moved]])
-        found[moved] = read
-    return found
+def _sampled(symbols: np.ndarray, starts: np.ndarray, table: int) -> np.ndarray:
+    """Where each start's walk stands at the step that ``table`` samples.
+
+    The table after the last one is for items that must stand word for word: its walk always goes on.
+    """
+    if table == TABLES:
+        return starts + 1
+    at = starts
+    for step in range(1 + table % WALK):
+        at = at + ((symbols[at] >> np.uint64(table * WALK + step)) & np.uint64(1)).astype(starts.dtype)
+    return at
+
+
+def _signatures(symbols: np.ndarray, starts: np.ndarray, at: np.ndarray, table: int) -> np.ndarray:
+    return mix(mix(symbols[starts] + np.uint64(table)) + symbols[at])
 
 
 @dataclass
@@ -54,6 +66,7 @@ class _Index:
 
     items: list[tuple[int, np.ndarray]]
     words: list[set[int]]
+    sizes: np.ndarray
     first: np.ndarray  # which low bits a walk's first symbol may have
     signatures: np.ndarray
     item: np.ndarray
@@ -67,14 +80,18 @@ def _index(rows: list) -> _Index:
     first = np.zeros(1 << _FILTER_BITS, dtype=bool)
     found, item, offset = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
     for i, (_, code) in enumerate(items):
-        symbols, starts = _pairs(code), np.arange(len(code) - READ_WORDS + 1)
-        first[symbols[starts] & np.uint64((1 << _FILTER_BITS) - 1)] = True
-        found.append(_signatures(symbols, starts))
-        item.append(np.full(len(starts), i, dtype=np.int32))
-        offset.append(starts.astype(np.int32))
+        symbols, every = _pairs(code), np.arange(len(code) - READ_WORDS + 1)
+        first[symbols[every] & np.uint64((1 << _FILTER_BITS) - 1)] = True
+        for table in range(TABLES) if len(code) >= LEAST_EDITED_WORDS else [TABLES]:
+            at = _sampled(symbols, every, table)
+            inside = (at > every) & (at < len(code) - 1)
+            found.append(_signatures(symbols, every[inside], at[inside], table))
+            item.append(np.full(inside.sum(), i, dtype=np.int32))
+            offset.append(every[inside].astype(np.int32))
     signatures = np.concatenate(found)
     order = np.argsort(signatures, kind="stable")
-    return _Index(items, [set(code.tolist()) for _, code in items], first, signatures[order],
+    return _Index(items, [set(code.tolist()) for _, code in items],
+                  np.array([len(code) for _, code in items], dtype=np.int64), first, signatures[order],
                   np.concatenate(item)[order], np.concatenate(offset)[order])
 
 
@@ -83,28 +100,56 @@ def _most_edits(item_words: np.ndarray | int, edit_share: float) -> np.ndarray:
     return np.where(np.asarray(item_words) < LEAST_EDITED_WORDS, 0, edit_share * np.asarray(item_words)).astype(np.int64)
 
 
-def _proposals(index: _Index, code: np.ndarray, first: np.ndarray, edit_share: float) -> list[tuple[int, int, int]]:
-    """``(row, item, start)`` where enough intact places of an item lie as close as its edits allow."""
+def _collisions(index: _Index, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words where a window begins that collides with an item's, with the range of its signature in the index."""
     symbols = _pairs(code)
-    starts = np.flatnonzero(index.first[symbols & np.uint64((1 << _FILTER_BITS) - 1)])
-    starts = starts[starts < len(code) - READ_WORDS + 1]
-    read = _signatures(symbols, starts)
-    a, b = np.searchsorted(index.signatures, read, "left"), np.searchsorted(index.signatures, read, "right")
-    starts, a, count = starts[b > a], a[b > a], (b - a)[b > a]
-    if not len(starts):
+    starts = np.flatnonzero(index.first[symbols[:len(code)] & np.uint64((1 << _FILTER_BITS) - 1)])
+    found = []
+    for table in range(TABLES + 1):
+        at = _sampled(symbols, starts, table)
+        moved = starts[at > starts]
+        read = _signatures(symbols, moved, at[at > starts], table)
+        order = np.argsort(read)  # neighbouring searches then touch the same part of the index
+        a = np.searchsorted(index.signatures, read[order], "left")
+        b = np.searchsorted(index.signatures, read[order], "right")
+        found.append(np.stack([moved[order], a, b])[:, b > a])
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _proposals(index: _Index, code: np.ndarray, first: np.ndarray, edit_share: float) -> list[tuple[int, int, int]]:
+    """``(row, item, start)`` where enough colliding windows of an item lie as close as its edits allow."""
+    starts, a, b = _collisions(index, code)
+    total = np.cumsum(b - a)
+    if not len(total):
         return []
-    at = np.repeat(a - np.cumsum(count) + count, count) + np.arange(count.sum())
-    row = np.repeat(np.searchsorted(first, starts, "right") - 1, count)
-    item, start = index.item[at].astype(np.int64), np.repeat(starts, count) - index.offset[at]
-    order = np.lexsort((start, item, row))
-    row, item, start = row[order], item[order], start[order]
-    size = np.array([len(words) for _, words in index.items])[item]
-    most = _most_edits(size, edit_share)
-    last = np.arange(len(row)) + np.maximum(size - READ_WORDS + 1 - READ_WORDS * most, 1) - 1
-    inside = last < len(row)
-    last = np.minimum(last, len(row) - 1)
-    enough = inside & (row[last] == row) & (item[last] == item) & (start[last] - start <= most)
-    return sorted(set(zip(row[enough].tolist(), item[enough].tolist(), start[enough].tolist())))
+    parts = 1 + int(total[-1]) // MOST_COLLISIONS
+    cuts = np.searchsorted(total, np.arange(1, parts) * MOST_COLLISIONS)
+    proposed: set[tuple[int, int, int]] = set()
+    for part in range(parts):
+        found = []
+        for s, low, high in zip(*(np.split(x, cuts) for x in (starts, a, b))):
+            count = high - low
+            at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            place = np.repeat(s, count)
+            mine = index.item[at] % parts == part
+            found.append(np.stack([index.item[at[mine]], place[mine] - index.offset[at[mine]], place[mine]]))
+        item, start, place = np.concatenate(found, axis=1)
+        row = np.searchsorted(first, place, "right") - 1
+        order = np.lexsort((place, start, item, row))
+        row, item, start, place = row[order], item[order], start[order], place[order]
+        new = np.ones(len(row), dtype=bool)  # a window counts once, in however many tables it collides
+        new[1:] = (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(start) != 0) | (np.diff(place) != 0)
+        row, item, start = row[new], item[new], start[new]
+        size = index.sizes[item]
+        most = _most_edits(size, edit_share)
+        # An edit spoils three windows at most; a quarter of the intact ones may fail to collide.
+        needed = np.maximum((size - READ_WORDS + 1 - READ_WORDS * most) * 3 // 4, 1)
+        last = np.arange(len(row)) + needed - 1
+        inside = last < len(row)
+        last = np.minimum(last, len(row) - 1)
+        enough = inside & (row[last] == row) & (item[last] == item) & (start[last] - start <= most)
+        proposed.update(zip(row[enough].tolist(), item[enough].tolist(), start[enough].tolist()))
+    return sorted(proposed)
 
 
 def edits_within(item: np.ndarray, text: np.ndarray) -> int:
