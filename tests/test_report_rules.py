@@ -3,9 +3,11 @@
 from ledger_rows import ledger
 from vintage_ledger import jobs
 from vintage_ledger.functions.calendar import with_fiscal_calendar
+from vintage_ledger.functions.labels import with_currency_labels
 from vintage_ledger.operators import vintages as V
 from vintage_ledger.operators.estimation import fund_balance_revisions
 from vintage_ledger.plans import fund_balances as FB
+from vintage_ledger.plans import general_fund as GF
 
 FUND, REV = "Fund Balance", "Revenue"
 GENERAL, CASH = "General Fund", "Consolidated Cash"
@@ -92,3 +94,17 @@ def test_fiscal_calendar_of_all_twelve_months(spark):
         (10, 2019, "Oct", 2, False), (11, 2019, "Nov", 2, False), (12, 2019, "Dec", 2, True),
         (1, 2020, "Jan", 3, False), (2, 2020, "Feb", 3, False), (3, 2020, "Mar", 3, True),
         (4, 2020, "Apr", 4, False), (5, 2020, "May", 4, False), (6, 2020, "Jun", 4, True)]
+
+
+def test_history_can_end_with_a_chosen_year(spark):
+    rows = [(1, year, 4, kind, name, 1, 4.0) for year in (2019, 2020) for kind, name in (
+        (REV, "Total Cash Receipts"), ("Spending", "Total Disbursements"), ("Balance Sheet", "TRAN"))]
+    for report in (GF.historical_monthly_cash_flows, GF.annual_tran):
+        assert {r.fiscal_year for r in report(ledger(spark, rows)).collect()} == {2019, 2020}
+        assert [r.fiscal_year for r in report(ledger(spark, rows), 2019).collect()] == [2019]
+
+
+def test_money_labels_take_another_unit(spark):
+    rows = [(1, 2020, 4, REV, "Sales Tax", 1, -12.0), (1, 2020, 4, REV, "Sales Tax", 2, 1200.0)]
+    got = with_currency_labels(ledger(spark, rows), suffix=" mn").orderBy("fiscal_month").collect()
+    assert [(r.amount_label, r.label_b) for r in got] == [("-$12 mn", "-$12 mn"), ("$1,200 mn", "$1.2B")]

@@ -56,17 +56,20 @@ def money_label(amount, decimals: int = 0, plus_sign: bool = False, suffix: str
     return F.concat(sign, F.format_number(F.abs(x), decimals), F.lit(suffix))
 
 
-def money_label_billions(amount, decimals: int = 0, plus_sign: bool = False) -> Column:
+def money_label_billions(amount, decimals: int = 0, plus_sign: bool = False, suffix: str = "M") -> Column:
     """Millions label below 1000; from 1000 up, billions with one decimal: $1.2B."""
     x = _col(amount).cast("double")
-    return F.when(x < 1000, money_label(x, decimals, plus_sign)).otherwise(
+    return F.when(x < 1000, money_label(x, decimals, plus_sign, suffix)).otherwise(
         money_label(x / 1000, 1, plus_sign, "B"))
 
 
 def with_currency_labels(ledger: DataFrame, decimals: int = 0,
-                         plus_sign: bool = False) -> DataFrame:
-    """Ledger key plus the money label and the billions form of every amount."""
+                         plus_sign: bool = False, suffix: str = "M") -> DataFrame:
+    """Ledger key plus the money label and the billions form of every amount.
+
+    ``suffix`` follows amounts in millions; the billions form ends in B from 1000 up.
+    """
     return ledger.select(
         "entity_id", "fiscal_year", "quarter", "kind", "name", "fiscal_month",
-        money_label("amount", decimals, plus_sign).alias("amount_label"),
-        money_label_billions("amount", decimals, plus_sign).alias("label_b"))
+        money_label("amount", decimals, plus_sign, suffix).alias("amount_label"),
+        money_label_billions("amount", decimals, plus_sign, suffix).alias("label_b"))

@@ -154,14 +154,14 @@ def accrual_balance_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # General Fund reports -------------------------------------------------------
 
-def historical_monthly_cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def historical_monthly_cash_flows(spark: SparkSession, data_dir: str, last_year: int | None = None) -> DataFrame:
     """Monthly final total receipts beside total disbursements over the whole history."""
-    return GF.historical_monthly_cash_flows(_ledger(spark, data_dir, FLOW_KINDS, TOTAL_LINES))
+    return GF.historical_monthly_cash_flows(_ledger(spark, data_dir, FLOW_KINDS, TOTAL_LINES), last_year)
 
 
-def annual_tran(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_tran(spark: SparkSession, data_dir: str, last_year: int | None = None) -> DataFrame:
     """Short-term borrowing per entity and year from final reports."""
-    return GF.annual_tran(_ledger(spark, data_dir, [BALANCE_SHEET], [LINE_CODE[TRAN]]))
+    return GF.annual_tran(_ledger(spark, data_dir, [BALANCE_SHEET], [LINE_CODE[TRAN]]), last_year)
 
 
 def fund_balance_revisions(spark: SparkSession, data_dir: str,
@@ -391,9 +391,9 @@ def vintage_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def currency_labels(spark: SparkSession, data_dir: str, decimals: int = 0,
-                    plus_sign: bool = False) -> DataFrame:
+                    plus_sign: bool = False, suffix: str = "M") -> DataFrame:
     """Money labels of every ledger amount, in millions and in billions from 1000 up."""
-    return with_currency_labels(_ledger(spark, data_dir), decimals, plus_sign)
+    return with_currency_labels(_ledger(spark, data_dir), decimals, plus_sign, suffix)
 
 
 # Analyses ---------------------------------------------------------------------
@@ -536,6 +536,25 @@ def year_end_outlook(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
                                       (*TOTAL_LINES, LINE_CODE[GENERAL_FUND])), as_of)
 
 
+def reconciled_outlook(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Likely year-end value of every line, both totals and the General Fund, so that they add up."""
+    return O.reconciled_outlook(_ledger(
+        spark, data_dir, [REVENUE, SPENDING, FUND_BALANCE],
+        (*TOTAL_LINES, *CATEGORY_LINES, LINE_CODE[GENERAL_FUND])), as_of)
+
+
+def cash_shortfall_risk(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How likely each General Fund falls below zero before year end, judged by past projections."""
+    return O.cash_shortfall_risk(_ledger(spark, data_dir, [FUND_BALANCE], [LINE_CODE[GENERAL_FUND]]), as_of)
+
+
+def next_year_borrowing_need(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                             receipts_growth: float = 0.0, disbursements_growth: float = 0.0) -> DataFrame:
+    """Short-term borrowing each entity needs next year, and the month when cash is lowest."""
+    ledger = _ledger(spark, data_dir, None, (*TOTAL_LINES, LINE_CODE[TRAN], LINE_CODE[GENERAL_FUND]))
+    return O.next_year_borrowing_need(ledger, as_of, receipts_growth, disbursements_growth)
+
+
 def year_end_revision_bridge(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Which lines moved each entity's projected June General Fund balance since the last report."""
     return O.year_end_revision_bridge(_ledger(

@@ -21,13 +21,18 @@ from ..operators import vintages as V
 TOTAL_NAMES = (TOTAL_RECEIPTS, TOTAL_DISBURSEMENTS)
 
 
-def historical_monthly_cash_flows(ledger: DataFrame) -> DataFrame:
+def _final_reports(last_year: int | None) -> Column:
+    """Final reports of all years, or of those up to ``last_year``."""
+    return C.quarter == 4 if last_year is None else (C.quarter == 4) & (C.fiscal_year <= last_year)
+
+
+def historical_monthly_cash_flows(ledger: DataFrame, last_year: int | None = None) -> DataFrame:
     """Monthly total receipts beside total disbursements from every final (Q4) report.
 
     A month appears only where both total lines have a ledger row.  Ignores
-    any as-of vintage: the whole history is charted.
+    any as-of vintage: the whole history is charted, or its years up to ``last_year``.
     """
-    rows = ledger.where((C.quarter == 4) & C.kind.isin(*FLOW_KINDS) & C.name.isin(*TOTAL_NAMES))
+    rows = ledger.where(_final_reports(last_year) & C.kind.isin(*FLOW_KINDS) & C.name.isin(*TOTAL_NAMES))
     is_rev, is_exp = C.name == TOTAL_RECEIPTS, C.name == TOTAL_DISBURSEMENTS
     end = month_end("fiscal_year", "fiscal_month")
     return (rows.groupBy("entity_id", "fiscal_year", "fiscal_month")
@@ -40,8 +45,8 @@ def historical_monthly_cash_flows(ledger: DataFrame) -> DataFrame:
                     "fiscal_year", "revenue", "expenditures"))
 
 
-def annual_tran(ledger: DataFrame) -> DataFrame:
-    """Short-term borrowing per entity and year from the final reports.
+def annual_tran(ledger: DataFrame, last_year: int | None = None) -> DataFrame:
+    """Short-term borrowing per entity and year from the final reports, up to ``last_year`` if given.
 
     Borrowed is half the sum of the absolute TRAN flows, floored to whole
     millions, so a loan repaid within the year counts once and one not
@@ -49,7 +54,7 @@ def annual_tran(ledger: DataFrame) -> DataFrame:
     rounded to 6 decimals before flooring so that the result does not depend
     on the order in which partitions add up.
     """
-    rows = ledger.where((C.quarter == 4) & (C.name == TRAN))
+    rows = ledger.where(_final_reports(last_year) & (C.name == TRAN))
     halved = F.floor(F.round(F.sum(F.abs(C.amount)), 6) / 2).cast("long")
     return (rows.groupBy("entity_id", "fiscal_year")
             .agg(F.when(F.count(C.amount) == F.count(F.lit(1)), halved).alias("borrowed")))
