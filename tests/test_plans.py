@@ -48,3 +48,13 @@ def test_stored_ledger_prunes_vintage_partitions(spark, data_root):
     stored = StoredLedgerSource(CashTables(spark, data_dir), path)
     plan = _plan(jobs.compare_to_last_quarter(spark, stored))
     assert "PartitionFilters: [" in plan and "fiscal_year" in plan.split("PartitionFilters: [")[1]
+
+
+@pytest.mark.parametrize("name", ["annual_tran", "ledger_changes_since", "amendment_deltas"])
+def test_statement_rows_are_never_broadcast(spark, data_root, name):
+    """However small its files, a statement's rows stay on the executors."""
+    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    hashed = df._jdf.queryExecution().sparkPlan().toString().splitlines()
+    joins = [line for line in hashed if "Join [filing_id#" in line]
+    assert joins and all("ShuffledHashJoin" in line and "BuildRight" in line for line in joins
+                         if "Inner" in line), joins

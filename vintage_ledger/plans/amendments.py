@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..model import STATEMENT_LINES
 from ..sources.filings import VINTAGE, previous_filing, rank_within_vintage
+from ..sources.ledger import match_filings
 
 RECEIPTS_TOTAL = "total_cash_receipts"
 DISBURSEMENTS_TOTAL = "total_disbursements"
@@ -53,7 +54,7 @@ def _table_changes(statement: DataFrame, table: str, roles: DataFrame) -> DataFr
         return F.max(F.when(F.col("is_current") == current, value))
 
     lines = STATEMENT_LINES[table]
-    months = (statement.join(roles, "filing_id").groupBy("pair", "month")
+    months = (match_filings(statement, roles).groupBy("pair", "month")
               .agg(*[side(line, current).alias(f"{line}_{current}") for line in lines for current in (True, False)]))
     differ = [(~F.col(f"{line}_True").eqNullSafe(F.col(f"{line}_False"))).cast("long") for line in lines]
 

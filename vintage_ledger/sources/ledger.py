@@ -6,8 +6,8 @@ of that statement, the ledger holds one row:
     entity_id, fiscal_year, quarter, kind, name, fiscal_month, amount
 
 Plan shape, per statement table: the rows are joined to the chosen filings on
-``filing_id`` (a shuffle join that AQE turns into a broadcast when the chosen
-side is small at run time), then grouped by (filing, month) to collapse
+``filing_id`` by a shuffled hash join that holds the chosen filings (see
+``match_filings``), then grouped by (filing, month) to collapse
 identical repeated deliveries and to detect two *different* rows for one
 filing and month, which fails the job.  The grouping is satisfied by the
 join's partitioning, so the build costs one shuffle of the statement rows.
@@ -37,6 +37,16 @@ from .tables import CashTables
 _CONFLICT_MESSAGE = "two different {table} rows for one filing and month"
 
 
+def match_filings(statement: DataFrame, filings: DataFrame) -> DataFrame:
+    """Statement rows joined to narrow rows of ``filings`` on filing_id.
+
+    Only the filings' side may be held in memory.  Spark judges a table by its file size, and a
+    statement of mostly equal amounts takes a hundredth of its memory on disk: left to that
+    estimate, Spark would collect all its rows on the driver to broadcast them.
+    """
+    return statement.join(filings.hint("shuffle_hash"), "filing_id")
+
+
 def collapse_statement_rows(rows: DataFrame, table: str, lines: Iterable[str],
                             keys: Iterable[str] = ()) -> DataFrame:
     """One row per (filing_id, month): identical copies merged, conflicts raise.
@@ -76,9 +86,9 @@ def statement_ledger(statement: DataFrame, table: str, chosen: DataFrame, catalo
     vintage = chosen.select("filing_id", F.col("entity_id").alias("v_entity_id"),
                             F.col("fiscal_year").alias("v_fiscal_year"),
                             F.col("quarter").alias("v_quarter"), *carry)
-    rows = (statement.select("filing_id", "entity_id", "fiscal_year", "quarter", "month", *lines)
-            .where(F.col("month").between(1, 12))
-            .join(vintage, "filing_id"))
+    rows = match_filings(
+        statement.select("filing_id", "entity_id", "fiscal_year", "quarter", "month", *lines)
+        .where(F.col("month").between(1, 12)), vintage)
     wide = collapse_statement_rows(rows, table, lines,
                                    keys=("v_entity_id", "v_fiscal_year", "v_quarter", *carry))
     long = wide.unpivot(["filing_id", "v_entity_id", "v_fiscal_year", "v_quarter", "month",
