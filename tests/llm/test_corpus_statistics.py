@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -63,6 +64,16 @@ def test_runs_of_words_are_learned_alike_in_both_ways(spark, texts):
         assert found[0] > max(found[100 + k] for k, x in enumerate(shuffled) if x != order)
 
 
+def test_a_model_in_segments_moves_texts_once_and_asks_for_each_word_once(spark, texts):
+    scored = score_texts(texts([(k, "to be or not to be") for k in range(50)]), F.lit(False), model_bytes=0)
+    assert len(scored.collect()) == 50
+    plan = scored._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+    block = pa.table({"block": [0] * 50, "held_out": [False] * 50, "text": ["to be or not to be"] * 50})
+    asked = language_model._ask(3, 2)(block)
+    assert sum(len(x) for x in asked.column("words").to_pylist()) == 8 * len({"to", "be", "or", "not", "end"})
+
+
 def test_language_model_without_training_texts(spark, texts):
     assert score_texts(texts([]), F.lit(False)).collect() == []
     for size in (10**9, -1):

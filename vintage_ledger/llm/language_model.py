@@ -7,7 +7,7 @@ to single words, which are smoothed by adding one.
 
 Runs and words are dealt into segments by their hash, as many as the corpus needs, so that one task
 builds a segment from a bounded share of the corpus.  A model of up to ``MODEL_BYTES`` is broadcast; a
-larger one stays in its segments, and the texts' probes travel to them.
+larger one stays in its segments, which answer each block of texts for its different words and runs.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import by_batch, broadcast_if_small, durable
+from .storage import by_batch, durable
 from .words import SPACED, WordReader, mix, slices
 
 #: Longest run of tokens that the model counts.
@@ -30,6 +30,8 @@ HASHES, BITS_PER_ENTRY = 5, 8
 #: Bytes of text behind one segment, tokens a task holds before it hands on their counts.
 SEGMENT_TEXT, HELD_TOKENS = 16_000_000, 4_000_000
 MODEL_BYTES = 256_000_000
+#: Bytes of text for each byte of their model, as usual, and segments' worth of text in one block.
+TEXT_PER_MODEL, BLOCK_SEGMENTS = 14, 2
 
 #: The token that ends each text, and stands before it.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -105,6 +107,22 @@ def _bit(codes: np.ndarray, level: int, k: int, size: np.ndarray) -> np.ndarray:
     return (mix(codes + seed) % size.astype(np.uint64)).astype(np.int64)
 
 
+_SEGMENT = pa.schema([("segment", pa.int64()), ("words", pa.binary()), ("counts", pa.binary()), ("bits", pa.binary()),
+                      ("size", pa.int64()), ("tokens", pa.int64()), ("distinct", pa.int64())])
+
+
+def _built(segment: int, words: np.ndarray, counts: np.ndarray, runs: np.ndarray, seen: np.ndarray) -> dict:
+    """A segment: its words' exact counts, and the filter that holds its longer runs."""
+    levels = np.frexp(seen.astype(np.float64))[1]
+    size = int(levels.sum()) * BITS_PER_ENTRY + 64
+    bits = np.zeros(size, dtype=bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for k in range(HASHES):
+            bits[_bit(runs[levels >= level], level, k, np.array(size))] = True
+    return {"segment": segment, "words": words.tobytes(), "counts": counts.tobytes(), "bits": np.packbits(bits).tobytes(),
+            "size": size, "tokens": int(counts.sum()), "distinct": len(words)}
+
+
 def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments from their counts, which lie next to each other."""
     segment, sums, waiting = None, None, []
@@ -117,17 +135,7 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def result() -> pa.RecordBatch:
         merge()
-        (words, counts), (runs, seen) = sums
-        levels = np.frexp(seen.astype(np.float64))[1]
-        size = np.array(int(levels.sum()) * BITS_PER_ENTRY + 64)
-        bits = np.zeros(int(size), dtype=bool)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for k in range(HASHES):
-                bits[_bit(runs[levels >= level], level, k, size)] = True
-        return pa.RecordBatch.from_arrays(
-            [pa.array([segment]), *[pa.array([x.tobytes()], pa.binary()) for x in (words, counts, np.packbits(bits))],
-             pa.array([int(size)]), pa.array([int(counts.sum())]), pa.array([len(words)])],
-            ["segment", "words", "counts", "bits", "size", "tokens", "distinct"])
+        return pa.RecordBatch.from_pylist([_built(segment, *sums[0], *sums[1])], schema=_SEGMENT)
 
     for batch in batches:
         for row in batch.to_pylist():
@@ -158,8 +166,8 @@ class Segments:
         at = np.minimum(np.searchsorted(self.words, codes), max(0, len(self.words) - 1))
         return np.where(self.words[at] == codes, self.counts[at], 0) if len(self.words) else np.zeros(len(codes), np.int64)
 
-    def run_counts(self, codes: np.ndarray) -> np.ndarray:
-        """Counts as the filter tells them: the middle of the range that the level stands for."""
+    def run_levels(self, codes: np.ndarray) -> np.ndarray:
+        """How many levels of the filter hold each run."""
         at = np.searchsorted(self.held, _segment(codes, self.segments))
         known = np.flatnonzero(np.append(self.held, -1)[at] == _segment(codes, self.segments))
         level = np.zeros(len(codes), dtype=np.int64)
@@ -170,7 +178,12 @@ class Segments:
                 bit = self.start[own] + _bit(codes[known], step, k, self.size[own])
                 known = known[self.bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 > 0]
             level[known] = step
-        return np.where(level > 0, (3 * 2.0 ** (level - 1) - 1) / 2, 0)
+        return level
+
+
+def _middle(level: np.ndarray) -> np.ndarray:
+    """Counts as the filter tells them: the middle of the range that the level stands for."""
+    return np.where(level > 0, (3 * 2.0 ** (level - 1) - 1) / 2, 0)
 
 
 def _figures(planes: list[np.ndarray], starts: np.ndarray, tokens: int, distinct: int, texts: int) -> list[pa.Array]:
@@ -200,92 +213,99 @@ def _score(model, segments: int, order: int, totals: tuple[int, int, int]):
             for part in slices(batch):
                 codes, starts = _tokens(reader, part.column("text"))
                 planes = _runs_of(codes, starts[:-1], order)
-                counts = [known.word_counts(codes), *map(known.run_counts, planes[1:])]
+                counts = [known.word_counts(codes), *(_middle(known.run_levels(x)) for x in planes[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"),
                                                   *_figures(counts, starts, *totals)], ["doc_id", "held_out", *_NAMES])
     return score
 
 
-def _probes(segments: int, order: int):
-    """What each text asks of each segment: the codes of its runs, and where the answers belong."""
-    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = WordReader(SPACED)
-        for batch in batches:
-            for part in slices(batch):
-                codes, starts = _tokens(reader, part.column("text"))
-                planes = _runs_of(codes, starts[:-1], order)
-                for key, a, b in zip(part.column("text_key"), starts[:-1], starts[1:]):
-                    own = np.concatenate([plane[a:b] for plane in planes])
-                    place = np.argsort(own)
-                    segment = _segment(own[place], segments)
-                    cuts = np.append(np.flatnonzero(np.diff(segment, prepend=-1)), len(own))
-                    asked = list(zip(cuts, cuts[1:]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(segment[cuts[:-1]]), pa.array([key.as_py()] * len(asked), pa.binary()),
-                         pa.array([int(b - a)] * len(asked)),
-                         *[pa.array([x[i:j].tobytes() for i, j in asked], pa.binary()) for x in (place, own[place])]],
-                        ["segment", "text_key", "n", "places", "codes"])
-    return probes
+def _packed(x: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones: what is alike then compresses well."""
+    return np.ascontiguousarray(x.view(np.uint8).reshape(-1, x.itemsize).T).tobytes()
+
+
+def _unpacked(x: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _planes_of(texts: pa.Table, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Codes of the runs of one, two, ... tokens of a block's texts, and where each text starts."""
+    reader, read = WordReader(SPACED), []
+    for batch in texts.to_batches():
+        for part in slices(batch):
+            codes, starts = _tokens(reader, part.column("text"))
+            read.append((_runs_of(codes, starts[:-1], order), np.diff(starts)))
+    sizes = np.concatenate([n for _, n in read])
+    return [np.concatenate(x) for x in zip(*(planes for planes, _ in read))], np.concatenate([[0], np.cumsum(sizes)])
+
+
+def _ask(segments: int, order: int):
+    """A block's different words and runs, dealt to the segments, with how often its training texts hold them."""
+    def ask(texts: pa.Table) -> pa.Table:
+        planes, starts = _planes_of(texts, order)
+        learned = np.repeat(~texts.column("held_out").to_numpy(), np.diff(starts)).astype(np.int64)
+        parts = []
+        for codes, counts in ((planes[0], learned), (np.concatenate([planes[0][:0], *planes[1:]]),
+                                                     np.tile(learned, order - 1))):
+            codes, counts = _counted(codes, counts)
+            parts.append((codes, counts.astype(np.int32), np.searchsorted(_segment(codes, segments), np.arange(segments + 1))))
+        asked = [k for k in range(segments) if any(cuts[k] < cuts[k + 1] for *_, cuts in parts)]
+        return pa.table([pa.array(asked, pa.int64()), pa.array([texts.column("block")[0].as_py()] * len(asked), pa.int64()),
+                         *[pa.array([_packed(x[cuts[k]:cuts[k + 1]]) for k in asked], pa.binary())
+                           for codes, counts, cuts in parts for x in (codes, counts)]],
+                        ["segment", "block", "words", "word_counts", "runs", "run_counts"])
+    return ask
+
+
+def _answer(segments: int):
+    """Builds a segment from all blocks' counts and looks up in it what each block has asked for."""
+    def answer(asked: pa.Table) -> pa.Table:
+        words, counts, runs, seen = ([_unpacked(x.as_py(), kind) for x in asked.column(name)] for name, kind in (
+            ("words", np.uint64), ("word_counts", np.int32), ("runs", np.uint64), ("run_counts", np.int32)))
+        sums = [_counted(np.concatenate(x), np.concatenate(n).astype(np.int64)) for x, n in ((words, counts), (runs, seen))]
+        row = _built(asked.column("segment")[0].as_py(), *(x[n > 0] for x, n in sums for x in (x, n)))
+        known, first = Segments([row], segments), np.arange(len(words)) == 0
+        return pa.table([asked.column("block"), asked.column("segment"),
+                         pa.array([_packed(known.word_counts(x)) for x in words], pa.binary()),
+                         pa.array([known.run_levels(x).astype(np.uint8).tobytes() for x in runs], pa.binary()),
+                         pa.array(first * row["tokens"]), pa.array(first * row["distinct"])],
+                        ["block", "segment", "word_counts", "run_levels", "tokens", "distinct"])
+    return answer
+
+
+def _score_block(order: int, learned: int):
+    """Figures of a block's texts; the segments' answers follow the order of its different codes."""
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("segment")
+        planes, starts = _planes_of(texts, order)
+        words = np.concatenate([_unpacked(x.as_py(), np.int64) for x in answers.column("word_counts")])
+        levels = np.concatenate([np.frombuffer(x.as_py(), np.uint8) for x in answers.column("run_levels")])
+        counts = [words[np.unique(planes[0], return_inverse=True)[1]]]
+        if order > 1:
+            place = np.unique(np.concatenate(planes[1:]), return_inverse=True)[1]
+            counts += np.split(_middle(levels.astype(np.int64))[place], order - 1)
+        tokens, distinct = (answers.column(c)[0].as_py() for c in ("all_tokens", "all_distinct"))
+        return pa.table([texts.column("doc_id"), texts.column("held_out"), *_figures(counts, starts, tokens, distinct, learned),
+                         pa.array([tokens] * len(texts), pa.int64())], ["doc_id", "held_out", *_NAMES, "train_tokens"])
+    return score
 
 
-def _answers(segments: int):
-    """Counts of the codes asked for; each segment comes right before its probes."""
-    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["text_key"] is None:
-                    known = Segments([row], segments)
-                    continue
-                if known is None or known.held[0] != row["segment"]:
-                    known = Segments([], segments)  # no training text has anything of this segment
-                    known.held = np.append(known.held, row["segment"])
-                    known.bits, known.size, known.start = np.zeros(10, np.uint8), np.array([1, 1]), np.array([8, 16])
-                places, codes = np.frombuffer(row["places"], np.int64), np.frombuffer(row["codes"], np.uint64)
-                found = np.where(places < row["n"], known.word_counts(codes), known.run_counts(codes))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["text_key"]], pa.binary()), pa.array([row["n"]]), pa.array([row["places"]], pa.binary()),
-                     pa.array([found.astype(np.float64).tobytes()], pa.binary())], ["text_key", "n", "places", "found"])
-    return answers
-
-
-def _gather(totals: tuple[int, int, int], order: int):
-    """Figures of each text from its answers, which lie next to each other."""
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = found = None
-
-        def result() -> pa.RecordBatch:
-            planes = list(found.reshape(order, -1))
-            return pa.RecordBatch.from_arrays(
-                [pa.array([key], pa.binary()), *_figures(planes, np.array([0, len(planes[0])]), *totals)], ["text_key", *_NAMES])
+def _score_in_blocks(rows: DataFrame, segments: int, order: int, learned: int) -> DataFrame:
+    """Score blocks of texts by a model that never leaves its segments.
 
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["text_key"] != key:
-                    if key is not None:
-                        yield result()
-                    key, found = row["text_key"], np.zeros(order * row["n"])
-                found[np.frombuffer(row["places"], np.int64)] = np.frombuffer(row["found"], np.float64)
-        if key is not None:
-            yield result()
-    return gather
-
-
-def _score_in_segments(documents: DataFrame, model: DataFrame, segments: int, order: int,
-                       totals: tuple[int, int, int]) -> DataFrame:
-    keyed = documents.withColumn("text_key", F.unhex(F.sha2("text", 256)))
-    # Copies of a text are scored once: the one with the smallest id asks.
-    first = durable(keyed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")))
-    asking = keyed.join(broadcast_if_small(first.withColumnRenamed("text_key", "_key")),
-                        (F.col("text_key") == F.col("_key")) & keyed["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
-    probes = asking.select("text_key", "text").transform(
-        by_batch, _probes(segments, order), "segment long, text_key binary, n long, places binary, codes binary")
-    scored = (probes.unionByName(model, allowMissingColumns=True).repartition("segment")
-              .sortWithinPartitions("segment", F.col("text_key").asc_nulls_first())
-              .transform(by_batch, _answers(segments), "text_key binary, n long, places binary, found binary")
-              .repartition("text_key").sortWithinPartitions("text_key")
-              .transform(by_batch, _gather(totals, order), f"text_key binary, {_FIGURES}"))
-    return keyed.select("doc_id", "held_out", "text_key").join(scored, "text_key").drop("text_key")
+    Each block sends its different words and runs to the segments once: the segments learn from them and
+    answer them.  Texts, questions and answers cross the network once each.
+    """
+    # Both uses of the texts name the same columns, so that Spark deals them out once.
+    texts = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(-(-segments // BLOCK_SEGMENTS))))
+    answers = (texts.groupBy("block").applyInArrow(_ask(segments, order), "segment long, block long, words binary, "
+                                                   "word_counts binary, runs binary, run_counts binary")
+               .groupBy("segment").applyInArrow(_answer(segments), "block long, segment long, word_counts binary, "
+                                                "run_levels binary, tokens long, distinct long"))
+    totals = answers.agg(F.sum("tokens").alias("all_tokens"), F.sum("distinct").alias("all_distinct"))
+    answers = answers.drop("tokens", "distinct").crossJoin(F.broadcast(totals))
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score_block(order, learned), f"doc_id long, held_out boolean, {_FIGURES}, train_tokens long")
 
 
 def score_texts(documents: DataFrame, held_out: Column, order: int = ORDER, model_bytes: int = MODEL_BYTES) -> DataFrame:
@@ -300,8 +320,11 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = ORDER, mode
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    text_bytes = rows.agg(F.sum(F.octet_length("text").cast("long") + 1)).first()[0] or 0
-    segments = -(-text_bytes // SEGMENT_TEXT) or 1
+    text_bytes, learned = rows.agg(F.sum(F.octet_length("text").cast("long") + 1), F.count_if(~F.col("held_out"))).first()
+    segments = -(-(text_bytes or 0) // SEGMENT_TEXT) or 1
+    names = "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    if (text_bytes or 0) > TEXT_PER_MODEL * model_bytes:
+        return _score_in_blocks(rows, segments, order, learned).select(*names)
     model = durable(rows.where("not held_out").select("text").transform(
         by_batch, _count(segments, order), "segment long, words binary, word_counts binary, runs binary, run_counts binary")
         .repartition("segment").sortWithinPartitions("segment")
@@ -309,13 +332,9 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = ORDER, mode
                                      "distinct long"))
     size, tokens, distinct = model.agg(F.sum(F.length("words") + F.length("counts") + F.length("bits")), F.sum("tokens"),
                                        F.sum("distinct")).first()
-    texts = rows.where("not held_out").count()
-    totals = tokens or 0, distinct or 0, texts
-    if (size or 0) <= model_bytes:
-        held = rows.sparkSession.sparkContext.broadcast([r.asDict() for r in model.orderBy("segment").collect()])
-        scored = rows.transform(by_batch, _score(held, segments, order, totals),
-                                f"doc_id long, held_out boolean, {_FIGURES}")
-    else:
-        scored = _score_in_segments(rows, model, segments, order, totals)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(totals[0]).cast("long").alias("train_tokens"),
-                         "base_score", "score")
+    if (size or 0) > model_bytes:  # texts of unusually many different words
+        return _score_in_blocks(rows, segments, order, learned).select(*names)
+    held = rows.sparkSession.sparkContext.broadcast([r.asDict() for r in model.orderBy("segment").collect()])
+    scored = rows.transform(by_batch, _score(held, segments, order, (tokens or 0, distinct or 0, learned)),
+                            f"doc_id long, held_out boolean, {_FIGURES}")
+    return scored.withColumn("train_tokens", F.lit(tokens or 0).cast("long")).select(*names)
