@@ -2,13 +2,17 @@
 
 import inspect
 import os
+from datetime import datetime
 
 import pytest
 
+from ledger_rows import filings, statement
 from vintage_ledger import jobs
+from vintage_ledger.model import STATEMENT_LINES
 from vintage_ledger.sources.ledger import StoredLedgerSource
 from vintage_ledger.sources.store import work_dir
 from vintage_ledger.sources.tables import CashTables
+from vintage_ledger.streaming import ingest
 
 # Jobs that write tables, and the two whose single-partition step is bounded:
 # a top-100 ranking and a one-row scalar subquery.
@@ -58,3 +62,17 @@ def test_statement_rows_are_never_broadcast(spark, data_root, name):
     joins = [line for line in hashed if "Join [filing_id#" in line]
     assert joins and all("ShuffledHashJoin" in line and "BuildRight" in line for line in joins
                          if "Inner" in line), joins
+
+
+def test_landed_statement_rows_are_never_broadcast(spark, tmp_path):
+    """Newly landed rows touch their own vintage and their filing's, without leaving the executors."""
+    filings(spark, [(1, 1, 2020, 1, datetime(2019, 10, 1))]).write.parquet(str(tmp_path / "filings"))
+    for table, lines in STATEMENT_LINES.items():
+        rows = [(1, 1, 2020, 2, month, *[1.0 for _ in lines]) for month in (7, 8)]
+        statement(spark, table, rows).write.parquet(str(tmp_path / table))
+    landed = {t: ingest._landed(spark, str(tmp_path), t) for t in ingest.STREAMED_TABLES}
+    _, touched = ingest._fresh_and_touched(spark, landed, str(tmp_path / "folded"))
+    plan = touched._jdf.queryExecution().sparkPlan().toString().splitlines()
+    joins = [line for line in plan if "Join [filing_id#" in line]
+    assert joins and all("ShuffledHashJoin" in line and "BuildRight" in line for line in joins), joins
+    assert {tuple(r) for r in touched.collect()} == {(2020, 1), (2020, 2)}

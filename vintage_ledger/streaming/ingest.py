@@ -28,12 +28,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..model import KIND_OF_TABLE, STATEMENT_TABLES, TABLE_SCHEMAS
 from ..plans.amendments import amendment_deltas
-from ..sources.ledger import build_ledger
+from ..sources.ledger import build_ledger, match_filings
 from ..sources.store import read_ledger, read_or_empty, write_ledger
 
 AMENDMENTS_SCHEMA = ("filing_id long, entity_id long, fiscal_year int, quarter int, previous_filing_id long, "
                      "receipts_change double, disbursements_change double, cells_changed long")
 STREAMED_TABLES = ("filings", *STATEMENT_TABLES)
+PARTITION = ("fiscal_year", "quarter")
 
 
 def land_streams(spark: SparkSession, source_dir: str, landing_dir: str,
@@ -64,15 +65,14 @@ def _fresh_and_touched(spark: SparkSession, landed: dict[str, DataFrame], done_p
     done = read_or_empty(spark, done_path, "source_file string")
     fresh = {t: df.join(done, "source_file", "left_anti") for t, df in landed.items()
              if df is not None}
-    filings = landed["filings"]
-    touched = fresh["filings"].select("fiscal_year", "quarter")
+    filings = landed["filings"].select("filing_id", *PARTITION)
+    touched = fresh["filings"].select(*PARTITION)
     for table in STATEMENT_TABLES:
         if table in fresh:
-            rows = fresh[table]
-            touched = touched.unionByName(rows.select("fiscal_year", "quarter")).unionByName(
-                rows.select("filing_id").join(filings.select("filing_id", "fiscal_year",
-                                                             "quarter"), "filing_id")
-                .select("fiscal_year", "quarter"))
+            # A filing's rows count once, and stay on the executors however small their files.
+            reported = fresh[table].select("filing_id", *PARTITION).distinct()
+            touched = touched.unionByName(reported.select(*PARTITION)).unionByName(
+                match_filings(reported.select("filing_id"), filings).select(*PARTITION))
     return fresh, touched.distinct()
 
 
