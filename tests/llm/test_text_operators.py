@@ -74,6 +74,21 @@ def test_near_duplicates_of_large_dense_and_star_groups(texts, monkeypatch):
     assert all(got[i] == i for i in range(1000, 1100))
 
 
+def test_links_within_a_group_just_below_the_threshold_are_kept(texts, monkeypatch):
+    """Texts that share most of their words are no copies (0.83 alike), but each has one among them (0.87)."""
+    from vintage_ledger.llm import near_duplicates as module
+    monkeypatch.setattr(module, "NODE_LIMIT", 200)
+    draw = random.Random(4)
+    common = sentence(draw, 196)
+    rows = []
+    for i in range(0, 1200, 2):
+        own = [f"w{draw.randrange(10 ** 9)}" for _ in range(20)]
+        copy = [f"x{i}" if k in (3, 9, 15) else w for k, w in enumerate(own)]
+        rows += [(i, " ".join([common, *own])), (i + 1, " ".join([common, *copy]))]
+    got = {r.doc_id: r.component_id for r in module.near_duplicates(texts(rows)).collect()}
+    assert {i: c for i, c in got.items() if c != i - i % 2} == {}
+
+
 def test_repeated_and_missing_document_ids(texts):
     text = "a b c d e f"
     got = near_duplicates(texts([(5, text), (5, text), (7, text), (None, text), (None, "other words")])).collect()

@@ -9,6 +9,11 @@ more than pairs at the threshold part holds copies of one text; its members are
 blocks that share the same randomly chosen members, so that the whole node is linked without
 comparing all pairs.  Members so multiply by little more than one for each time that a node
 branches, whatever the size and likeness of a group.
+
+Branching and blocks may part a linked pair.  So documents of large nodes meet once more, in
+branches that together keep practically every pair at the threshold.  There only members of
+different components need comparing, all of them: those whose sketches tell that they may be
+linked are compared on their full sets.
 """
 
 from __future__ import annotations
@@ -36,6 +41,8 @@ TOKENS = 8
 TOGETHER = 0.25
 BRANCHES = 4
 SHARED_MEMBERS = 48
+#: Largest chance that the last branches part a pair at the threshold everywhere.
+MISSED = 1e-5
 
 _SKETCH_TYPE = "doc_id long, n_shingles long, set_key binary, sketch array<int>"
 _FACTORS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
@@ -148,17 +155,88 @@ def _compare_nodes(percent: int):
     return compare
 
 
+def _may_be_linked(percent: int):
+    """Members of each node whose sketch is near enough to that of a member of another component."""
+    share = percent / 100
+    # Sketches of a pair at the threshold agree in fewer places about once in a million times.
+    least = SKETCH * share - 5 * (SKETCH * share * (1 - share)) ** 0.5
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def members(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            node, doc, component, sketch = (np.concatenate(x) for x in zip(*parts))
+            agree = np.zeros((len(doc), len(doc)), dtype=np.uint8)
+            for place in sketch.T:
+                agree += place[:, None] == place[None, :]
+            kept = ((agree >= least) & (component[:, None] != component[None, :])).any(axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(node[kept]), pa.array(doc[kept])], ["node", "doc_id"])
+
+        held: list[tuple[np.ndarray, ...]] = []
+        for batch in batches:
+            node, doc, component = (batch.column(c).to_numpy() for c in ("node", "doc_id", "component"))
+            sketch = batch.column("sketch").flatten().to_numpy().reshape(-1, SKETCH)
+            cuts = [0, *(np.flatnonzero(node[1:] != node[:-1]) + 1), len(node)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                if b > a:
+                    if held and held[0][0][0] != node[a]:
+                        yield members(held)
+                        held = []
+                    held.append((node[a:b], doc[a:b], component[a:b], sketch[a:b]))
+        if held:
+            yield members(held)
+    return near
+
+
+def _parted(crowded: DataFrame, percent: int) -> DataFrame:
+    """``(node, doc_id)`` of members of different components that may be linked nevertheless.
+
+    ``crowded`` holds ``doc_id``, ``component`` and ``sketch``.  A branch with more members than
+    a node may have is cut into nodes in which each member outside its largest component meets
+    every other member of the branch.
+    """
+    share = percent / 100
+    width = next((w for w in range(TOKENS, 1, -1) if (1 - share ** w) ** (SKETCH // w) <= MISSED), 1)
+    branches = F.array(*[F.xxhash64(F.lit(b), *[F.element_at("sketch", b * width + k + 1) for k in range(width)])
+                         for b in range(SKETCH // width)])
+    rows = durable(crowded.select("doc_id", "component", F.explode(branches).alias("branch")))
+    mixed = (rows.groupBy("branch", "component").agg(F.count("*").alias("n"))
+             .groupBy("branch").agg(F.sum("n").alias("size"), F.max("n").alias("most"),
+                                    F.max_by("component", F.struct("n", "component")).alias("main"),
+                                    F.count("*").alias("components"))
+             .where("components > 1"))
+
+    def parts(size):
+        return F.when(F.col("size") <= NODE_LIMIT, 1).otherwise(F.ceil(2 * size / NODE_LIMIT)).cast("int")
+
+    def part(seed: int, of: str):
+        return F.pmod(F.xxhash64("branch", "doc_id", F.lit(seed)), F.col(of)).cast("int")
+
+    placed = (rows.join(mixed, "branch")
+              .withColumn("few", parts(F.col("size") - F.col("most"))).withColumn("all", parts(F.col("size")))
+              .withColumn("i", part(1, "few")).withColumn("j", part(2, "all")))
+    as_any = F.transform(F.sequence(F.lit(0), F.col("few") - 1), lambda i: F.xxhash64("branch", i, "j"))
+    as_other = F.when(F.col("component") != F.col("main"), F.transform(
+        F.sequence(F.lit(0), F.col("all") - 1), lambda j: F.xxhash64("branch", "i", j)))
+    nodes = placed.select("doc_id", "component", F.explode(
+        F.array_union(as_any, F.coalesce(as_other, F.array().cast("array<bigint>")))).alias("node"))
+    return (nodes.join(crowded.select("doc_id", "sketch"), "doc_id").select("node", "doc_id", "component", "sketch")
+            .repartition("node").sortWithinPartitions("node")
+            .transform(by_batch, _may_be_linked(percent), "node long, doc_id long"))
+
+
 def _tokens(percent: int) -> int:
     """Tokens to branch by at once: fewer for a lower threshold, whose pairs share fewer."""
     return next((k for k in range(TOKENS, 1, -1) if (percent / 100) ** k >= TOGETHER), 1)
 
 
-def _nodes(chosen: DataFrame, percent: int) -> DataFrame:
-    """``(node, doc_id)`` of all nodes to compare exhaustively, from ``(doc_id, sketch)``."""
+def _nodes(chosen: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``(node, doc_id)`` of all nodes to compare exhaustively, from ``(doc_id, sketch)``.
+
+    Also the ids of the documents in nodes that were too large for that.
+    """
     kept_share = (percent / 100) ** _tokens(percent)
     first = F.array(*[F.xxhash64(F.lit(t), F.element_at("sketch", t + 1)) for t in range(TREES)])
     level = chosen.select("doc_id", F.explode(first).alias("node"), F.lit(None).cast("long").alias("above"))
-    done = None
+    done = crowded = None
     while True:
         sizes = level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         level = durable(level.join(sizes, "node"))
@@ -170,12 +248,14 @@ def _nodes(chosen: DataFrame, percent: int) -> DataFrame:
             F.array(F.pmod(F.xxhash64("node", "doc_id", F.lit(2)), blocks)))
         dense = (dense.select("node", "doc_id", F.explode(block).alias("block"))
                  .select(F.xxhash64("node", "block").alias("node"), "doc_id"))
+        large = level.where(F.col("size") > NODE_LIMIT)
+        if crowded is None:
+            crowded = large.select("doc_id").distinct()
         found = small.union(dense)
         done = found if done is None else done.union(found)
-        large = level.where((F.col("size") > NODE_LIMIT)
-                            & F.coalesce(F.col("size") <= kept_share * F.col("above"), F.lit(True)))
+        large = large.where(F.coalesce(F.col("size") <= kept_share * F.col("above"), F.lit(True)))
         if large.isEmpty():
-            return done
+            return done, crowded
 
         def token(b: int, k: int):
             place = F.pmod(F.xxhash64("node", F.lit(b * TOKENS + k)), F.lit(SKETCH)) + 1
@@ -187,6 +267,15 @@ def _nodes(chosen: DataFrame, percent: int) -> DataFrame:
                  .select("doc_id", F.explode(branches).alias("node"), F.col("size").alias("above")))
 
 
+def _links(documents: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Links ``(u, v)`` found on the full sets of each node's members."""
+    compared = durable(nodes.select("doc_id").distinct())
+    sets = (documents.join(broadcast_if_small(compared), "doc_id", "left_semi")
+            .transform(by_batch, _full_sets, "doc_id long, shingles binary"))
+    return (nodes.join(sets, "doc_id").repartition("node").sortWithinPartitions("node")
+            .transform(by_batch, _compare_nodes(percent), "u long, v long"))
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Put every document into the component of its near duplicates.
 
@@ -207,14 +296,18 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     classes = (sketches.where("n_shingles > 0").groupBy("set_key")
                .agg(F.min("doc_id").alias("chosen"), F.first("sketch").alias("sketch")))
     classes = durable(classes)
-    nodes = durable(_nodes(classes.where("chosen is not null")
-                           .select(F.col("chosen").alias("doc_id"), "sketch"), percent))
-    compared = durable(nodes.select("doc_id").distinct())
-    sets = (documents.join(broadcast_if_small(compared), "doc_id", "left_semi")
-            .transform(by_batch, _full_sets, "doc_id long, shingles binary"))
-    links = (nodes.join(sets, "doc_id").repartition("node").sortWithinPartitions("node")
-             .transform(by_batch, _compare_nodes(percent), "u long, v long"))
-    components = connected_components(links)
+    chosen = classes.where("chosen is not null").select(F.col("chosen").alias("doc_id"), "sketch")
+    nodes, crowded = _nodes(chosen, percent)
+    components = connected_components(_links(documents, durable(nodes), percent))
+    if not crowded.isEmpty():
+        components = durable(components)
+        tops = components.withColumnRenamed("node", "doc_id")
+        members = durable(chosen.join(crowded, "doc_id").join(tops, "doc_id", "left")
+                          .select("doc_id", F.coalesce("component", "doc_id").alias("component"), "sketch"))
+        parted = durable(_parted(members, percent))
+        if not parted.isEmpty():
+            components = connected_components(_links(documents, parted, percent)
+                                              .union(components.select("node", "component")))
     classes = (classes.select("set_key", "chosen")
                .join(components, F.col("chosen") == F.col("node"), "left")
                .select("set_key", F.coalesce("component", "chosen").alias("component")))
