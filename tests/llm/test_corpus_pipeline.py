@@ -20,7 +20,7 @@ def test_copies_at_the_threshold_are_found_within_large_nodes(spark, texts, monk
         rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(copy))]
     kept = [r.doc_id for r in corpus_pipeline.drop_copies(spark, texts(rows), "").collect()]
     assert {i for i in kept if i % 2 == 0} == set(range(0, 600, 2))
-    assert sum(i % 2 for i in kept) <= 3
+    assert not any(i % 2 for i in kept)
 
 
 def test_no_document_is_toxic_where_labels_teach_nothing(spark, texts, tmp_path):
