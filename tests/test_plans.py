@@ -76,3 +76,13 @@ def test_landed_statement_rows_are_never_broadcast(spark, tmp_path):
     joins = [line for line in plan if "Join [filing_id#" in line]
     assert joins and all("ShuffledHashJoin" in line and "BuildRight" in line for line in joins), joins
     assert {tuple(r) for r in touched.collect()} == {(2020, 1), (2020, 2)}
+
+
+@pytest.mark.parametrize("report", ["fund_balance_revisions", "cash_to_accrual_band_all_years"])
+def test_audits_are_never_broadcast(spark, data_root, report):
+    """Copied to every later as-of year, the audits of a small file may be many."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    df = (jobs.report_for_as_of_years(spark, data_dir, report, 4, range(2010, 2020))
+          if report == "fund_balance_revisions" else getattr(jobs, report)(spark, data_dir))
+    joins = [line for line in df._jdf.queryExecution().sparkPlan().toString().splitlines() if "LeftOuter" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins), joins

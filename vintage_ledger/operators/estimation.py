@@ -44,6 +44,15 @@ def _band(cash: Column, n: Column, slope: Column, intercept: Column, mean_x: Col
     banded = fitted & (n >= 3)
     return estimate, F.when(banded, estimate - half), F.when(banded, estimate + half)
 
+def _with_audits(cash: DataFrame, accruals: DataFrame) -> DataFrame:
+    """Year-end cash rows with the accrual balance of the same entity and year, if there is one.
+
+    Both sides are merged in sorted order.  Spark would judge the audits by their file size and
+    broadcast them, although a ledger that serves many as-of years copies each to every later one.
+    """
+    return cash.join(accruals.select("entity_id", "fiscal_year", "accrual_balance").hint("merge"),
+                     ["entity_id", "fiscal_year"], "left")
+
 def _fit_terms(x: Column, y: Column, window) -> dict[str, Column]:
     return {
         "n": F.regr_count(y, x).over(window),
@@ -64,10 +73,8 @@ def cash_to_accrual_band(ledger: DataFrame, accruals: DataFrame, year: int,
     lower_bound, upper_bound.
     """
     cash = year_end_cash(ledger, year)
-    pairs = (cash.join(accruals.select("entity_id", "fiscal_year", "accrual_balance"),
-                       ["entity_id", "fiscal_year"], "left")
-             .withColumn("accrual_balance",
-                         F.when(C.fiscal_year < year, C.accrual_balance)))
+    pairs = _with_audits(cash, accruals).withColumn(
+        "accrual_balance", F.when(C.fiscal_year < year, C.accrual_balance))
     in_fit = C.fiscal_year < year
     x = F.when(in_fit, C.cash_balance)
     y = F.when(in_fit, C.accrual_balance)
@@ -86,8 +93,7 @@ def cash_to_accrual_band_all_years(ledger: DataFrame, accruals: DataFrame,
     report, in one pass.
     """
     cash = year_end_cash(ledger)
-    pairs = cash.join(accruals.select("entity_id", "fiscal_year", "accrual_balance"),
-                      ["entity_id", "fiscal_year"], "left")
+    pairs = _with_audits(cash, accruals)
     earlier = (Window.partitionBy("entity_id").orderBy("fiscal_year")
                .rangeBetween(Window.unboundedPreceding, -1))
     t = _fit_terms(C.cash_balance, C.accrual_balance, earlier)
