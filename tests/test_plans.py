@@ -86,3 +86,10 @@ def test_audits_are_never_broadcast(spark, data_root, report):
           if report == "fund_balance_revisions" else getattr(jobs, report)(spark, data_dir))
     joins = [line for line in df._jdf.queryExecution().sparkPlan().toString().splitlines() if "LeftOuter" in line]
     assert joins and all("SortMergeJoin" in line for line in joins), joins
+
+
+def test_revisions_are_not_held_month_by_month(spark, data_root):
+    """The months of a line share one group before the reports of a year meet."""
+    plan = jobs.revision_bias_by_line(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().sparkPlan()
+    keys = [line.split("functions=")[0] for line in plan.toString().splitlines() if "Aggregate(" in line]
+    assert any("fiscal_year#" in k for k in keys) and not any("fiscal_month#" in k for k in keys), keys

@@ -67,12 +67,18 @@ def general_fund_rollforward(ledger: DataFrame) -> DataFrame:
 
 
 def revision_bias_by_line(ledger: DataFrame) -> DataFrame:
-    """Mean and spread over the years of each line's revision from first to final report."""
-    first, final = (F.max(F.when(F.col("quarter") == q, F.col("amount"))) for q in (1, 4))
+    """Mean and spread over the years of each line's revision from first to final report.
+
+    A line's twelve months share one row from the start: a row for each month would take several
+    times the memory before the reports of a year meet.
+    """
+    def amount(quarter: int, month: int) -> Column:
+        return F.max(F.when((F.col("quarter") == quarter) & (F.col("fiscal_month") == month), F.col("amount")))
+
     line = ("entity_id", "kind", "name")
+    months = F.array_compact(F.array(*[amount(4, m) - amount(1, m) for m in range(1, 13)]))
     return (ledger.where(F.col("kind").isin(*FLOW_KINDS) & F.col("quarter").isin(1, 4))
-            .groupBy(*line, "fiscal_year", "fiscal_month").agg((final - first).alias("revision"))
-            .groupBy(*line, "fiscal_year").agg(F.sum("revision").alias("revision"))
-            .where("revision is not null")
+            .groupBy(*line, "fiscal_year").agg(months.alias("months")).where(F.size("months") > 0)
+            .select(*line, F.aggregate("months", F.lit(0.0), lambda total, m: total + m).alias("revision"))
             .groupBy(*line).agg(F.count("*").alias("years"), F.avg("revision").alias("mean_revision"),
                                 F.when(F.count("*") > 1, F.stddev_samp("revision")).alias("revision_spread")))
