@@ -3,11 +3,12 @@
 import datetime as dt
 import random
 
+import pyarrow as pa
 from ledger_rows import catalog, filings, ledger, statement
 from vintage_ledger.model import ACCRUAL_SCHEMA, REPORT_DOCUMENTS_SCHEMA, STATEMENT_LINES
 from vintage_ledger.plans.amendments import amendment_deltas
 from vintage_ledger.plans.audits import cash_known_at_audit
-from vintage_ledger.sources.repair import missing_cell_repair
+from vintage_ledger.sources.repair import _repair, missing_cell_repair
 from vintage_ledger.streaming.alerts import overdue_reports, reports, watch_reports
 from vintage_ledger.streaming.ingest import filing_stream_amendments
 
@@ -134,3 +135,16 @@ def test_amendments_are_compared_cell_by_cell(spark, tmp_path):
     for table in STATEMENT_LINES:  # nothing was ever amended
         statement(spark, table, []).write.parquet(f"{source}/{table}")
     assert filing_stream_amendments(spark, source, str(tmp_path / "work")).collect() == []
+
+
+def test_pages_are_repaired_a_few_at_a_time():
+    """However many pages arrive at once, only some of them are held as Python objects."""
+    cells = [{"name": "Property Taxes", "place": place, "missing": place == 3, "amount": None if place == 3 else 1}
+             for place in range(12)] + [{"name": "Property Taxes", "place": 12, "missing": False, "amount": 15}]
+    pages = pa.RecordBatch.from_pylist([
+        {"filing_id": i, "entity_id": 1, "fiscal_year": 2020, "quarter": 1, "kind": "Revenue", "cells": cells}
+        for i in range(1000)])
+    repaired = list(_repair(iter([pages])))
+    assert max(part.num_rows for part in repaired) <= 100
+    rows = [row for part in repaired for row in part.to_pylist()]
+    assert [(r["filing_id"], r["fiscal_month"], r["settled"]) for r in rows] == [(i, 4, 4) for i in range(1000)]

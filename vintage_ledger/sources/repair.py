@@ -19,6 +19,8 @@ from .filings import VINTAGE
 _MISSING = "n/a"
 #: Columns of a page's grid: the fiscal months, then the year's total.
 COLUMNS = (*FISCAL_MONTH_NAMES, "Total")
+#: Pages that are held as Python objects at once; each may have some hundred cells.
+PAGES = 100
 SUM_OF_KIND = {**TOTAL_NAME_OF_KIND, FUND_BALANCE: CONSOLIDATED_CASH}
 
 
@@ -59,7 +61,7 @@ def settle(cells: dict[tuple[str, int], int | None], sums: list) -> dict[tuple[s
 
 def _repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each missing month cell of each page; amounts in units of a thousandth."""
-    for batch in batches:
+    for batch in (b.slice(start, PAGES) for b in batches for start in range(0, b.num_rows, PAGES)):
         rows = []
         for page in batch.to_pylist():
             cells = {(c["name"], c["place"]): c["amount"] for c in page["cells"]}
