@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vintage_ledger.llm.components import connected_components
@@ -61,6 +62,22 @@ def test_near_duplicates_match_brute_force(texts):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (find(i) == i) for i, r in got.items())
 
 
+def test_pairs_that_six_minwise_tokens_part_are_linked(texts):
+    """Texts of made-up words that share 8 of 10 shingles, chosen for having no early token in common."""
+    from vintage_ledger.llm import near_duplicates as module
+
+    pairs = [" ".join(f"w{(i * 13 + k) * 7919 % 1000003}" for k in range(12)) for i in range(60000)]
+    batch = pa.RecordBatch.from_pydict({
+        "doc_id": list(range(2 * len(pairs))), "text": [f"{text} {end}" for text in pairs for end in ("one", "two")]})
+    sketch = np.concatenate([part.column("sketch").flatten().to_numpy().reshape(-1, module.SKETCH)
+                             for part in module._sketches(iter([batch]))])
+    parted = np.flatnonzero((sketch[::2, :6] != sketch[1::2, :6]).all(axis=1))
+    assert len(parted)
+    rows = [(2 * int(i) + k, f"{pairs[i]} {end}") for i in parted for k, end in enumerate(("one", "two"))]
+    got = {r.doc_id: r.component_id for r in module.near_duplicates(texts(rows), percent=80).collect()}
+    assert got == {doc: doc - doc % 2 for doc, _ in rows}
+
+
 def test_near_duplicates_of_large_dense_and_star_groups(texts, monkeypatch):
     """With small nodes, groups far beyond a node are split and still linked as a whole."""
     from vintage_ledger.llm import near_duplicates as module

@@ -32,6 +32,9 @@ from .words import SPACED, WordReader, mix, runs, slices
 SHINGLE_WORDS = 5
 SKETCH = 64
 TREES = 6
+#: Further trees of a single level.  A pair that no tree keeps together is never compared; with all of these that
+#: happens to one pair in a hundred million at 80 percent.
+FLAT_TREES = 6
 #: Nodes of up to this many documents are compared exhaustively.
 NODE_LIMIT = 1000
 #: A larger node branches by up to this many tokens at once.
@@ -186,6 +189,13 @@ def _may_be_linked(percent: int):
     return near
 
 
+def _near_members(nodes: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``(node, doc_id)`` of the members that may be linked with one of another ``component``."""
+    return (nodes.join(sketches.select("doc_id", "sketch"), "doc_id").select("node", "doc_id", "component", "sketch")
+            .repartition("node").sortWithinPartitions("node")
+            .transform(by_batch, _may_be_linked(percent), "node long, doc_id long"))
+
+
 def _parted(crowded: DataFrame, percent: int) -> DataFrame:
     """``(node, doc_id)`` of members of different components that may be linked nevertheless.
 
@@ -218,9 +228,7 @@ def _parted(crowded: DataFrame, percent: int) -> DataFrame:
         F.sequence(F.lit(0), F.col("all") - 1), lambda j: F.xxhash64("branch", "i", j)))
     nodes = placed.select("doc_id", "component", F.explode(
         F.array_union(as_any, F.coalesce(as_other, F.array().cast("array<bigint>")))).alias("node"))
-    return (nodes.join(crowded.select("doc_id", "sketch"), "doc_id").select("node", "doc_id", "component", "sketch")
-            .repartition("node").sortWithinPartitions("node")
-            .transform(by_batch, _may_be_linked(percent), "node long, doc_id long"))
+    return _near_members(nodes, crowded, percent)
 
 
 def _tokens(percent: int) -> int:
@@ -228,18 +236,39 @@ def _tokens(percent: int) -> int:
     return next((k for k in range(TOKENS, 1, -1) if (percent / 100) ** k >= TOGETHER), 1)
 
 
+def _first_nodes(chosen: DataFrame, trees: range) -> DataFrame:
+    """``(doc_id, node)``: where each document stands at the first level of some trees."""
+    return chosen.select("doc_id", F.explode(F.array(
+        *[F.xxhash64(F.lit(t), F.element_at("sketch", t + 1)) for t in trees])).alias("node"))
+
+
+def _with_sizes(level: DataFrame) -> DataFrame:
+    """Members of nodes that have more than one, with their number as ``size``."""
+    return durable(level.join(level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node"))
+
+
+def _different(nodes: DataFrame) -> DataFrame:
+    """One of the nodes that have the same members: near copies meet in most trees."""
+    # A node has about a thousand members at most, so sums of 44 bits don't overflow.
+    members = [F.sum(F.shiftright(F.xxhash64("doc_id", F.lit(seed)), 20)).alias(f"members{seed}") for seed in (1, 2)]
+    kept = (nodes.groupBy("node").agg(F.count("*").alias("size"), *members)
+            .groupBy("size", "members1", "members2").agg(F.min("node").alias("node")).select("node"))
+    return nodes.join(kept, "node", "left_semi")
+
+
 def _nodes(chosen: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """``(node, doc_id)`` of all nodes to compare exhaustively, from ``(doc_id, sketch)``.
 
     Also the ids of the documents in nodes that were too large for that.
     """
     kept_share = (percent / 100) ** _tokens(percent)
-    first = F.array(*[F.xxhash64(F.lit(t), F.element_at("sketch", t + 1)) for t in range(TREES)])
-    level = chosen.select("doc_id", F.explode(first).alias("node"), F.lit(None).cast("long").alias("above"))
-    done = crowded = None
+    flat = _with_sizes(_first_nodes(chosen, range(TREES, TREES + FLAT_TREES)))
+    few = flat.where(F.col("size") <= NODE_LIMIT).select("node", "doc_id", F.col("doc_id").alias("component"))
+    done = _near_members(_different(few), chosen, percent)
+    level = _first_nodes(chosen, range(TREES)).withColumn("above", F.lit(None).cast("long"))
+    crowded = None
     while True:
-        sizes = level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        level = durable(level.join(sizes, "node"))
+        level = _with_sizes(level)
         small = level.where(F.col("size") <= NODE_LIMIT).select("node", "doc_id")
         dense = level.where((F.col("size") > NODE_LIMIT) & (F.col("size") > kept_share * F.col("above")))
         blocks = F.ceil(2 * F.col("size") / NODE_LIMIT)
@@ -250,9 +279,9 @@ def _nodes(chosen: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
                  .select(F.xxhash64("node", "block").alias("node"), "doc_id"))
         large = level.where(F.col("size") > NODE_LIMIT)
         if crowded is None:
-            crowded = large.select("doc_id").distinct()
-        found = small.union(dense)
-        done = found if done is None else done.union(found)
+            crowded = (large.select("doc_id").union(flat.where(F.col("size") > NODE_LIMIT).select("doc_id"))
+                       .distinct())
+        done = done.union(small).union(dense)
         large = large.where(F.coalesce(F.col("size") <= kept_share * F.col("above"), F.lit(True)))
         if large.isEmpty():
             return done, crowded
@@ -298,7 +327,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     classes = durable(classes)
     chosen = classes.where("chosen is not null").select(F.col("chosen").alias("doc_id"), "sketch")
     nodes, crowded = _nodes(chosen, percent)
-    components = connected_components(_links(documents, durable(nodes), percent))
+    components = connected_components(_links(documents, durable(_different(durable(nodes))), percent))
     if not crowded.isEmpty():
         components = durable(components)
         tops = components.withColumnRenamed("node", "doc_id")
