@@ -9,7 +9,7 @@ import pytest
 from ledger_rows import filings, statement
 from vintage_ledger import jobs
 from vintage_ledger.model import STATEMENT_LINES
-from vintage_ledger.sources.ledger import StoredLedgerSource
+from vintage_ledger.sources.ledger import LedgerSource, StoredLedgerSource
 from vintage_ledger.sources.store import work_dir
 from vintage_ledger.sources.tables import CashTables
 from vintage_ledger.streaming import ingest
@@ -93,3 +93,22 @@ def test_revisions_are_not_held_month_by_month(spark, data_root):
     plan = jobs.revision_bias_by_line(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().sparkPlan()
     keys = [line.split("functions=")[0] for line in plan.toString().splitlines() if "Aggregate(" in line]
     assert any("fiscal_year#" in k for k in keys) and not any("fiscal_month#" in k for k in keys), keys
+
+
+def test_wide_rows_are_gathered_for_the_stored_ledger(spark, data_root):
+    """A month's amounts move as one row, and become ledger rows where they are written."""
+    ledger = LedgerSource(CashTables(spark, os.path.join(data_root, "sf0.001"))).to_store()
+    plan = _plan(ledger)
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+    assert plan.index("Generate posexplode(amounts") < plan.index("REBALANCE_PARTITIONS_BY_COL")
+
+
+def test_fresh_rows_are_read_once_to_find_what_they_touch(spark, tmp_path):
+    filings(spark, [(1, 1, 2020, 1, datetime(2019, 10, 1))]).write.parquet(str(tmp_path / "filings"))
+    rows = [(f, 1, 2020, f, 7, *[1.0 for _ in STATEMENT_LINES["receipts"]]) for f in (1, 2)]
+    statement(spark, "receipts", rows).write.parquet(str(tmp_path / "receipts"))
+    landed = {t: ingest._landed(spark, str(tmp_path), t) for t in ingest.STREAMED_TABLES}
+    _, touched = ingest._fresh_and_touched(spark, landed, str(tmp_path / "folded"))
+    # The new filings, the new receipts, and all filings to find the receipts' own.
+    assert _plan(touched).count("FileScan") == 3
+    assert {tuple(r) for r in touched.collect()} == {(2020, 1), (2020, 2)}

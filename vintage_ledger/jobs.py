@@ -67,7 +67,7 @@ def stored_once(spark: SparkSession, data_dir: str):
     path = work_dir(spark, data_dir, "ledger_for_reports", uuid.uuid4().hex)
     tables = CashTables(spark, data_dir)
     try:
-        write_ledger(LedgerSource(tables).ledger(), path)
+        write_ledger(LedgerSource(tables).to_store(), path, gathered=True)
         yield StoredLedgerSource(tables, path)
     finally:
         remove_own_folder(spark, path)
@@ -299,7 +299,7 @@ def statement_ingest(spark: SparkSession, data_dir: str, out: str | None = None)
     ``out`` defaults to a folder under the session's shared checkpoint folder.
     """
     path = out or work_dir(spark, data_dir, "ledger")
-    write_ledger(LedgerSource(CashTables(spark, data_dir)).ledger(), path, whole=True)
+    write_ledger(LedgerSource(CashTables(spark, data_dir)).to_store(), path, whole=True, gathered=True)
     return read_ledger(spark, path)
 
 

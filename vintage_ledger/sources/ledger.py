@@ -24,11 +24,12 @@ filings scan.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.calendar import fiscal_month_of
-from ..model import KIND_OF_TABLE, STATEMENT_LINES, STATEMENT_TABLES
+from ..model import KIND_OF_TABLE, LEDGER_COLUMNS, STATEMENT_LINES, STATEMENT_TABLES
 from .accruals import accrual_balance_load
 from .filings import chosen_filings
 from .store import read_ledger
@@ -37,14 +38,14 @@ from .tables import CashTables
 _CONFLICT_MESSAGE = "two different {table} rows for one filing and month"
 
 
-def match_filings(statement: DataFrame, filings: DataFrame) -> DataFrame:
+def match_filings(statement: DataFrame, filings: DataFrame, how: str = "inner") -> DataFrame:
     """Statement rows joined to narrow rows of ``filings`` on filing_id.
 
     Only the filings' side may be held in memory.  Spark judges a table by its file size, and a
     statement of mostly equal amounts takes a hundredth of its memory on disk: left to that
     estimate, Spark would collect all its rows on the driver to broadcast them.
     """
-    return statement.join(filings.hint("shuffle_hash"), "filing_id")
+    return statement.join(filings.hint("shuffle_hash"), "filing_id", how)
 
 
 def collapse_statement_rows(rows: DataFrame, table: str, lines: Iterable[str],
@@ -71,6 +72,19 @@ def collapse_statement_rows(rows: DataFrame, table: str, lines: Iterable[str],
         *[F.nanvl(F.col(f"lo.{c}"), F.lit(None).cast("double")).alias(c) for c in lines])
 
 
+def _statement_months(statement: DataFrame, table: str, chosen: DataFrame, lines: list[str],
+                      carry: tuple[str, ...] = ()) -> DataFrame:
+    """One wide row per month of the chosen filings, its vintage columns taken from the filing."""
+    vintage = chosen.select("filing_id", F.col("entity_id").alias("v_entity_id"),
+                            F.col("fiscal_year").alias("v_fiscal_year"),
+                            F.col("quarter").alias("v_quarter"), *carry)
+    rows = match_filings(
+        statement.select("filing_id", "entity_id", "fiscal_year", "quarter", "month", *lines)
+        .where(F.col("month").between(1, 12)), vintage)
+    return collapse_statement_rows(rows, table, lines,
+                                   keys=("v_entity_id", "v_fiscal_year", "v_quarter", *carry))
+
+
 def statement_ledger(statement: DataFrame, table: str, chosen: DataFrame, catalog: DataFrame,
                      lines: Iterable[str] | None = None, with_filing_id: bool = False,
                      carry: tuple[str, ...] = ()) -> DataFrame:
@@ -83,14 +97,7 @@ def statement_ledger(statement: DataFrame, table: str, chosen: DataFrame, catalo
     lines = [c for c in STATEMENT_LINES[table] if lines is None or c in set(lines)]
     if not lines:
         raise ValueError(f"no line of {table} selected")
-    vintage = chosen.select("filing_id", F.col("entity_id").alias("v_entity_id"),
-                            F.col("fiscal_year").alias("v_fiscal_year"),
-                            F.col("quarter").alias("v_quarter"), *carry)
-    rows = match_filings(
-        statement.select("filing_id", "entity_id", "fiscal_year", "quarter", "month", *lines)
-        .where(F.col("month").between(1, 12)), vintage)
-    wide = collapse_statement_rows(rows, table, lines,
-                                   keys=("v_entity_id", "v_fiscal_year", "v_quarter", *carry))
+    wide = _statement_months(statement, table, chosen, lines, carry)
     long = wide.unpivot(["filing_id", "v_entity_id", "v_fiscal_year", "v_quarter", "month",
                          *carry],
                         lines, "line_code", "amount")
@@ -148,6 +155,31 @@ def build_ledger(filings: DataFrame, statements: dict[str, DataFrame], catalog:
     return out
 
 
+def ledger_to_store(filings: DataFrame, statements: dict[str, DataFrame], catalog: DataFrame) -> DataFrame:
+    """The rows of ``build_ledger`` over the given statement tables, gathered by (fiscal_year, quarter).
+
+    What is shuffled to gather them are the wide rows, each with its amounts in one array: they are
+    a ninth as many as ledger rows and carry no line names.
+    """
+    chosen = chosen_filings(filings)
+    codes = [c for table in statements for c in STATEMENT_LINES[table]]
+    parts = []
+    for table, statement in statements.items():
+        lines = list(STATEMENT_LINES[table])
+        parts.append(_statement_months(
+            statement, table, chosen, lines).select(
+            F.col("v_entity_id").alias("entity_id"), F.col("v_fiscal_year").alias("fiscal_year"),
+            F.col("v_quarter").alias("quarter"), fiscal_month_of(F.col("month")).alias("fiscal_month"),
+            F.lit(codes.index(lines[0])).alias("first_line"), F.array(*lines).alias("amounts")))
+    months = reduce(DataFrame.unionByName, parts).hint("rebalance", "fiscal_year", "quarter")
+    place = F.array_position(F.array(*[F.lit(c) for c in codes]), F.col("line_code")) - 1
+    names = F.broadcast(catalog.where(F.col("line_code").isin(codes))
+                        .select(place.cast("int").alias("line"), "kind", "name"))
+    return (months.select("*", F.posexplode("amounts").alias("place", "amount"))
+            .withColumn("line", F.col("first_line") + F.col("place"))
+            .join(names, "line").select(*LEDGER_COLUMNS))
+
+
 class LedgerSource:
     """The ledger of one data folder, built on demand and narrowed per use."""
 
@@ -158,6 +190,10 @@ class LedgerSource:
     def spark(self):
         return self.tables.spark
 
+    def to_store(self) -> DataFrame:
+        """The whole ledger, gathered for ``write_ledger``."""
+        return ledger_to_store(self.tables.filings, self.tables.statements(), self.tables.line_catalog)
+
     def accruals(self) -> DataFrame:
         """The loaded accrual balances (latest restatement per entity and year)."""
         return accrual_balance_load(self.tables.accrual_balances)

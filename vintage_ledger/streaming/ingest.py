@@ -22,13 +22,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..model import KIND_OF_TABLE, STATEMENT_TABLES, TABLE_SCHEMAS
+from ..model import STATEMENT_TABLES, TABLE_SCHEMAS
 from ..plans.amendments import amendment_deltas
-from ..sources.ledger import build_ledger, match_filings
+from ..sources.ledger import ledger_to_store, match_filings
 from ..sources.store import read_ledger, read_or_empty, write_ledger
 
 AMENDMENTS_SCHEMA = ("filing_id long, entity_id long, fiscal_year int, quarter int, previous_filing_id long, "
@@ -65,14 +66,16 @@ def _fresh_and_touched(spark: SparkSession, landed: dict[str, DataFrame], done_p
     done = read_or_empty(spark, done_path, "source_file string")
     fresh = {t: df.join(done, "source_file", "left_anti") for t, df in landed.items()
              if df is not None}
-    filings = landed["filings"].select("filing_id", *PARTITION)
+    own = F.struct(*PARTITION)
     touched = fresh["filings"].select(*PARTITION)
-    for table in STATEMENT_TABLES:
-        if table in fresh:
-            # A filing's rows count once, and stay on the executors however small their files.
-            reported = fresh[table].select("filing_id", *PARTITION).distinct()
-            touched = touched.unionByName(reported.select(*PARTITION)).unionByName(
-                match_filings(reported.select("filing_id"), filings).select(*PARTITION))
+    reports = [fresh[t].select("filing_id", own.alias("own")) for t in STATEMENT_TABLES if t in fresh]
+    if reports:
+        # A filing's rows count once, and stay on the executors however small their files.
+        reported = reduce(DataFrame.unionByName, reports).distinct()
+        filings = landed["filings"].select("filing_id", own.alias("filed"))
+        pairs = match_filings(reported, filings, "left").select(
+            F.explode(F.array_compact(F.array("own", "filed"))).alias("pair"))
+        touched = touched.unionByName(pairs.select("pair.*"))
     return fresh, touched.distinct()
 
 
@@ -113,10 +116,8 @@ def refresh_ledger(spark: SparkSession, landing_dir: str, ledger_path: str,
                    catalog: DataFrame) -> int:
     """Rebuild the ledger partitions touched by newly landed files; return how many."""
     def rebuild(filings, statements):
-        kinds = None
-        if len(statements) < len(STATEMENT_TABLES):
-            kinds = [KIND_OF_TABLE[t] for t in statements]
-        write_ledger(build_ledger(filings, statements, catalog, kinds=kinds), ledger_path)
+        if statements:
+            write_ledger(ledger_to_store(filings, statements, catalog), ledger_path, gathered=True)
 
     return _refresh(spark, landing_dir, ledger_path, rebuild)
 
