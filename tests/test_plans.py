@@ -9,6 +9,7 @@ import pytest
 from ledger_rows import filings, statement
 from vintage_ledger import jobs
 from vintage_ledger.model import STATEMENT_LINES
+from vintage_ledger.sources import tables
 from vintage_ledger.sources.ledger import LedgerSource, StoredLedgerSource
 from vintage_ledger.sources.store import work_dir
 from vintage_ledger.sources.tables import CashTables
@@ -95,6 +96,17 @@ def test_revisions_are_not_held_month_by_month(spark, data_root):
     assert any("fiscal_year#" in k for k in keys) and not any("fiscal_month#" in k for k in keys), keys
 
 
+def test_large_statements_are_dealt_over_tasks_by_their_rows(spark, data_root, monkeypatch):
+    """Few bytes may be many rows, so Spark must not merge the tasks that sort them."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 100)
+    plan = _plan(jobs.reconciled_outlook(spark, data_dir))
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(filing_id#" in line]
+    wanted = [max(-(-CashTables(spark, data_dir).statement(t).count() // 100), spark.sparkContext.defaultParallelism)
+              for t in ("receipts", "disbursements", "fund_balances")]
+    assert sorted(int(line.split("), REPARTITION_BY_NUM")[0].split(", ")[-1]) for line in dealt) == sorted(wanted * 2)
+
+
 def test_wide_rows_are_gathered_for_the_stored_ledger(spark, data_root):
     """A month's amounts move as one row, and become ledger rows where they are written."""
     ledger = LedgerSource(CashTables(spark, os.path.join(data_root, "sf0.001"))).to_store()

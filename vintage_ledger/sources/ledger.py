@@ -38,13 +38,17 @@ from .tables import CashTables
 _CONFLICT_MESSAGE = "two different {table} rows for one filing and month"
 
 
-def match_filings(statement: DataFrame, filings: DataFrame, how: str = "inner") -> DataFrame:
+def match_filings(statement: DataFrame, filings: DataFrame, how: str = "inner",
+                  tasks: int | None = None) -> DataFrame:
     """Statement rows joined to narrow rows of ``filings`` on filing_id.
 
     Only the filings' side may be held in memory.  Spark judges a table by its file size, and a
     statement of mostly equal amounts takes a hundredth of its memory on disk: left to that
-    estimate, Spark would collect all its rows on the driver to broadcast them.
+    estimate, Spark would collect all its rows on the driver to broadcast them.  For the same
+    reason a caller may set the number of ``tasks``, which Spark then keeps.
     """
+    if tasks:
+        statement, filings = (df.repartition(tasks, "filing_id") for df in (statement, filings))
     return statement.join(filings.hint("shuffle_hash"), "filing_id", how)
 
 
@@ -73,21 +77,21 @@ def collapse_statement_rows(rows: DataFrame, table: str, lines: Iterable[str],
 
 
 def _statement_months(statement: DataFrame, table: str, chosen: DataFrame, lines: list[str],
-                      carry: tuple[str, ...] = ()) -> DataFrame:
+                      carry: tuple[str, ...] = (), tasks: int | None = None) -> DataFrame:
     """One wide row per month of the chosen filings, its vintage columns taken from the filing."""
     vintage = chosen.select("filing_id", F.col("entity_id").alias("v_entity_id"),
                             F.col("fiscal_year").alias("v_fiscal_year"),
                             F.col("quarter").alias("v_quarter"), *carry)
     rows = match_filings(
         statement.select("filing_id", "entity_id", "fiscal_year", "quarter", "month", *lines)
-        .where(F.col("month").between(1, 12)), vintage)
+        .where(F.col("month").between(1, 12)), vintage, tasks=tasks)
     return collapse_statement_rows(rows, table, lines,
                                    keys=("v_entity_id", "v_fiscal_year", "v_quarter", *carry))
 
 
 def statement_ledger(statement: DataFrame, table: str, chosen: DataFrame, catalog: DataFrame,
                      lines: Iterable[str] | None = None, with_filing_id: bool = False,
-                     carry: tuple[str, ...] = ()) -> DataFrame:
+                     carry: tuple[str, ...] = (), tasks: int | None = None) -> DataFrame:
     """Ledger rows of one statement table for the chosen filings.
 
     The vintage columns come from the filing, not from the statement row.
@@ -97,7 +101,7 @@ def statement_ledger(statement: DataFrame, table: str, chosen: DataFrame, catalo
     lines = [c for c in STATEMENT_LINES[table] if lines is None or c in set(lines)]
     if not lines:
         raise ValueError(f"no line of {table} selected")
-    wide = _statement_months(statement, table, chosen, lines, carry)
+    wide = _statement_months(statement, table, chosen, lines, carry, tasks)
     long = wide.unpivot(["filing_id", "v_entity_id", "v_fiscal_year", "v_quarter", "month",
                          *carry],
                         lines, "line_code", "amount")
@@ -127,14 +131,14 @@ def tables_for(kinds: Iterable[str] | None) -> tuple[str, ...]:
 def build_ledger(filings: DataFrame, statements: dict[str, DataFrame], catalog: DataFrame,
                  kinds: Iterable[str] | None = None, lines: Iterable[str] | None = None,
                  with_filing_id: bool = False, chosen: DataFrame | None = None,
-                 carry: tuple[str, ...] = ()) -> DataFrame:
+                 carry: tuple[str, ...] = (), tasks: dict[str, int | None] | None = None) -> DataFrame:
     """The ledger over the given filings and statement tables.
 
     ``kinds`` restricts the statement tables read; ``lines`` restricts the line
     columns (statement column names).  Both only prune work: the rows kept are
     exactly the ledger rows of those kinds and lines.  ``chosen`` replaces the
     latest-filing choice (filing_id, entity_id, fiscal_year, quarter and the
-    ``carry`` columns).
+    ``carry`` columns).  ``tasks`` sets into how many tasks a statement table is dealt.
     """
     if chosen is None:
         chosen = chosen_filings(filings)
@@ -146,7 +150,7 @@ def build_ledger(filings: DataFrame, statements: dict[str, DataFrame], catalog:
             if not selected:
                 continue
         parts.append(statement_ledger(statements[table], table, chosen, catalog,
-                                      selected, with_filing_id, carry))
+                                      selected, with_filing_id, carry, (tasks or {}).get(table)))
     if not parts:
         raise ValueError("the selection covers no statement line")
     out = parts[0]
@@ -155,7 +159,8 @@ def build_ledger(filings: DataFrame, statements: dict[str, DataFrame], catalog:
     return out
 
 
-def ledger_to_store(filings: DataFrame, statements: dict[str, DataFrame], catalog: DataFrame) -> DataFrame:
+def ledger_to_store(filings: DataFrame, statements: dict[str, DataFrame], catalog: DataFrame,
+                    tasks: dict[str, int | None] | None = None) -> DataFrame:
     """The rows of ``build_ledger`` over the given statement tables, gathered by (fiscal_year, quarter).
 
     What is shuffled to gather them are the wide rows, each with its amounts in one array: they are
@@ -167,7 +172,7 @@ def ledger_to_store(filings: DataFrame, statements: dict[str, DataFrame], catalo
     for table, statement in statements.items():
         lines = list(STATEMENT_LINES[table])
         parts.append(_statement_months(
-            statement, table, chosen, lines).select(
+            statement, table, chosen, lines, tasks=(tasks or {}).get(table)).select(
             F.col("v_entity_id").alias("entity_id"), F.col("v_fiscal_year").alias("fiscal_year"),
             F.col("v_quarter").alias("quarter"), fiscal_month_of(F.col("month")).alias("fiscal_month"),
             F.lit(codes.index(lines[0])).alias("first_line"), F.array(*lines).alias("amounts")))
@@ -192,7 +197,8 @@ class LedgerSource:
 
     def to_store(self) -> DataFrame:
         """The whole ledger, gathered for ``write_ledger``."""
-        return ledger_to_store(self.tables.filings, self.tables.statements(), self.tables.line_catalog)
+        return ledger_to_store(self.tables.filings, self.tables.statements(), self.tables.line_catalog,
+                               {t: self.tables.statement_tasks(t) for t in STATEMENT_TABLES})
 
     def accruals(self) -> DataFrame:
         """The loaded accrual balances (latest restatement per entity and year)."""
@@ -204,7 +210,8 @@ class LedgerSource:
         tables = tables_for(kinds)
         return build_ledger(self.tables.filings if filings is None else filings,
                             {t: self.tables.statement(t) for t in tables},
-                            self.tables.line_catalog, kinds, lines, with_filing_id)
+                            self.tables.line_catalog, kinds, lines, with_filing_id,
+                            tasks={t: self.tables.statement_tasks(t) for t in tables})
 
 
 class StoredLedgerSource:
